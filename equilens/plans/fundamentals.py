@@ -118,6 +118,22 @@ def _nulls_last(c: str) -> list[Column]:
     return [F.col(c).isNull(), F.col(c)]
 
 
+def kept_record_aggregate(typed: DataFrame) -> DataFrame:
+    """(company_id, month_end, _r) where _r is the kept record as a struct; also runs as a streaming aggregation."""
+    rows = typed.where(F.col("company_id").isNotNull() & F.col("month_end").isNotNull()).withColumn(
+        "missing_count", nulls_in_row(NON_KEY_COLUMNS)
+    )
+    order_parts: list[Column] = [F.col("missing_count"), F.col("security_id"), F.col("filer_id")]
+    for c in NON_KEY_COLUMNS:
+        order_parts.extend(_nulls_last(c))
+    value = F.struct(*[F.col(c) for c in NON_KEY_COLUMNS + ["missing_count"]])
+    return rows.groupBy(*KEY).agg(F.min_by(value, F.struct(*order_parts)).alias("_r"))
+
+
+def unpack_kept(kept: DataFrame) -> DataFrame:
+    return kept.select(*KEY, *[F.col(f"_r.{c}").alias(c) for c in NON_KEY_COLUMNS + ["missing_count"]])
+
+
 def most_complete_records(typed: DataFrame) -> DataFrame:
     """Keep, per company and period end, the record with the fewest NULLs.
 
@@ -127,16 +143,7 @@ def most_complete_records(typed: DataFrame) -> DataFrame:
     depends on input order. Identical repeats cannot change the choice.
     One aggregation with partial aggregation; no window.
     """
-    rows = typed.where(F.col("company_id").isNotNull() & F.col("month_end").isNotNull()).withColumn(
-        "missing_count", nulls_in_row(NON_KEY_COLUMNS)
-    )
-    order_parts: list[Column] = [F.col("missing_count"), F.col("security_id"), F.col("filer_id")]
-    for c in NON_KEY_COLUMNS:
-        order_parts.extend(_nulls_last(c))
-    order = F.struct(*order_parts)
-    value = F.struct(*[F.col(c) for c in NON_KEY_COLUMNS + ["missing_count"]])
-    kept = rows.groupBy(*KEY).agg(F.min_by(value, order).alias("_r"))
-    return kept.select(*KEY, *[F.col(f"_r.{c}").alias(c) for c in NON_KEY_COLUMNS + ["missing_count"]])
+    return unpack_kept(kept_record_aggregate(typed))
 
 
 def quarterly_flows(df: DataFrame, group: list[str], order: list[str], flows: list[str] = FLOWS) -> DataFrame:
@@ -160,6 +167,11 @@ def quarterly_flows(df: DataFrame, group: list[str], order: list[str], flows: li
     return df.withColumns(out)
 
 
+def panel_from_kept(kept: DataFrame) -> DataFrame:
+    """Quarterly flows within company and fiscal year, in period-end order."""
+    return quarterly_flows(kept, ["company_id", "fiscal_year"], ["month_end"]).select(*PANEL_COLUMNS)
+
+
 def add_fundamentals_features(panel: DataFrame) -> DataFrame:
     """Accounts market cap (billions), filled shareholder equity and book equity."""
     se = F.coalesce(
@@ -203,7 +215,7 @@ def fundamentals_column_differences(spark: SparkSession, data_dir: str) -> DataF
 def build_fundamentals_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, check and write the fundamentals panel stage; return it read back."""
     kept = most_complete_records(typed_account_quarters(spark, data_dir))
-    panel = quarterly_flows(kept, ["company_id", "fiscal_year"], ["month_end"]).select(*PANEL_COLUMNS)
+    panel = panel_from_kept(kept)
     panel = write_stage(panel, "fundamentals_panel")
     assert_unique(panel, KEY, "fundamentals panel")
     gaps = write_stage(continuity_report(panel, "company_id", "month_end", 3), "fundamentals_panel_gaps")

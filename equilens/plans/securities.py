@@ -135,18 +135,13 @@ def _primary_order() -> Column:
     return F.struct(cap.isNotNull(), F.coalesce(cap, F.lit(0.0)), -F.col("security_id"))
 
 
-def consolidate_share_classes(rows: DataFrame) -> DataFrame:
-    """Combine the share classes of each company and month into one row.
+def combine_classes(distinct_rows: DataFrame) -> DataFrame:
+    """Share-class combination of already de-duplicated rows, one row per company-month.
 
-    ``rows`` are typed common-share rows with a month_end. Identical repeated
-    rows count once. A company-month with one row passes through unchanged.
-    Otherwise the primary class (largest cap) gives the descriptors, caps are
-    summed with NULL as 0, ret is the cap-weighted mean over classes with a
-    return and a cap (the primary's ret if that cap sum is not positive), and
-    volume is the price-weighted volume expressed in primary-class shares.
-    Months whose combined ret is NULL are dropped.
+    Keeps months whose combined ret is NULL (the batch panel drops them; a
+    stream needs them to remove a company-month). Uses only aggregates that
+    also run as a streaming aggregation.
     """
-    distinct_rows = rows.repartition(*KEY).dropDuplicates()
     has_ret_cap = F.col("ret").isNotNull() & F.col("market_cap").isNotNull()
     has_vol_price = F.col("volume").isNotNull() & F.col("price").isNotNull()
     primary = F.max_by(
@@ -173,7 +168,7 @@ def consolidate_share_classes(rows: DataFrame) -> DataFrame:
         .when(p("price") > 0, F.coalesce(F.col("_vol_num"), F.lit(0.0)) / p("price"))
         .otherwise(p("volume"))
     )
-    panel = agg.select(
+    return agg.select(
         "company_id",
         "month_end",
         p("company_name").alias("company_name"),
@@ -187,7 +182,26 @@ def consolidate_share_classes(rows: DataFrame) -> DataFrame:
         finite(ret).alias("ret"),
         finite(volume).alias("volume"),
     )
-    return panel.where(F.col("ret").isNotNull())
+
+
+def panel_input_rows(typed: DataFrame) -> DataFrame:
+    """Typed rows that enter the panel: common shares with a month end."""
+    return common_shares(typed).where(F.col("month_end").isNotNull())
+
+
+def consolidate_share_classes(rows: DataFrame) -> DataFrame:
+    """Combine the share classes of each company and month into one row.
+
+    ``rows`` are typed common-share rows with a month_end. Identical repeated
+    rows count once. A company-month with one row passes through unchanged.
+    Otherwise the primary class (largest cap) gives the descriptors, caps are
+    summed with NULL as 0, ret is the cap-weighted mean over classes with a
+    return and a cap (the primary's ret if that cap sum is not positive), and
+    volume is the price-weighted volume expressed in primary-class shares.
+    Months whose combined ret is NULL are dropped.
+    """
+    distinct_rows = rows.repartition(*KEY).dropDuplicates()
+    return combine_classes(distinct_rows).where(F.col("ret").isNotNull())
 
 
 def consolidate_cap_weighted(rows: DataFrame) -> DataFrame:
@@ -297,7 +311,7 @@ def build_security_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     Fails when company and month are not unique; logs (and writes as a
     stage) the companies with gaps between months without failing.
     """
-    rows = common_shares(typed_security_months(spark, data_dir)).where(F.col("month_end").isNotNull())
+    rows = panel_input_rows(typed_security_months(spark, data_dir))
     panel = write_stage(consolidate_share_classes(rows), "security_panel")
     assert_unique(panel, KEY, "security panel")
     gaps = write_stage(continuity_report(panel, "company_id", "month_end", 1), "security_panel_gaps")
@@ -338,5 +352,4 @@ def security_continuity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def share_class_consolidation_capweighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exploratory cap-weighted share-class combination."""
-    rows = common_shares(typed_security_months(spark, data_dir)).where(F.col("month_end").isNotNull())
-    return consolidate_cap_weighted(rows)
+    return consolidate_cap_weighted(panel_input_rows(typed_security_months(spark, data_dir)))
