@@ -247,4 +247,4 @@ EVALUATION_COLUMNS = [
 def forecast_evaluation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole forecasting study as one evaluation row per month (factor history rebuilt)."""
     fh = forecast.build_factor_history(spark, data_dir)
-    return write_stage(evaluation_frame(fh).select(*EVALUATION_COLUMNS), "forecast_evaluation")
+    return write_stage(evaluation_frame(fh).select(*EVALUATION_COLUMNS), "forecast_evaluation", data_dir)

@@ -87,8 +87,8 @@ def forecasting_rows(spark: SparkSession, data_dir: str, end: dt.date = SAMPLE_E
 
 def build_forecasting_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     sample = forecasting_rows(spark, data_dir).where(F.col("ma_gap").isNotNull()).select(*SAMPLE_COLUMNS)
-    out = write_stage(sample, "forecasting_sample")
-    stagecache.remember(spark, data_dir, "forecasting_sample", RAW_TABLES, stage_path(spark, "forecasting_sample"))
+    out = write_stage(sample, "forecasting_sample", data_dir)
+    stagecache.remember(spark, data_dir, "forecasting_sample", RAW_TABLES, stage_path(spark, "forecasting_sample", data_dir))
     return out
 
 
@@ -271,8 +271,8 @@ def _factor_table(spark, data_dir, only=None, n=UNIVERSE_SIZE) -> DataFrame:
 
 
 def build_factor_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = write_stage(_factor_table(spark, data_dir), "factor_history")
-    stagecache.remember(spark, data_dir, "factor_history", RAW_TABLES, stage_path(spark, "factor_history"))
+    out = write_stage(_factor_table(spark, data_dir), "factor_history", data_dir)
+    stagecache.remember(spark, data_dir, "factor_history", RAW_TABLES, stage_path(spark, "factor_history", data_dir))
     return out
 
 
@@ -295,7 +295,7 @@ def factor_date_diagnostics(spark: SparkSession, data_dir: str, date: dt.date =
 
 def factor_on_date(spark: SparkSession, data_dir: str, date: dt.date = DIAGNOSTIC_DATE, n: int = DIAGNOSTIC_SIZE) -> DataFrame:
     """The factor on one target date; the universe behind it is written as a stage."""
-    write_stage(factor_date_diagnostics(spark, data_dir, date, n), "factor_date_diagnostics")
+    write_stage(factor_date_diagnostics(spark, data_dir, date, n), "factor_date_diagnostics", data_dir)
     table = _factor_table(spark, data_dir, date, n)
     series = market.market_series(spark, data_dir)
     one = spark.range(1).select(F.lit(date).alias("target_month"))
@@ -308,7 +308,7 @@ def factor_on_date(spark: SparkSession, data_dir: str, date: dt.date = DIAGNOSTI
 def _training_factor_table(spark, data_dir) -> tuple[DataFrame, DataFrame]:
     sample, _, universe = _factor_inputs(spark, data_dir)
     # The window rows feed two passes; writing them once cuts the lineage.
-    rows = write_stage(universe_window_rows(universe, sample), "universe_window_rows")
+    rows = write_stage(universe_window_rows(universe, sample), "universe_window_rows", data_dir)
     loadings = company_loadings(rows)
     targets = rows.select("target_month").distinct()
     return targets, training_month_factors(rows, loadings, market.market_series(spark, data_dir))

@@ -216,11 +216,11 @@ def build_fundamentals_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, check and write the fundamentals panel stage; return it read back."""
     kept = most_complete_records(typed_account_quarters(spark, data_dir))
     panel = panel_from_kept(kept)
-    panel = write_stage(panel, "fundamentals_panel")
+    panel = write_stage(panel, "fundamentals_panel", data_dir)
     assert_unique(panel, KEY, "fundamentals panel")
-    gaps = write_stage(continuity_report(panel, "company_id", "month_end", 3), "fundamentals_panel_gaps")
+    gaps = write_stage(continuity_report(panel, "company_id", "month_end", 3), "fundamentals_panel_gaps", data_dir)
     log.info("fundamentals panel: %d companies with gaps over three months", gaps.count())
-    stagecache.remember(spark, data_dir, "fundamentals_panel", (RAW_TABLE,), stage_path(spark, "fundamentals_panel"))
+    stagecache.remember(spark, data_dir, "fundamentals_panel", (RAW_TABLE,), stage_path(spark, "fundamentals_panel", data_dir))
     return panel
 
 
@@ -234,8 +234,8 @@ def fundamentals_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_fundamentals_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = write_stage(add_fundamentals_features(fundamentals_panel_stage(spark, data_dir)), "fundamentals_features")
-    stagecache.remember(spark, data_dir, "fundamentals_features", (RAW_TABLE,), stage_path(spark, "fundamentals_features"))
+    out = write_stage(add_fundamentals_features(fundamentals_panel_stage(spark, data_dir)), "fundamentals_features", data_dir)
+    stagecache.remember(spark, data_dir, "fundamentals_features", (RAW_TABLE,), stage_path(spark, "fundamentals_features", data_dir))
     return out
 
 
@@ -258,3 +258,61 @@ def ytd_to_quarterly_by_filer(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = most_complete_records(typed_account_quarters(spark, data_dir))
     out = quarterly_flows(kept, ["filer_id", "fiscal_year"], ["month_end", "company_id"])
     return out.select(*KEY, "filer_id", "fiscal_year", *FLOWS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of the accounts jobs over the raw table, used by the
+# tests to check the Spark plans.
+
+_TEXT_SOURCES = {src for src, name in IDENTIFIERS if name in TEXT_COLUMNS}
+
+TYPED_ACCOUNT_QUARTERS_SQL = (
+    "SELECT lpermco AS company_id, last_day(CAST(try_strptime(datadate, '%Y/%m/%d') AS DATE)) AS month_end, "
+    + ", ".join(f"{src} AS {name}" for src, name in IDENTIFIERS)
+    + ", "
+    + ", ".join(f"CASE WHEN isfinite({src}) THEN {src} END AS {name}" for src, name in MEASURES)
+    + " FROM account_quarters"
+)
+
+FUNDAMENTALS_DUPLICATE_KEYS_SQL = f"""
+WITH typed AS ({TYPED_ACCOUNT_QUARTERS_SQL})
+SELECT company_id, month_end, count(*) AS row_count
+FROM typed WHERE company_id IS NOT NULL AND month_end IS NOT NULL
+GROUP BY company_id, month_end HAVING count(*) > 1
+"""
+
+_KEPT_SQL = (
+    f"WITH typed AS ({TYPED_ACCOUNT_QUARTERS_SQL}), "
+    "counted AS (SELECT *, "
+    + " + ".join(f"CAST({c} IS NULL AS BIGINT)" for c in NON_KEY_COLUMNS)
+    + " AS missing_count FROM typed WHERE company_id IS NOT NULL AND month_end IS NOT NULL), "
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY company_id, month_end ORDER BY missing_count, security_id, filer_id, "
+    + ", ".join(f"{c} ASC NULLS LAST" for c in NON_KEY_COLUMNS)
+    + ") AS rk FROM counted), "
+    "kept AS (SELECT * EXCLUDE (rk) FROM ranked WHERE rk = 1)"
+)
+
+
+def _flows_sql(group: str, order: str) -> str:
+    parts = []
+    for c in FLOWS:
+        parts.append(
+            f"CASE WHEN {' AND '.join(g + ' IS NOT NULL' for g in group.split(', '))} "
+            f"AND count({c}) OVER (PARTITION BY {group}) > 0 "
+            f"THEN coalesce({c}, 0) - coalesce(lag(coalesce({c}, 0)) OVER (PARTITION BY {group} ORDER BY {order}), 0) END AS {c}"
+        )
+    return ", ".join(parts)
+
+
+FUNDAMENTALS_PANEL_SQL = (
+    _KEPT_SQL
+    + " SELECT "
+    + ", ".join(
+        (c if c not in FLOWS else f"flows.{c}") for c in PANEL_COLUMNS
+    ).replace("flows.", "")
+    + " FROM (SELECT * EXCLUDE ("
+    + ", ".join(FLOWS)
+    + "), "
+    + _flows_sql("company_id, fiscal_year", "month_end")
+    + " FROM kept) AS flows"
+)

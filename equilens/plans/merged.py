@@ -63,8 +63,8 @@ def build_merged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = merge_panels(
         sec.security_features_stage(spark, data_dir), fund.fundamentals_features_stage(spark, data_dir)
     )
-    out = write_stage(merged, "merged_panel")
-    stagecache.remember(spark, data_dir, "merged_panel", RAW_TABLES, stage_path(spark, "merged_panel"))
+    out = write_stage(merged, "merged_panel", data_dir)
+    stagecache.remember(spark, data_dir, "merged_panel", RAW_TABLES, stage_path(spark, "merged_panel", data_dir))
     return out
 
 

@@ -213,7 +213,7 @@ def portfolio_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holdings(spark, data_dir) -> DataFrame:
-    signals = write_stage(momentum_signal_panel(spark, data_dir), "momentum_signal_panel")
+    signals = write_stage(momentum_signal_panel(spark, data_dir), "momentum_signal_panel", data_dir)
     return holdings(signals, breakpoints(signals))
 
 
@@ -238,7 +238,7 @@ def strategy_cumulative_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     of the same merged panel as tables.
     """
     panel = merged.merged_panel_stage(spark, data_dir)
-    write_stage(size_quantiles(panel), "size_distribution")
-    held = write_stage(_holdings(spark, data_dir), "portfolio_holdings")
-    series = write_stage(strategy_series(held, panel.select("month_end").distinct()), "strategy_returns")
+    write_stage(size_quantiles(panel), "size_distribution", data_dir)
+    held = write_stage(_holdings(spark, data_dir), "portfolio_holdings", data_dir)
+    series = write_stage(strategy_series(held, panel.select("month_end").distinct()), "strategy_returns", data_dir)
     return cumulative_wide(series)

@@ -296,8 +296,8 @@ def typed_security_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def security_coercion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed rows and, next to them, the report of cells that could not be typed."""
     raw = raw_security_months(spark, data_dir)
-    write_stage(type_security_months(raw), "typed_security_months")
-    return write_stage(coercion_failures(raw), "security_coercion_failures")
+    write_stage(type_security_months(raw), "typed_security_months", data_dir)
+    return write_stage(coercion_failures(raw), "security_coercion_failures", data_dir)
 
 
 def duplicate_security_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,11 +312,11 @@ def build_security_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     stage) the companies with gaps between months without failing.
     """
     rows = panel_input_rows(typed_security_months(spark, data_dir))
-    panel = write_stage(consolidate_share_classes(rows), "security_panel")
+    panel = write_stage(consolidate_share_classes(rows), "security_panel", data_dir)
     assert_unique(panel, KEY, "security panel")
-    gaps = write_stage(continuity_report(panel, "company_id", "month_end", 1), "security_panel_gaps")
+    gaps = write_stage(continuity_report(panel, "company_id", "month_end", 1), "security_panel_gaps", data_dir)
     log.info("security panel: %d companies with gaps between months", gaps.count())
-    stagecache.remember(spark, data_dir, "security_panel", (RAW_TABLE,), stage_path(spark, "security_panel"))
+    stagecache.remember(spark, data_dir, "security_panel", (RAW_TABLE,), stage_path(spark, "security_panel", data_dir))
     return panel
 
 
@@ -331,8 +331,8 @@ def security_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_security_features(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = security_panel_stage(spark, data_dir)
-    out = write_stage(add_security_features(panel), "security_features")
-    stagecache.remember(spark, data_dir, "security_features", (RAW_TABLE,), stage_path(spark, "security_features"))
+    out = write_stage(add_security_features(panel), "security_features", data_dir)
+    stagecache.remember(spark, data_dir, "security_features", (RAW_TABLE,), stage_path(spark, "security_features", data_dir))
     return out
 
 
@@ -353,3 +353,95 @@ def security_continuity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def share_class_consolidation_capweighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exploratory cap-weighted share-class combination."""
     return consolidate_cap_weighted(panel_input_rows(typed_security_months(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of the security jobs over the raw table, used by the
+# tests to check the Spark plans.
+
+TYPED_SECURITY_MONTHS_SQL = """
+SELECT
+  permno AS security_id,
+  permco AS company_id,
+  last_day(CAST(coalesce(try_strptime(datadate, '%Y/%m/%d'), try_strptime(datadate, '%Y-%m-%d')) AS DATE)) AS month_end,
+  shrcd AS share_code,
+  exchcd AS exchange_code,
+  comnam AS company_name,
+  ticker,
+  shrcls AS share_class,
+  coalesce(prc < 0, false) AS imputed_price,
+  CASE WHEN cfacpr <> 0 THEN abs(prc) / cfacpr END AS price,
+  bid,
+  ask,
+  CASE WHEN isfinite(try_cast(ret AS DOUBLE)) THEN try_cast(ret AS DOUBLE) END AS ret,
+  shrout * cfacshr AS shares,
+  vol * cfacshr AS volume,
+  shrout * cfacshr * (CASE WHEN cfacpr <> 0 THEN abs(prc) / cfacpr END) / 1e6 AS market_cap
+FROM security_months
+"""
+
+SECURITY_PANEL_SQL = f"""
+WITH typed AS ({TYPED_SECURITY_MONTHS_SQL}),
+rows AS (SELECT DISTINCT * FROM typed WHERE share_code IN (10, 11) AND month_end IS NOT NULL),
+ranked AS (
+  SELECT *,
+    count(*) OVER k AS n_rows,
+    row_number() OVER (PARTITION BY company_id, month_end ORDER BY market_cap DESC NULLS LAST, security_id) AS rk,
+    sum(coalesce(market_cap, 0)) OVER k AS cap_sum,
+    sum(CASE WHEN ret IS NOT NULL AND market_cap IS NOT NULL THEN ret * market_cap END) OVER k AS ret_num,
+    sum(CASE WHEN ret IS NOT NULL AND market_cap IS NOT NULL THEN market_cap END) OVER k AS ret_den,
+    sum(CASE WHEN volume IS NOT NULL AND price IS NOT NULL THEN volume * price END) OVER k AS vol_num
+  FROM rows
+  WINDOW k AS (PARTITION BY company_id, month_end)
+),
+combined AS (
+  SELECT company_id, month_end, company_name, security_id, ticker, price, bid, ask, exchange_code,
+    CASE WHEN n_rows = 1 THEN market_cap ELSE cap_sum END AS market_cap,
+    CASE WHEN n_rows = 1 THEN ret WHEN ret_den > 0 THEN ret_num / ret_den ELSE ret END AS ret,
+    CASE WHEN n_rows = 1 THEN volume WHEN price > 0 THEN coalesce(vol_num, 0) / price ELSE volume END AS volume
+  FROM ranked WHERE rk = 1
+)
+SELECT * FROM combined WHERE ret IS NOT NULL
+"""
+
+SECURITY_FEATURES_SQL = f"""
+WITH panel AS ({SECURITY_PANEL_SQL}),
+base AS (
+  SELECT *, price * volume / 1e9 AS dollar_volume, CASE WHEN ret > -1 THEN ln(1 + ret) END AS log_return
+  FROM panel
+),
+feats AS (
+  SELECT *,
+    CASE WHEN log_return IS NOT NULL THEN sum(log_return) OVER run END AS cumulative_return,
+    CASE WHEN count(dollar_volume) OVER last3 = 3 THEN avg(dollar_volume) OVER last3 END AS dollar_volume_3m,
+    CASE WHEN count(market_cap) OVER last3 = 3 THEN avg(market_cap) OVER last3 END AS market_cap_3m
+  FROM base
+  WINDOW run AS (PARTITION BY company_id ORDER BY month_end ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         last3 AS (PARTITION BY company_id ORDER BY month_end ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+)
+SELECT company_id, month_end, dollar_volume, log_return, cumulative_return, dollar_volume_3m, market_cap_3m,
+  CASE WHEN market_cap_3m <> 0 THEN dollar_volume_3m / market_cap_3m END AS turnover
+FROM feats
+"""
+
+DUPLICATE_SECURITY_KEYS_SQL = f"""
+WITH typed AS ({TYPED_SECURITY_MONTHS_SQL})
+SELECT company_id, month_end, count(*) AS row_count
+FROM typed
+WHERE share_code IN (10, 11) AND company_id IS NOT NULL AND month_end IS NOT NULL
+GROUP BY company_id, month_end
+HAVING count(*) > 1
+"""
+
+SECURITY_CONTINUITY_REPORT_SQL = f"""
+WITH panel AS ({SECURITY_PANEL_SQL}),
+gaps AS (
+  SELECT company_id, month_end,
+    (year(month_end) * 12 + month(month_end))
+      - lag(year(month_end) * 12 + month(month_end)) OVER (PARTITION BY company_id ORDER BY month_end) AS gap
+  FROM panel
+)
+SELECT company_id, max(gap) AS largest_gap, count(*) FILTER (WHERE gap > 1) AS gap_count,
+  min(month_end) AS first_month, max(month_end) AS last_month
+FROM gaps GROUP BY company_id HAVING count(*) FILTER (WHERE gap > 1) > 0
+"""

@@ -52,7 +52,7 @@ def stage_or_build(
     path = _built.get(_key(spark, data_dir, name, tables))
     if path is not None:
         try:
-            return read_stage(spark, name, path)
+            return read_stage(spark, name, path=path)
         except AnalysisException:
             pass
     return build(spark, data_dir)

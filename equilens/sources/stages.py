@@ -10,6 +10,7 @@ required.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -33,20 +34,28 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local_root
 
 
-def stage_path(spark: SparkSession, name: str) -> str:
-    """Location of stage ``name`` under the session's checkpoint folder."""
-    return os.path.join(_checkpoint_root(spark), "stages", name)
+def stage_path(spark: SparkSession, name: str, scope: str | None = None) -> str:
+    """Location of stage ``name`` under the session's checkpoint folder.
+
+    ``scope`` (usually the raw data folder) keeps stages built from
+    different inputs apart.
+    """
+    base = os.path.join(_checkpoint_root(spark), "stages", name)
+    if scope is None:
+        return base
+    return os.path.join(base, hashlib.sha1(os.path.abspath(scope).encode()).hexdigest()[:16])
 
 
 def write_stage(
     df: DataFrame,
     name: str,
+    scope: str | None = None,
     partition_by: list[str] | None = None,
     path: str | None = None,
 ) -> DataFrame:
-    """Write ``df`` as stage ``name``, replacing earlier output, and return it read back."""
+    """Write ``df`` as stage ``name`` (for input ``scope``), replacing earlier output; return it read back."""
     spark = df.sparkSession
-    target = path or stage_path(spark, name)
+    target = path or stage_path(spark, name, scope)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -54,6 +63,6 @@ def write_stage(
     return spark.read.parquet(target)
 
 
-def read_stage(spark: SparkSession, name: str, path: str | None = None) -> DataFrame:
+def read_stage(spark: SparkSession, name: str, scope: str | None = None, path: str | None = None) -> DataFrame:
     """Read stage ``name`` back from the checkpoint folder (or from ``path``)."""
-    return spark.read.parquet(path or stage_path(spark, name))
+    return spark.read.parquet(path or stage_path(spark, name, scope))

@@ -1,0 +1,33 @@
+"""The Spark jobs against their reference SQL, run by DuckDB over the same raw tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from equilens.plans import fundamentals as fund
+from equilens.plans import securities as sec
+from tests.conftest import duck_for
+from tests.frames import assert_same_rows
+
+CASES = [
+    ("typed_security_months", sec.typed_security_months, sec.TYPED_SECURITY_MONTHS_SQL,
+     ["security_id", "company_id", "month_end", "ret", "price", "shares", "volume"]),
+    ("security_panel", sec.security_panel, sec.SECURITY_PANEL_SQL, ["company_id", "month_end"]),
+    ("security_features", sec.security_features, sec.SECURITY_FEATURES_SQL, ["company_id", "month_end"]),
+    ("duplicate_security_keys", sec.duplicate_security_keys, sec.DUPLICATE_SECURITY_KEYS_SQL, ["company_id", "month_end"]),
+    ("security_continuity_report", sec.security_continuity_report, sec.SECURITY_CONTINUITY_REPORT_SQL, ["company_id"]),
+    ("typed_account_quarters", fund.typed_account_quarters, fund.TYPED_ACCOUNT_QUARTERS_SQL,
+     ["company_id", "month_end", "filer_id", "security_id", "fiscal_year", "fiscal_quarter", "assets", "sales", "cash"]),
+    ("fundamentals_duplicate_keys", fund.fundamentals_duplicate_keys, fund.FUNDAMENTALS_DUPLICATE_KEYS_SQL,
+     ["company_id", "month_end"]),
+    ("fundamentals_panel", fund.fundamentals_panel, fund.FUNDAMENTALS_PANEL_SQL, ["company_id", "month_end"]),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,job,sql,keys", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql, keys):
+    path = f"{data_root}/{folder}"
+    got = job(spark, path).toPandas()
+    want = duck_for(path).execute(sql).fetchdf()
+    assert_same_rows(got, want[list(got.columns)], keys)
