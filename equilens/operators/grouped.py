@@ -16,6 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
+def _spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition on the group keys into one partition per core.
+
+    Python work per group is costly, so the groups must be spread over every
+    core: a repartition with an explicit count is not merged away by adaptive
+    execution, and it already satisfies the grouping, so no second exchange
+    is added.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *keys)
+
+
 def _ship_by_value(func: Callable) -> None:
     """Pickle the wrapper and the user function by value, so workers need not import their modules."""
     for name in {__name__, getattr(func, "__module__", None)}:
@@ -58,9 +71,11 @@ def apply_per_group(
             frame = pd.DataFrame([row])
         else:
             raise ValueError(f"unknown return kind {returns!r}")
+        if list(frame.columns) == fields:
+            return frame
         return frame.reindex(columns=fields)
 
-    return df.groupBy(*keys).applyInPandas(run, schema=schema_t)
+    return _spread(df, keys).groupBy(*keys).applyInPandas(run, schema=schema_t)
 
 
 def transform_per_group(
@@ -89,4 +104,4 @@ def transform_per_group(
             pdf[c] = pd.Series(result).reset_index(drop=True)
         return pdf[names]
 
-    return df.groupBy(*keys).applyInPandas(run, schema=schema)
+    return _spread(df, keys).groupBy(*keys).applyInPandas(run, schema=schema)

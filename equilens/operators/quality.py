@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from equilens.functions.columns import month_index
@@ -46,29 +46,57 @@ def split_duplicates(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     return once, many
 
 
-def continuity_report(
-    df: DataFrame, entity: str, time: str, max_gap_months: int = 1
-) -> DataFrame:
-    """Entities whose consecutive dates are more than ``max_gap_months`` apart.
+def continuity_summary(df: DataFrame, entity: str, time: str, max_gap_months: int = 1) -> DataFrame:
+    """Per entity: largest gap, number of gaps above the limit, first and last date, repeated dates.
 
-    Gaps are measured in calendar months between consecutive rows, so a
-    missing month shows up as a gap of 2.
+    Gaps are calendar months between consecutive rows, so a missing month
+    gives a gap of 2 and a date seen twice gives a gap of 0.
     """
     idx = month_index(F.col(time))
     w = Window.partitionBy(entity).orderBy(time)
     gaps = df.select(entity, time, (idx - F.lag(idx).over(w)).alias("_gap"))
-    return (
-        gaps.groupBy(entity)
-        .agg(
-            F.max("_gap").cast("long").alias("largest_gap"),
-            F.count(F.when(F.col("_gap") > max_gap_months, True)).alias("gap_count"),
-            F.min(time).alias("first_month"),
-            F.max(time).alias("last_month"),
-        )
-        .where(F.col("gap_count") > 0)
+    return gaps.groupBy(entity).agg(
+        F.max("_gap").cast("long").alias("largest_gap"),
+        F.count(F.when(F.col("_gap") > max_gap_months, True)).alias("gap_count"),
+        F.min(time).alias("first_month"),
+        F.max(time).alias("last_month"),
+        F.count(F.when(F.col("_gap") == 0, True)).alias("repeated_dates"),
     )
 
 
+def continuity_report(
+    df: DataFrame, entity: str, time: str, max_gap_months: int = 1
+) -> DataFrame:
+    """Entities whose consecutive dates are more than ``max_gap_months`` apart."""
+    summary = continuity_summary(df, entity, time, max_gap_months)
+    return summary.where(F.col("gap_count") > 0).drop("repeated_dates")
+
+
+def checked_continuity(
+    df: DataFrame, entity: str, time: str, max_gap_months: int, what: str
+) -> tuple[DataFrame, Observation]:
+    """The continuity report, observed so that writing it also checks that (entity, time) is unique.
+
+    Call :func:`raise_if_repeated` with the observation after the report has
+    been written; the check costs no job of its own.
+    """
+    observation = Observation(what)
+    summary = continuity_summary(df, entity, time, max_gap_months).observe(
+        observation,
+        F.coalesce(F.sum("repeated_dates"), F.lit(0)).alias("repeated_dates"),
+        F.count(F.when(F.col("gap_count") > 0, True)).alias("entities_with_gaps"),
+    )
+    return summary.where(F.col("gap_count") > 0).drop("repeated_dates"), observation
+
+
+def raise_if_repeated(observation: Observation, keys: Sequence[str], what: str) -> int:
+    """Fail when the observed report saw a repeated key; return the number of entities with gaps."""
+    metrics = observation.get
+    if metrics.get("repeated_dates", 0):
+        raise DuplicateKeyError(f"{what} is not unique on {list(keys)}: {metrics['repeated_dates']} repeated keys")
+    return int(metrics.get("entities_with_gaps", 0))
+
+
 def column_differences(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """For keys with several rows: the columns holding two or more distinct non-null values.
 

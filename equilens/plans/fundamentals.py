@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from equilens.functions.columns import finite, month_end_from_text, nulls_in_row
 from equilens.operators.quality import (
-    assert_unique,
+    checked_continuity,
     column_differences,
     continuity_report,
     duplicate_keys,
+    raise_if_repeated,
 )
 from equilens.plans import stagecache
 from equilens.sources.stages import stage_path, write_stage
@@ -217,9 +218,10 @@ def build_fundamentals_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = most_complete_records(typed_account_quarters(spark, data_dir))
     panel = panel_from_kept(kept)
     panel = write_stage(panel, "fundamentals_panel", data_dir)
-    assert_unique(panel, KEY, "fundamentals panel")
-    gaps = write_stage(continuity_report(panel, "company_id", "month_end", 3), "fundamentals_panel_gaps", data_dir)
-    log.info("fundamentals panel: %d companies with gaps over three months", gaps.count())
+    report, checks = checked_continuity(panel, "company_id", "month_end", 3, "fundamentals_panel_checks")
+    write_stage(report, "fundamentals_panel_gaps", data_dir)
+    gapped = raise_if_repeated(checks, KEY, "fundamentals panel")
+    log.info("fundamentals panel: %d companies with gaps over three months", gapped)
     stagecache.remember(spark, data_dir, "fundamentals_panel", (RAW_TABLE,), stage_path(spark, "fundamentals_panel", data_dir))
     return panel
 

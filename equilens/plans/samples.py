@@ -31,11 +31,14 @@ def group_top_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_row_of_group(pdf: pd.DataFrame) -> pd.DataFrame:
     """User function: the row with the largest non-null data (ties to the smaller sample id)."""
-    rows = pdf[pdf["data"].notna()]
-    if rows.empty:
-        return rows[["sample_id", "g1", "data"]]
-    rows = rows.sort_values(["data", "sample_id"], ascending=[False, True], kind="mergesort")
-    return rows.head(1)[["sample_id", "g1", "data"]]
+    data = pdf["data"].to_numpy(dtype=np.float64)
+    valid = ~np.isnan(data)
+    if not valid.any():
+        return pdf.iloc[0:0]
+    best = data[valid].max()
+    ids = pdf["sample_id"].to_numpy()
+    pick = np.flatnonzero(valid & (data == best))
+    return pdf.iloc[[pick[np.argmin(ids[pick])]]]
 
 
 def grouped_user_function(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from equilens.functions.columns import (
     month_end_from_text,
     safe_divide,
 )
-from equilens.operators.quality import assert_unique, continuity_report, duplicate_keys
+from equilens.operators.quality import checked_continuity, continuity_report, duplicate_keys, raise_if_repeated
 from equilens.operators.windows import entity_window, rolling_mean_complete, running_sum_resuming
 from equilens.plans import stagecache
 from equilens.sources.stages import stage_path, write_stage
@@ -308,14 +308,16 @@ def duplicate_security_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_security_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, check and write the security panel stage; return it read back.
 
-    Fails when company and month are not unique; logs (and writes as a
-    stage) the companies with gaps between months without failing.
+    Fails when company and month are not unique; writes the companies with
+    gaps between months as a report and logs their number without failing.
+    Both checks ride on the one job that writes the report.
     """
     rows = panel_input_rows(typed_security_months(spark, data_dir))
     panel = write_stage(consolidate_share_classes(rows), "security_panel", data_dir)
-    assert_unique(panel, KEY, "security panel")
-    gaps = write_stage(continuity_report(panel, "company_id", "month_end", 1), "security_panel_gaps", data_dir)
-    log.info("security panel: %d companies with gaps between months", gaps.count())
+    report, checks = checked_continuity(panel, "company_id", "month_end", 1, "security_panel_checks")
+    write_stage(report, "security_panel_gaps", data_dir)
+    gapped = raise_if_repeated(checks, KEY, "security panel")
+    log.info("security panel: %d companies with gaps between months", gapped)
     stagecache.remember(spark, data_dir, "security_panel", (RAW_TABLE,), stage_path(spark, "security_panel", data_dir))
     return panel
 

@@ -179,3 +179,13 @@ def test_approx_percentiles_stay_within_one_percent_of_rank(spark):
     for i, q in enumerate(qs):
         lo, hi = np.quantile(vals, max(0.0, q - 0.01)), np.quantile(vals, min(1.0, q + 0.01))
         assert lo <= out[f"p{i}"] <= hi
+
+
+def test_checked_continuity_fails_on_a_repeated_key(spark):
+    from equilens.operators.quality import DuplicateKeyError, checked_continuity, raise_if_repeated
+
+    rows = [(1, dt.date(2000, 1, 31)), (1, dt.date(2000, 1, 31)), (1, dt.date(2000, 3, 31))]
+    report, checks = checked_continuity(spark.createDataFrame(rows, "c long, m date"), "c", "m", 1, "dup_check")
+    assert report.count() == 1
+    with pytest.raises(DuplicateKeyError):
+        raise_if_repeated(checks, ["c", "m"], "table")
