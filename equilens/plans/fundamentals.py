@@ -318,3 +318,42 @@ FUNDAMENTALS_PANEL_SQL = (
     + _flows_sql("company_id, fiscal_year", "month_end")
     + " FROM kept) AS flows"
 )
+
+FUNDAMENTALS_FEATURES_PANEL_SQL = f"""
+WITH panel AS ({FUNDAMENTALS_PANEL_SQL}),
+filled AS (
+  SELECT * REPLACE (coalesce(shareholder_equity, common_equity + preferred_equity, assets - liabilities) AS shareholder_equity)
+  FROM panel
+)
+SELECT *, reported_price * reported_shares / 1e3 AS market_cap_accounts,
+  shareholder_equity + deferred_tax - preferred_equity AS book_equity
+FROM filled
+"""
+
+FUNDAMENTALS_FEATURES_SQL = f"""
+SELECT company_id, month_end, shareholder_equity, market_cap_accounts, book_equity
+FROM ({FUNDAMENTALS_FEATURES_PANEL_SQL})
+"""
+
+FUNDAMENTALS_CONTINUITY_REPORT_SQL = f"""
+WITH gaps AS (
+  SELECT company_id, month_end,
+    (year(month_end) * 12 + month(month_end))
+      - lag(year(month_end) * 12 + month(month_end)) OVER (PARTITION BY company_id ORDER BY month_end) AS gap
+  FROM ({FUNDAMENTALS_PANEL_SQL})
+)
+SELECT company_id, max(gap) AS largest_gap, count(*) FILTER (WHERE gap > 3) AS gap_count,
+  min(month_end) AS first_month, max(month_end) AS last_month
+FROM gaps GROUP BY company_id HAVING count(*) FILTER (WHERE gap > 3) > 0
+"""
+
+YTD_TO_QUARTERLY_BY_FILER_SQL = (
+    _KEPT_SQL
+    + " SELECT company_id, month_end, filer_id, fiscal_year, "
+    + ", ".join(
+        f"CASE WHEN filer_id IS NOT NULL AND fiscal_year IS NOT NULL AND count({c}) OVER (PARTITION BY filer_id, fiscal_year) > 0 "
+        f"THEN coalesce({c}, 0) - coalesce(lag(coalesce({c}, 0)) OVER (PARTITION BY filer_id, fiscal_year ORDER BY month_end, company_id), 0) END AS {c}"
+        for c in FLOWS
+    )
+    + " FROM kept"
+)

@@ -80,3 +80,33 @@ def missing_months(series: DataFrame, time: str = "month_end") -> DataFrame:
 def market_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months missing from the market series between its first and last month."""
     return missing_months(market_series(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+MARKET_SERIES_SQL = """
+WITH fields AS (
+  SELECT line_no, string_split_regex(trim(line, E' \\t'), '[ \\t]+') AS f FROM index_lines
+),
+parsed AS (
+  SELECT line_no, last_day(CAST(try_strptime(f[1], '%Y/%m/%d') AS DATE)) AS month_end,
+    CASE WHEN isfinite(try_cast(f[2] AS DOUBLE)) THEN try_cast(f[2] AS DOUBLE) END AS market_return
+  FROM fields
+),
+monthly AS (
+  SELECT month_end, arg_min(market_return, line_no) AS market_return
+  FROM parsed WHERE month_end IS NOT NULL GROUP BY month_end
+)
+SELECT m.month_end, m.market_return, n.market_return AS next_return
+FROM monthly m JOIN monthly n ON n.month_end = last_day(m.month_end + INTERVAL 1 MONTH)
+WHERE n.market_return IS NOT NULL
+"""
+
+MARKET_SERIES_GAPS_SQL = f"""
+WITH s AS ({MARKET_SERIES_SQL}),
+b AS (SELECT min(year(month_end) * 12 + month(month_end) - 1) AS lo,
+             max(year(month_end) * 12 + month(month_end) - 1) AS hi FROM s),
+m AS (SELECT unnest(range(lo + 1, hi)) AS i FROM b)
+SELECT last_day(make_date(CAST(i // 12 AS INTEGER), CAST(i % 12 + 1 AS INTEGER), 1)) AS month_end FROM m
+WHERE i NOT IN (SELECT year(month_end) * 12 + month(month_end) - 1 FROM s)
+"""

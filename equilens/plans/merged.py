@@ -91,3 +91,26 @@ def stage_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The merge stated literally: a left join on company and month, then every
+# column filled forward within the company.
+
+def _merged_sql() -> str:
+    from equilens.plans.fundamentals import FUNDAMENTALS_FEATURES_PANEL_SQL
+    from equilens.plans.securities import SECURITY_FEATURES_PANEL_SQL
+
+    accounts = ", ".join(f"a.{src} AS {dst}" for src, dst in zip(ACCOUNTS_SOURCE, ACCOUNTS_SIDE))
+    security = ", ".join(f"s.{c}" for c in SECURITY_SIDE)
+    filled = ", ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in SECURITY_SIDE + ACCOUNTS_SIDE)
+    return (
+        f"WITH s AS ({SECURITY_FEATURES_PANEL_SQL}), a AS ({FUNDAMENTALS_FEATURES_PANEL_SQL}), "
+        f"j AS (SELECT s.company_id, s.month_end, {security}, {accounts} "
+        f"FROM s LEFT JOIN a ON s.company_id = a.company_id AND s.month_end = a.month_end) "
+        f"SELECT company_id, month_end, {filled} FROM j "
+        f"WINDOW w AS (PARTITION BY company_id ORDER BY month_end ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    )
+
+
+MERGED_PANEL_SQL = _merged_sql()

@@ -65,3 +65,13 @@ def grouped_series_transform(spark: SparkSession, data_dir: str) -> DataFrame:
         "company_id", "month_end", "fiscal_year", *fund.FLOWS
     )
     return transform_per_group(rows, ["company_id", "fiscal_year"], ["month_end"], fund.FLOWS, ytd_differences)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+GROUP_TOP_ROW_SQL = """
+SELECT sample_id, g1, data FROM (
+  SELECT *, row_number() OVER (PARTITION BY g1 ORDER BY data DESC, sample_id) AS rk
+  FROM group_samples WHERE data IS NOT NULL
+) WHERE rk = 1
+"""

@@ -406,7 +406,7 @@ combined AS (
 SELECT * FROM combined WHERE ret IS NOT NULL
 """
 
-SECURITY_FEATURES_SQL = f"""
+SECURITY_FEATURES_PANEL_SQL = f"""
 WITH panel AS ({SECURITY_PANEL_SQL}),
 base AS (
   SELECT *, price * volume / 1e9 AS dollar_volume, CASE WHEN ret > -1 THEN ln(1 + ret) END AS log_return
@@ -421,11 +421,72 @@ feats AS (
   WINDOW run AS (PARTITION BY company_id ORDER BY month_end ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
          last3 AS (PARTITION BY company_id ORDER BY month_end ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
 )
-SELECT company_id, month_end, dollar_volume, log_return, cumulative_return, dollar_volume_3m, market_cap_3m,
-  CASE WHEN market_cap_3m <> 0 THEN dollar_volume_3m / market_cap_3m END AS turnover
+SELECT *, CASE WHEN market_cap_3m <> 0 THEN dollar_volume_3m / market_cap_3m END AS turnover
 FROM feats
 """
 
+SECURITY_FEATURES_SQL = f"""
+SELECT company_id, month_end, dollar_volume, log_return, cumulative_return, dollar_volume_3m, market_cap_3m, turnover
+FROM ({SECURITY_FEATURES_PANEL_SQL})
+"""
+
+SHARE_CLASS_CONSOLIDATION_CAPWEIGHTED_SQL = f"""
+WITH typed AS ({TYPED_SECURITY_MONTHS_SQL}),
+rows AS (SELECT DISTINCT * FROM typed WHERE share_code IN (10, 11) AND month_end IS NOT NULL),
+ranked AS (
+  SELECT *,
+    count(*) OVER k AS n_rows,
+    row_number() OVER (PARTITION BY company_id, month_end
+      ORDER BY CASE WHEN market_cap > 0 THEN market_cap ELSE 0 END DESC, security_id) AS rk,
+    sum(coalesce(market_cap, 0)) OVER k AS cap_sum,
+    sum(CASE WHEN ret IS NOT NULL AND market_cap IS NOT NULL THEN ret * market_cap END) OVER k AS ret_num,
+    sum(CASE WHEN ret IS NOT NULL AND market_cap IS NOT NULL THEN market_cap END) OVER k AS ret_den,
+    sum(CASE WHEN volume IS NOT NULL AND market_cap IS NOT NULL THEN volume * market_cap END) OVER k AS vol_num,
+    sum(CASE WHEN volume IS NOT NULL AND market_cap IS NOT NULL THEN market_cap END) OVER k AS vol_den
+  FROM rows
+  WINDOW k AS (PARTITION BY company_id, month_end)
+)
+SELECT company_id, month_end, company_name, ticker, price, bid, ask,
+  CASE WHEN n_rows = 1 THEN market_cap ELSE cap_sum END AS market_cap,
+  CASE WHEN n_rows = 1 THEN volume WHEN vol_den > 0 THEN vol_num / vol_den ELSE volume END AS volume,
+  CASE WHEN n_rows = 1 THEN ret WHEN ret_den > 0 THEN ret_num / ret_den ELSE ret END AS ret
+FROM ranked WHERE rk = 1
+"""
+
+SECURITY_COERCION_FAILURES_SQL = """
+SELECT permno, datadate, 'datadate' AS source_column, datadate AS bad_value FROM security_months
+WHERE coalesce(try_strptime(datadate, '%Y/%m/%d'), try_strptime(datadate, '%Y-%m-%d')) IS NULL
+UNION ALL
+SELECT permno, datadate, 'ret', ret FROM security_months
+WHERE ret IS NOT NULL AND ret <> '' AND NOT coalesce(isfinite(try_cast(ret AS DOUBLE)), false)
+UNION ALL
+SELECT permno, datadate, 'retx', retx FROM security_months
+WHERE retx IS NOT NULL AND retx <> '' AND NOT coalesce(isfinite(try_cast(retx AS DOUBLE)), false)
+UNION ALL
+SELECT permno, datadate, 'cfacpr', '0' FROM security_months WHERE cfacpr = 0
+UNION ALL
+SELECT permno, datadate, 'cfacshr', '0' FROM security_months WHERE cfacshr = 0
+"""
+
+LARGEST_COMPANIES_ON_DATE_SQL = f"""
+SELECT company_id, company_name, market_cap FROM ({SECURITY_PANEL_SQL})
+WHERE month_end = DATE '2018-01-31' AND market_cap IS NOT NULL
+ORDER BY market_cap DESC, company_id LIMIT 5
+"""
+
+COMPANY_FIRST_LAST_VALUES_SQL = f"""
+SELECT company_id, min(month_end) AS first_month, max(month_end) AS last_month,
+  arg_min(company_name, month_end) FILTER (WHERE company_name IS NOT NULL) AS first_company_name,
+  arg_max(company_name, month_end) FILTER (WHERE company_name IS NOT NULL) AS last_company_name,
+  arg_min(ticker, month_end) FILTER (WHERE ticker IS NOT NULL) AS first_ticker,
+  arg_max(ticker, month_end) FILTER (WHERE ticker IS NOT NULL) AS last_ticker,
+  arg_min(exchange_code, month_end) FILTER (WHERE exchange_code IS NOT NULL) AS first_exchange_code,
+  arg_max(exchange_code, month_end) FILTER (WHERE exchange_code IS NOT NULL) AS last_exchange_code,
+  arg_min(market_cap, month_end) FILTER (WHERE market_cap IS NOT NULL) AS first_market_cap,
+  arg_max(market_cap, month_end) FILTER (WHERE market_cap IS NOT NULL) AS last_market_cap
+FROM ({SECURITY_PANEL_SQL}) GROUP BY company_id
+"""
+
 DUPLICATE_SECURITY_KEYS_SQL = f"""
 WITH typed AS ({TYPED_SECURITY_MONTHS_SQL})
 SELECT company_id, month_end, count(*) AS row_count

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from equilens.plans import fundamentals as fund
+from equilens.plans import explore, market, merged, samples
 from equilens.plans import securities as sec
 from tests.conftest import duck_for
 from tests.frames import assert_same_rows
@@ -21,6 +22,23 @@ CASES = [
     ("fundamentals_duplicate_keys", fund.fundamentals_duplicate_keys, fund.FUNDAMENTALS_DUPLICATE_KEYS_SQL,
      ["company_id", "month_end"]),
     ("fundamentals_panel", fund.fundamentals_panel, fund.FUNDAMENTALS_PANEL_SQL, ["company_id", "month_end"]),
+    ("share_class_consolidation_capweighted", sec.share_class_consolidation_capweighted,
+     sec.SHARE_CLASS_CONSOLIDATION_CAPWEIGHTED_SQL, ["company_id", "month_end"]),
+    ("security_coercion_failures", sec.security_coercion_failures, sec.SECURITY_COERCION_FAILURES_SQL,
+     ["permno", "datadate", "source_column", "bad_value"]),
+    ("largest_companies_on_date", explore.largest_companies_on_date,
+     sec.LARGEST_COMPANIES_ON_DATE_SQL, ["company_id"]),
+    ("company_first_last_values", explore.company_first_last_values,
+     sec.COMPANY_FIRST_LAST_VALUES_SQL, ["company_id"]),
+    ("fundamentals_features", fund.fundamentals_features, fund.FUNDAMENTALS_FEATURES_SQL, ["company_id", "month_end"]),
+    ("fundamentals_continuity_report", fund.fundamentals_continuity_report, fund.FUNDAMENTALS_CONTINUITY_REPORT_SQL,
+     ["company_id"]),
+    ("ytd_to_quarterly_by_filer", fund.ytd_to_quarterly_by_filer, fund.YTD_TO_QUARTERLY_BY_FILER_SQL,
+     ["company_id", "month_end"]),
+    ("merged_panel", merged.merged_panel, merged.MERGED_PANEL_SQL, ["company_id", "month_end"]),
+    ("market_series", market.market_series, market.MARKET_SERIES_SQL, ["month_end"]),
+    ("market_series_gaps", market.market_series_gaps, market.MARKET_SERIES_GAPS_SQL, ["month_end"]),
+    ("group_top_row", samples.group_top_row, samples.GROUP_TOP_ROW_SQL, ["g1"]),
 ]
 
 
