@@ -248,3 +248,28 @@ def forecast_evaluation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole forecasting study as one evaluation row per month (factor history rebuilt)."""
     fh = forecast.build_factor_history(spark, data_dir)
     return write_stage(evaluation_frame(fh).select(*EVALUATION_COLUMNS), "forecast_evaluation", data_dir)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Split-date R² by refitting on every prefix: a self-join of the months.
+
+def _split_sql(sample_end: str | None) -> str:
+    from equilens.plans.forecast import FACTOR_HISTORY_SQL
+
+    limit = f" AND target_month <= DATE '{sample_end}'" if sample_end else ""
+    return (
+        f"WITH fh AS ({FACTOR_HISTORY_SQL.replace('SELECT * FROM fh', 'SELECT * FROM fh')}), "
+        f"u AS (SELECT target_month AS m, factor AS x, next_return AS y FROM fh "
+        f"WHERE factor IS NOT NULL AND next_return IS NOT NULL{limit}), "
+        "b AS (SELECT fh.target_month AS s, regr_count(u.y, u.x) AS nb, regr_slope(u.y, u.x) AS slope, "
+        "regr_intercept(u.y, u.x) AS icpt, regr_sxx(u.y, u.x) AS sxx, avg(u.y) AS mean_y "
+        "FROM fh LEFT JOIN u ON u.m < fh.target_month GROUP BY fh.target_month), "
+        "a AS (SELECT b.s, count(u.m) AS na, sum(power(u.y - b.icpt - b.slope * u.x, 2)) AS sse, "
+        "sum(power(u.y - b.mean_y, 2)) AS sst FROM b LEFT JOIN u ON u.m >= b.s GROUP BY b.s) "
+        "SELECT b.s AS month_end, CASE WHEN b.nb >= 120 AND a.na >= 120 AND b.sxx > 0 AND a.sst <> 0 "
+        "THEN 1 - a.sse / a.sst END AS oos_r2 FROM b JOIN a ON a.s = b.s"
+    )
+
+
+SPLIT_DATE_R2_SQL = _split_sql(None)
+SPLIT_DATE_R2_TO_2010_SQL = _split_sql("2010-12-31")

@@ -121,3 +121,35 @@ def cap_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_first_last_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per company, its first and last month and first and last known descriptors."""
     return first_last_values(securities.security_panel_stage(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _explore_sql() -> dict[str, str]:
+    from equilens.plans.merged import MERGED_PANEL_SQL
+
+    candidates = (
+        f"WITH m AS ({MERGED_PANEL_SQL}), "
+        "cand AS (SELECT r.request_id, r.ticker, m.company_id, max(m.month_end) AS last_month, "
+        "arg_max(m.company_name, m.month_end) FILTER (WHERE m.company_name IS NOT NULL) AS company_name, "
+        "arg_max(m.market_cap, m.month_end) FILTER (WHERE m.market_cap IS NOT NULL) AS market_cap "
+        "FROM ticker_requests r JOIN m ON m.ticker = r.ticker GROUP BY r.request_id, r.ticker, m.company_id), "
+        "res AS (SELECT request_id, ticker, company_id, company_name FROM (SELECT *, row_number() OVER "
+        "(PARTITION BY request_id ORDER BY last_month DESC, company_id) AS rk FROM cand) WHERE rk = 1) "
+    )
+    return {
+        "ticker_candidates": candidates + "SELECT * FROM cand",
+        "ticker_resolution": candidates + "SELECT * FROM res",
+        "company_history": candidates + "SELECT res.request_id, m.month_end, m.company_id, m.cumulative_return, "
+        "m.market_cap, m.turnover, m.price, m.volume FROM res JOIN m ON m.company_id = res.company_id",
+        "cap_reconciliation": candidates + "SELECT res.request_id, m.month_end, m.company_id, m.market_cap, "
+        "m.market_cap_accounts, CASE WHEN m.market_cap <> 0 THEN m.market_cap_accounts / m.market_cap END AS cap_ratio "
+        "FROM res JOIN m ON m.company_id = res.company_id",
+    }
+
+
+EXPLORE_SQL = _explore_sql()
+TICKER_CANDIDATES_SQL = EXPLORE_SQL["ticker_candidates"]
+TICKER_RESOLUTION_SQL = EXPLORE_SQL["ticker_resolution"]
+COMPANY_HISTORY_SQL = EXPLORE_SQL["company_history"]
+CAP_RECONCILIATION_SQL = EXPLORE_SQL["cap_reconciliation"]

@@ -327,3 +327,82 @@ def predictive_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         "target_month", "intercept", "slope",
         F.coalesce(F.col("months_used"), F.lit(0)).cast("long").alias("months_used"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The study stated directly: every target month joined to every sample row of
+# its window (a range join), then the three passes as grouped regressions.
+
+def _forecast_sql() -> dict[str, str]:
+    from equilens.plans.market import MARKET_SERIES_SQL
+    from equilens.plans.merged import MERGED_PANEL_SQL
+
+    rows = (
+        f"WITH m AS ({MERGED_PANEL_SQL}), s AS ({MARKET_SERIES_SQL}), "
+        "j AS (SELECT m.company_id, m.month_end, m.company_name, m.cumulative_return, m.market_cap, "
+        "s.market_return, s.next_return FROM m LEFT JOIN s ON s.month_end = m.month_end "
+        "WHERE m.month_end < DATE '2018-06-30'), "
+        "g AS (SELECT *, lag(cumulative_return) OVER w - CASE WHEN count(cumulative_return) OVER w36 = 36 "
+        "THEN avg(cumulative_return) OVER w36 END AS ma_gap FROM j "
+        "WINDOW w AS (PARTITION BY company_id ORDER BY month_end), "
+        "w36 AS (PARTITION BY company_id ORDER BY month_end ROWS BETWEEN 35 PRECEDING AND CURRENT ROW))"
+    )
+    sample = rows + " SELECT * FROM g WHERE ma_gap IS NOT NULL"
+
+    def universe_sql(n: int, target_filter: str) -> str:
+        return (
+            f"WITH fs AS ({sample}), "
+            f"t AS (SELECT DISTINCT month_end AS target_month FROM fs WHERE month_end > DATE '1930-01-31' {target_filter}), "
+            "w AS (SELECT t.target_month, fs.* FROM t JOIN fs ON fs.month_end <= t.target_month "
+            "AND date_diff('day', fs.month_end, t.target_month) < 5 * 365.2425), "
+            "c AS (SELECT target_month, company_id, arg_max(market_cap, month_end) FILTER (WHERE market_cap IS NOT NULL) "
+            "AS ranking_cap FROM w GROUP BY target_month, company_id), "
+            "u AS (SELECT target_month, company_id, ranking_cap FROM (SELECT *, row_number() OVER "
+            "(PARTITION BY target_month ORDER BY ranking_cap DESC, company_id) AS rk FROM c WHERE ranking_cap IS NOT NULL) "
+            f"WHERE rk <= {n}), "
+            "train AS (SELECT w.* FROM w JOIN u ON w.target_month = u.target_month AND w.company_id = u.company_id "
+            "WHERE w.month_end <= last_day(w.target_month - INTERVAL 2 MONTH)), "
+            "p1 AS (SELECT target_month, company_id, regr_count(ma_gap, next_return) AS n, "
+            "regr_slope(ma_gap, next_return) AS b, regr_sxx(ma_gap, next_return) AS sxx FROM train "
+            "GROUP BY target_month, company_id), "
+            "l AS (SELECT u.target_month, u.company_id, CASE WHEN p1.n >= 2 AND p1.sxx > 0 THEN p1.b END AS loading, "
+            "coalesce(p1.n, 0) AS training_rows FROM u LEFT JOIN p1 ON p1.target_month = u.target_month "
+            "AND p1.company_id = u.company_id), "
+            "today AS (SELECT l.target_month, l.loading, fs.ma_gap FROM l JOIN fs ON fs.company_id = l.company_id "
+            "AND fs.month_end = l.target_month), "
+            "p2 AS (SELECT target_month, regr_count(ma_gap, loading) AS n, regr_slope(ma_gap, loading) AS b, "
+            "regr_sxx(ma_gap, loading) AS sxx, regr_syy(ma_gap, loading) AS syy, regr_sxy(ma_gap, loading) AS sxy "
+            "FROM today GROUP BY target_month), "
+            f"s2 AS ({MARKET_SERIES_SQL}), "
+            "fh AS (SELECT t.target_month, CASE WHEN p2.n >= 2 AND p2.sxx > 0 THEN p2.b END AS factor, "
+            "s2.next_return, CASE WHEN p2.n >= 2 AND p2.sxx > 0 AND p2.syy > 0 THEN p2.sxy / sqrt(p2.sxx * p2.syy) END "
+            "AS loading_signal_correlation FROM (SELECT DISTINCT target_month FROM u) t "
+            "LEFT JOIN p2 ON p2.target_month = t.target_month LEFT JOIN s2 ON s2.month_end = t.target_month) "
+        )
+
+    full = universe_sql(UNIVERSE_SIZE, "")
+    return {
+        "forecasting_sample": sample.replace("SELECT * FROM g", "SELECT " + ", ".join(SAMPLE_COLUMNS) + " FROM g"),
+        "invalid_market_returns": rows + " SELECT company_id, month_end, market_return FROM j "
+        "WHERE market_return IS NULL OR market_return > 1",
+        "company_missing_share": rows + " SELECT company_id, count(*) AS row_count, "
+        "avg(CAST(ma_gap IS NULL AS DOUBLE)) AS missing_share, avg(CAST(ma_gap IS NULL AS DOUBLE)) > 0.7 "
+        "AS above_threshold FROM g GROUP BY company_id",
+        "largest_company_universe": full + "SELECT * FROM u",
+        "factor_loadings": full + "SELECT target_month, company_id, loading, training_rows FROM l",
+        "factor_history": full + "SELECT * FROM fh",
+        "factor_on_date": universe_sql(DIAGNOSTIC_SIZE, "AND month_end = DATE '2010-01-31'")
+        + "SELECT d.target_month, fh.factor, s2.next_return, fh.loading_signal_correlation "
+        "FROM (SELECT DATE '2010-01-31' AS target_month) d LEFT JOIN fh ON fh.target_month = d.target_month "
+        "LEFT JOIN s2 ON s2.month_end = d.target_month",
+    }
+
+
+FORECAST_SQL = _forecast_sql()
+FORECASTING_SAMPLE_SQL = FORECAST_SQL["forecasting_sample"]
+INVALID_MARKET_RETURNS_SQL = FORECAST_SQL["invalid_market_returns"]
+COMPANY_MISSING_SHARE_SQL = FORECAST_SQL["company_missing_share"]
+LARGEST_COMPANY_UNIVERSE_SQL = FORECAST_SQL["largest_company_universe"]
+FACTOR_LOADINGS_SQL = FORECAST_SQL["factor_loadings"]
+FACTOR_HISTORY_SQL = FORECAST_SQL["factor_history"]
+FACTOR_ON_DATE_SQL = FORECAST_SQL["factor_on_date"]

@@ -242,3 +242,126 @@ def strategy_cumulative_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     held = write_stage(_holdings(spark, data_dir), "portfolio_holdings", data_dir)
     series = write_stage(strategy_series(held, panel.select("month_end").distinct()), "strategy_returns", data_dir)
     return cumulative_wide(series)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _size_distribution_sql() -> str:
+    from equilens.plans.merged import MERGED_PANEL_SQL
+
+    parts = []
+    for q in SIZE_PROBABILITIES:
+        parts.append(
+            f"SELECT month_end, CAST({q} AS DOUBLE) AS probability, quantile_cont(market_cap, {q}) AS equal_weighted, "
+            f"CASE WHEN max(cum) > 0 THEN min(market_cap) FILTER (WHERE cum / tot >= {q}) END AS cap_weighted "
+            f"FROM r GROUP BY month_end"
+        )
+    return (
+        f"WITH m AS ({MERGED_PANEL_SQL}), "
+        "j AS (SELECT month_end, market_cap FROM m WHERE month(month_end) = 1 AND exchange_code = 1 AND market_cap IS NOT NULL), "
+        "c AS (SELECT *, sum(market_cap) OVER (PARTITION BY month_end ORDER BY market_cap "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum FROM j), "
+        "r AS (SELECT *, max(cum) OVER (PARTITION BY month_end) AS tot FROM c) "
+        + " UNION ALL ".join(parts)
+    )
+
+
+def _momentum_sql() -> str:
+    from equilens.plans.merged import MERGED_PANEL_SQL
+
+    return (
+        "SELECT company_id, month_end, company_name, exchange_code, ret, "
+        "lag(market_cap) OVER w AS lagged_market_cap, "
+        "lag(cumulative_return, 3) OVER w - lag(cumulative_return, 13) OVER w AS momentum "
+        f"FROM ({MERGED_PANEL_SQL}) WINDOW w AS (PARTITION BY company_id ORDER BY month_end)"
+    )
+
+
+SIZE_DISTRIBUTION_SQL = _size_distribution_sql()
+MOMENTUM_SIGNAL_PANEL_SQL = _momentum_sql()
+
+
+def _portfolio_sql() -> dict[str, str]:
+    from equilens.plans.merged import MERGED_PANEL_SQL
+
+    nyse_q = ", ".join(
+        f"min(momentum) FILTER (WHERE exchange_code = 1 AND nw / nt >= {q}) AS n{i}" for i, q in enumerate(TERCILE_EDGES)
+    )
+    cap_q = ", ".join(f"min(momentum) FILTER (WHERE cw / ct >= {q}) AS k{i}" for i, q in enumerate(TERCILE_EDGES))
+    cuts = (
+        f"WITH ms AS ({MOMENTUM_SIGNAL_PANEL_SQL}), "
+        "e AS (SELECT * FROM ms WHERE momentum IS NOT NULL AND lagged_market_cap IS NOT NULL), "
+        "c AS (SELECT *, sum(lagged_market_cap) OVER run AS cw, "
+        "sum(CASE WHEN exchange_code = 1 THEN 1.0 END) OVER run AS nw FROM e "
+        "WINDOW run AS (PARTITION BY month_end ORDER BY momentum ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)), "
+        "t AS (SELECT *, max(cw) OVER (PARTITION BY month_end) AS ct, max(nw) OVER (PARTITION BY month_end) AS nt FROM c), "
+        "raw AS (SELECT month_end, count(*) AS stock_count, "
+        "min(momentum) FILTER (WHERE cw / ct >= 0.05) AS cut_05, min(momentum) FILTER (WHERE cw / ct >= 0.5) AS cut_50, "
+        f"min(momentum) FILTER (WHERE cw / ct >= 0.95) AS cut_95, {nyse_q}, {cap_q} "
+        f"FROM t GROUP BY month_end HAVING count(*) >= {MIN_STOCK_COUNT}), "
+        "bp AS (SELECT month_end, stock_count, cut_05, cut_50, cut_95, "
+        + ", ".join(f"n{i} - cut_50 AS nyse_edge_{i}" for i in range(4))
+        + ", "
+        + ", ".join(f"k{i} - cut_50 AS cap_edge_{i}" for i in range(4))
+        + " FROM raw) "
+    )
+
+    def bucket(prefix: str) -> str:
+        return (
+            f"CASE WHEN centered_signal > {prefix}_edge_0 AND centered_signal <= {prefix}_edge_1 THEN -1.0 "
+            f"WHEN centered_signal > {prefix}_edge_1 AND centered_signal <= {prefix}_edge_2 THEN 0.0 "
+            f"WHEN centered_signal > {prefix}_edge_2 AND centered_signal <= {prefix}_edge_3 THEN 1.0 END"
+        )
+
+    def weight(k: str) -> str:
+        return (
+            f"CASE WHEN raw_{k} > 0 THEN raw_{k} / sum(raw_{k}) FILTER (WHERE raw_{k} > 0) OVER m "
+            f"WHEN raw_{k} < 0 THEN raw_{k} / -(sum(raw_{k}) FILTER (WHERE raw_{k} < 0) OVER m) ELSE raw_{k} END"
+        )
+
+    holdings = (
+        cuts
+        + ", x AS (SELECT e.*, e.momentum - bp.cut_50 AS centered_signal, bp.* EXCLUDE (month_end) "
+        "FROM e JOIN bp ON bp.month_end = e.month_end), "
+        f"y AS (SELECT *, ({bucket('nyse')}) * lagged_market_cap AS raw_unweighted, "
+        f"({bucket('cap')}) * lagged_market_cap AS raw_weighted, "
+        "(CASE WHEN centered_signal < cut_05 - cut_50 THEN cut_05 - cut_50 WHEN centered_signal > cut_95 - cut_50 "
+        "THEN cut_95 - cut_50 ELSE centered_signal END) * lagged_market_cap AS raw_linear FROM x), "
+        f"z AS (SELECT *, {weight('unweighted')} AS unweighted_weight, {weight('weighted')} AS weighted_weight, "
+        f"{weight('linear')} AS linear_weight FROM y WINDOW m AS (PARTITION BY month_end)) "
+        "SELECT month_end, company_id, company_name, lagged_market_cap, ret, centered_signal, "
+        "unweighted_weight, weighted_weight, linear_weight, unweighted_weight * ret AS unweighted_contribution, "
+        "weighted_weight * ret AS weighted_contribution, linear_weight * ret AS linear_contribution FROM z"
+    )
+    strategies = (
+        f"WITH h AS ({holdings}), months AS (SELECT DISTINCT month_end FROM ({MERGED_PANEL_SQL})), "
+        "c AS (SELECT month_end, 'unweighted_sort' AS strategy, unweighted_contribution AS v FROM h "
+        "UNION ALL SELECT month_end, 'weighted_sort', weighted_contribution FROM h "
+        "UNION ALL SELECT month_end, 'linear_factor', linear_contribution FROM h), "
+        "sums AS (SELECT month_end, strategy, sum(v) AS r FROM c GROUP BY ALL), "
+        "grid AS (SELECT month_end, unnest(['unweighted_sort', 'weighted_sort', 'linear_factor']) AS strategy FROM months), "
+        "pr AS (SELECT g.month_end, g.strategy, coalesce(s.r, 0.0) AS portfolio_return FROM grid g "
+        "LEFT JOIN sums s ON s.month_end = g.month_end AND s.strategy = g.strategy), "
+        "lr AS (SELECT *, CASE WHEN portfolio_return > -1 THEN ln(1 + portfolio_return) END AS log_return FROM pr) "
+        "SELECT *, CASE WHEN log_return IS NOT NULL THEN sum(log_return) OVER (PARTITION BY strategy ORDER BY month_end "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS cumulative_return FROM lr"
+    )
+    wide = (
+        f"WITH sr AS ({strategies}) SELECT month_end, "
+        "max(cumulative_return) FILTER (WHERE strategy = 'unweighted_sort') AS unweighted_sort, "
+        "max(cumulative_return) FILTER (WHERE strategy = 'weighted_sort') AS weighted_sort, "
+        "max(cumulative_return) FILTER (WHERE strategy = 'linear_factor') AS linear_factor FROM sr GROUP BY month_end"
+    )
+    return {
+        "portfolio_breakpoints": cuts + "SELECT * FROM bp",
+        "portfolio_holdings": holdings,
+        "strategy_returns": strategies,
+        "strategy_cumulative_wide": wide,
+    }
+
+
+PORTFOLIO_SQL = _portfolio_sql()
+PORTFOLIO_BREAKPOINTS_SQL = PORTFOLIO_SQL["portfolio_breakpoints"]
+PORTFOLIO_HOLDINGS_SQL = PORTFOLIO_SQL["portfolio_holdings"]
+STRATEGY_RETURNS_SQL = PORTFOLIO_SQL["strategy_returns"]
+STRATEGY_CUMULATIVE_WIDE_SQL = PORTFOLIO_SQL["strategy_cumulative_wide"]

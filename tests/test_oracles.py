@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from equilens.plans import fundamentals as fund
-from equilens.plans import explore, market, merged, samples
+from equilens.plans import evaluation, explore, forecast, market, merged, portfolios, samples
 from equilens.plans import securities as sec
 from tests.conftest import duck_for
 from tests.frames import assert_same_rows
@@ -39,6 +39,33 @@ CASES = [
     ("market_series", market.market_series, market.MARKET_SERIES_SQL, ["month_end"]),
     ("market_series_gaps", market.market_series_gaps, market.MARKET_SERIES_GAPS_SQL, ["month_end"]),
     ("group_top_row", samples.group_top_row, samples.GROUP_TOP_ROW_SQL, ["g1"]),
+    ("size_distribution", portfolios.size_distribution, portfolios.SIZE_DISTRIBUTION_SQL, ["month_end", "probability"]),
+    ("momentum_signal_panel", portfolios.momentum_signal_panel, portfolios.MOMENTUM_SIGNAL_PANEL_SQL,
+     ["company_id", "month_end"]),
+    ("forecasting_sample", forecast.forecasting_sample, forecast.FORECASTING_SAMPLE_SQL, ["company_id", "month_end"]),
+    ("invalid_market_returns", forecast.invalid_market_returns, forecast.INVALID_MARKET_RETURNS_SQL,
+     ["company_id", "month_end"]),
+    ("company_missing_share", forecast.company_missing_share, forecast.COMPANY_MISSING_SHARE_SQL, ["company_id"]),
+    ("largest_company_universe", forecast.largest_company_universe, forecast.LARGEST_COMPANY_UNIVERSE_SQL,
+     ["target_month", "company_id"]),
+    ("factor_loadings", forecast.factor_loadings, forecast.FACTOR_LOADINGS_SQL, ["target_month", "company_id"]),
+    ("factor_history", forecast.factor_history, forecast.FACTOR_HISTORY_SQL, ["target_month"]),
+    ("factor_on_date", forecast.factor_on_date, forecast.FACTOR_ON_DATE_SQL, ["target_month"]),
+    ("ticker_candidates", explore.ticker_candidates, explore.TICKER_CANDIDATES_SQL, ["request_id", "company_id"]),
+    ("ticker_resolution", explore.ticker_resolution, explore.TICKER_RESOLUTION_SQL, ["request_id"]),
+    ("company_history", explore.company_history, explore.COMPANY_HISTORY_SQL, ["request_id", "month_end"]),
+    ("cap_reconciliation", explore.cap_reconciliation, explore.CAP_RECONCILIATION_SQL, ["request_id", "month_end"]),
+    ("split_date_r2", evaluation.split_date_r2, evaluation.SPLIT_DATE_R2_SQL, ["month_end"]),
+    ("split_date_r2_to_2010", evaluation.split_date_r2_to_2010, evaluation.SPLIT_DATE_R2_TO_2010_SQL, ["month_end"]),
+]
+
+# The portfolio queries need months with at least 100 stocks, which only the larger tables have.
+PORTFOLIO_CASES = [
+    ("portfolio_breakpoints", portfolios.portfolio_breakpoints, portfolios.PORTFOLIO_BREAKPOINTS_SQL, ["month_end"]),
+    ("portfolio_holdings", portfolios.portfolio_holdings, portfolios.PORTFOLIO_HOLDINGS_SQL, ["month_end", "company_id"]),
+    ("strategy_returns", portfolios.strategy_returns, portfolios.STRATEGY_RETURNS_SQL, ["month_end", "strategy"]),
+    ("strategy_cumulative_wide", portfolios.strategy_cumulative_wide, portfolios.STRATEGY_CUMULATIVE_WIDE_SQL,
+     ["month_end"]),
 ]
 
 
@@ -49,3 +76,12 @@ def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql, key
     got = job(spark, path).toPandas()
     want = duck_for(path).execute(sql).fetchdf()
     assert_same_rows(got, want[list(got.columns)], keys)
+
+
+@pytest.mark.parametrize("name,job,sql,keys", PORTFOLIO_CASES, ids=[c[0] for c in PORTFOLIO_CASES])
+def test_portfolio_job_matches_reference_sql(spark, data_root, name, job, sql, keys):
+    path = f"{data_root}/sf0.1"
+    got = job(spark, path).toPandas()
+    assert len(got) > 0
+    want = duck_for(path).execute(sql).fetchdf()
+    assert_same_rows(got, want[list(got.columns)], keys, rel=1e-8, abs_tol=1e-10)
