@@ -71,10 +71,25 @@ def quantiles_by_group(
     else:
         base = base.withColumn("_b", F.lit(0))
 
-    stats = base.groupBy(*groups, "_b").agg(
-        F.count(F.lit(1)).alias("_bn"), *[F.sum(wcol[n]).alias("_s" + wcol[n]) for n in names]
+    # Running sums inside each (group, bucket): the only sort of the rows.
+    inner = Window.partitionBy(*groups, "_b").orderBy("_v")
+    run = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = base.select(
+        *groups,
+        "_b",
+        "_v",
+        F.row_number().over(inner).alias("_r"),
+        *[F.col(wcol[n]) for n in names],
+        *[F.coalesce(F.sum(wcol[n]).over(run), F.lit(0.0)).alias("_l" + wcol[n]) for n in names],
+    )
+
+    # Bucket totals are the last running sums, so offsets and group totals
+    # repeat exactly the additions of the rows and the last share is exactly 1.
+    stats = local.groupBy(*groups, "_b").agg(
+        F.max("_r").alias("_bn"), *[F.max("_l" + wcol[n]).alias("_s" + wcol[n]) for n in names]
     )
     before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*groups)
     offsets = stats.select(
         *groups,
@@ -82,29 +97,24 @@ def quantiles_by_group(
         F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_on"),
         F.sum("_bn").over(whole).alias("_n"),
         *[F.coalesce(F.sum("_s" + wcol[n]).over(before), F.lit(0.0)).alias("_o" + wcol[n]) for n in names],
+        *[F.sum("_s" + wcol[n]).over(upto).alias("_u" + wcol[n]) for n in names],
     )
+    totals = offsets.groupBy(*groups).agg(*[F.max("_u" + wcol[n]).alias("_t" + wcol[n]) for n in names]) if names else None
+    offsets = offsets.drop(*["_u" + wcol[n] for n in names])
+    if totals is not None:
+        offsets = offsets.join(totals, list(groups))
 
-    inner = Window.partitionBy(*groups, "_b").orderBy("_v")
-    run = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = base.join(offsets, [*groups, "_b"]).select(
+    # One row per (group, bucket) on the small side: broadcast back onto the rows.
+    ranked = local.join(F.broadcast(offsets), [*groups, "_b"]).select(
         *groups,
         "_v",
         "_n",
-        (F.col("_on") + F.row_number().over(inner) - 1).alias("_rank"),
+        (F.col("_on") + F.col("_r") - 1).alias("_rank"),
         *[F.col(wcol[n]) for n in names],
-        *[
-            (F.col("_o" + wcol[n]) + F.coalesce(F.sum(wcol[n]).over(run), F.lit(0.0))).alias("_c" + wcol[n])
-            for n in names
-        ],
+        *[(F.col("_o" + wcol[n]) + F.col("_l" + wcol[n])).alias("_c" + wcol[n]) for n in names],
+        *[F.col("_t" + wcol[n]) for n in names],
     )
 
-    if names:
-        # The group total is the largest running sum, so the last share is exactly 1.
-        totals = ranked.groupBy(*groups).agg(
-            *[F.max(F.when(F.col(wcol[n]).isNotNull(), F.col("_c" + wcol[n]))).alias("_t" + wcol[n]) for n in names]
-        )
-        ranked = ranked.join(totals, list(groups))
-
     aggs: list[Column] = [F.max("_n").alias("_n")]
     for out, wname, q in cuts:
         w = wcol[wname]
