@@ -273,3 +273,82 @@ def _split_sql(sample_end: str | None) -> str:
 
 SPLIT_DATE_R2_SQL = _split_sql(None)
 SPLIT_DATE_R2_TO_2010_SQL = _split_sql("2010-12-31")
+
+
+def _evaluation_sql() -> dict[str, str]:
+    from equilens.plans.forecast import FACTOR_HISTORY_SQL
+
+    base = (
+        f"WITH fh AS ({FACTOR_HISTORY_SQL}), "
+        "e AS (SELECT target_month AS month_end, factor, next_return, loading_signal_correlation, "
+        "year(target_month) * 12 + month(target_month) AS mi, "
+        "CASE WHEN factor IS NOT NULL AND next_return IS NOT NULL THEN factor END AS x, "
+        "CASE WHEN factor IS NOT NULL AND next_return IS NOT NULL THEN next_return END AS y FROM fh), "
+        "f AS (SELECT *, "
+        "CASE WHEN count(*) OVER (ORDER BY mi RANGE BETWEEN 479 PRECEDING AND CURRENT ROW) >= 120 AND factor IS NOT NULL "
+        "AND regr_count(y, x) OVER rw >= 2 AND regr_sxx(y, x) OVER rw > 0 "
+        "THEN regr_intercept(y, x) OVER rw + regr_slope(y, x) OVER rw * factor END AS rolling_forecast, "
+        "CASE WHEN count(*) OVER (ORDER BY month_end ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) >= 120 "
+        "AND factor IS NOT NULL AND regr_count(y, x) OVER ew >= 2 AND regr_sxx(y, x) OVER ew > 0 "
+        "THEN regr_intercept(y, x) OVER ew + regr_slope(y, x) OVER ew * factor END AS expanding_forecast, "
+        "CASE WHEN count(next_return) OVER ew >= 120 THEN avg(next_return) OVER ew END AS prior_mean "
+        "FROM e WINDOW rw AS (ORDER BY mi RANGE BETWEEN 479 PRECEDING AND 1 PRECEDING), "
+        "ew AS (ORDER BY month_end ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)), "
+        "g AS (SELECT *, power(next_return - rolling_forecast, 2) AS er, power(next_return - expanding_forecast, 2) AS ee, "
+        "power(next_return - prior_mean, 2) AS eb FROM f), "
+        "h AS (SELECT *, "
+        "CASE WHEN count(er) OVER l120 = 120 THEN avg(er) OVER l120 END AS rolling_mse, "
+        "CASE WHEN count(ee) OVER l120 = 120 THEN avg(ee) OVER l120 END AS expanding_mse, "
+        "CASE WHEN count(eb) OVER l120 = 120 THEN avg(eb) OVER l120 END AS benchmark_mse "
+        "FROM g WINDOW l120 AS (ORDER BY month_end ROWS BETWEEN 119 PRECEDING AND CURRENT ROW)), "
+        "k AS (SELECT *, CASE WHEN benchmark_mse <> 0 THEN 1 - rolling_mse / benchmark_mse END AS oos_r2_rolling, "
+        "CASE WHEN benchmark_mse <> 0 THEN 1 - expanding_mse / benchmark_mse END AS oos_r2_expanding, "
+        "CASE WHEN prior_mean <> 0 AND expanding_forecast IS NOT NULL THEN greatest(0.0, least(2.0, expanding_forecast / prior_mean)) END AS position FROM h), "
+        "lg AS (SELECT *, CASE WHEN next_return > -1 THEN ln(1 + next_return) END AS bh, "
+        "CASE WHEN position * next_return > -1 THEN ln(1 + position * next_return) END AS tm FROM k), "
+        "cu AS (SELECT *, CASE WHEN bh IS NOT NULL THEN sum(bh) OVER run END AS cbh, "
+        "CASE WHEN tm IS NOT NULL THEN sum(tm) OVER run END AS ctm FROM lg "
+        "WINDOW run AS (ORDER BY month_end ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)), "
+        "tb AS (SELECT *, cbh - max(cbh) FILTER (WHERE month_end = DATE '1970-01-31') OVER () AS buy_hold_cumulative, "
+        "ctm - max(ctm) FILTER (WHERE month_end = DATE '1970-01-31') OVER () AS timed_cumulative FROM cu), "
+        "ev AS (SELECT *, timed_cumulative - buy_hold_cumulative AS difference FROM tb) "
+    )
+    names = CORRELATED
+    pairs = []
+    for a in names:
+        for b in names:
+            ok = (
+                f"regr_count({b}, {a}) >= 2 AND regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0"
+            )
+            value = "1.0" if a == b else f"regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a}))"
+            pairs.append(
+                f"SELECT '{a}' AS column_a, '{b}' AS column_b, CASE WHEN {ok} THEN {value} END AS correlation FROM ev"
+            )
+    split_full = SPLIT_DATE_R2_SQL
+    split_2010 = SPLIT_DATE_R2_TO_2010_SQL
+    table = (
+        base
+        + f", s1 AS ({split_full}), s2 AS ({split_2010}) "
+        + "SELECT ev.month_end, ev.factor, ev.next_return, ev.loading_signal_correlation, s1.oos_r2 AS oos_r2_full, "
+        "s2.oos_r2 AS oos_r2_2010, rolling_forecast, expanding_forecast, prior_mean, rolling_mse, expanding_mse, "
+        "benchmark_mse, oos_r2_rolling, oos_r2_expanding, position, buy_hold_cumulative, timed_cumulative, difference "
+        "FROM ev JOIN s1 ON s1.month_end = ev.month_end JOIN s2 ON s2.month_end = ev.month_end"
+    )
+    return {
+        "rolling_forecast": base + "SELECT month_end, rolling_forecast FROM ev",
+        "expanding_forecast": base + "SELECT month_end, expanding_forecast FROM ev",
+        "rolling_oos_r2": base + "SELECT month_end, prior_mean, rolling_mse, expanding_mse, benchmark_mse, "
+        "oos_r2_rolling, oos_r2_expanding FROM ev",
+        "timing_backtest": base + "SELECT month_end, position, buy_hold_cumulative, timed_cumulative, difference FROM ev",
+        "forecast_correlations": base + " UNION ALL ".join(pairs),
+        "forecast_evaluation_table": table,
+    }
+
+
+EVALUATION_SQL = _evaluation_sql()
+ROLLING_FORECAST_SQL = EVALUATION_SQL["rolling_forecast"]
+EXPANDING_FORECAST_SQL = EVALUATION_SQL["expanding_forecast"]
+ROLLING_OOS_R2_SQL = EVALUATION_SQL["rolling_oos_r2"]
+TIMING_BACKTEST_SQL = EVALUATION_SQL["timing_backtest"]
+FORECAST_CORRELATIONS_SQL = EVALUATION_SQL["forecast_correlations"]
+FORECAST_EVALUATION_TABLE_SQL = EVALUATION_SQL["forecast_evaluation_table"]

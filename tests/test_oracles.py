@@ -57,6 +57,14 @@ CASES = [
     ("cap_reconciliation", explore.cap_reconciliation, explore.CAP_RECONCILIATION_SQL, ["request_id", "month_end"]),
     ("split_date_r2", evaluation.split_date_r2, evaluation.SPLIT_DATE_R2_SQL, ["month_end"]),
     ("split_date_r2_to_2010", evaluation.split_date_r2_to_2010, evaluation.SPLIT_DATE_R2_TO_2010_SQL, ["month_end"]),
+    ("rolling_forecast", evaluation.rolling_forecast, evaluation.ROLLING_FORECAST_SQL, ["month_end"]),
+    ("expanding_forecast", evaluation.expanding_forecast, evaluation.EXPANDING_FORECAST_SQL, ["month_end"]),
+    ("rolling_oos_r2", evaluation.rolling_oos_r2, evaluation.ROLLING_OOS_R2_SQL, ["month_end"]),
+    ("timing_backtest", evaluation.timing_backtest, evaluation.TIMING_BACKTEST_SQL, ["month_end"]),
+    ("forecast_correlations", evaluation.forecast_correlations, evaluation.FORECAST_CORRELATIONS_SQL,
+     ["column_a", "column_b"]),
+    ("forecast_evaluation_table", evaluation.forecast_evaluation_table, evaluation.FORECAST_EVALUATION_TABLE_SQL,
+     ["month_end"]),
 ]
 
 # The portfolio queries need months with at least 100 stocks, which only the larger tables have.
