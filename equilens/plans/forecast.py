@@ -381,7 +381,31 @@ def _forecast_sql() -> dict[str, str]:
         )
 
     full = universe_sql(UNIVERSE_SIZE, "")
+    passes = (
+        full
+        + ", tr AS (SELECT train.target_month, train.month_end, regr_count(train.ma_gap, l.loading) AS n, "
+        "regr_slope(train.ma_gap, l.loading) AS b, regr_sxx(train.ma_gap, l.loading) AS sxx "
+        "FROM train JOIN l ON l.target_month = train.target_month AND l.company_id = train.company_id "
+        "GROUP BY train.target_month, train.month_end), "
+        "tf AS (SELECT tr.target_month, tr.month_end, CASE WHEN tr.n >= 2 AND tr.sxx > 0 THEN tr.b END AS factor, "
+        "s2.next_return, tr.n AS companies FROM tr LEFT JOIN s2 ON s2.month_end = tr.month_end) "
+    )
+    on_date = universe_sql(DIAGNOSTIC_SIZE, "AND month_end = DATE '2010-01-31'")
     return {
+        "training_factors": passes + "SELECT * FROM tf",
+        "predictive_fit": passes
+        + ", p3 AS (SELECT target_month, regr_count(next_return, factor) AS n, regr_slope(next_return, factor) AS b, "
+        "regr_intercept(next_return, factor) AS a, regr_sxx(next_return, factor) AS sxx FROM tf GROUP BY target_month) "
+        "SELECT t.target_month, CASE WHEN p3.n >= 2 AND p3.sxx > 0 THEN p3.a END AS intercept, "
+        "CASE WHEN p3.n >= 2 AND p3.sxx > 0 THEN p3.b END AS slope, coalesce(p3.n, 0) AS months_used "
+        "FROM (SELECT DISTINCT target_month FROM u) t LEFT JOIN p3 ON p3.target_month = t.target_month",
+        "factor_date_diagnostics": on_date
+        + ", names AS (SELECT target_month, company_id, arg_max(company_name, month_end) FILTER "
+        "(WHERE company_name IS NOT NULL) AS company_name FROM w GROUP BY target_month, company_id) "
+        "SELECT u.company_id, names.company_name, u.ranking_cap, l.loading, l.training_rows, fs.ma_gap "
+        "FROM u JOIN l ON l.target_month = u.target_month AND l.company_id = u.company_id "
+        "LEFT JOIN names ON names.target_month = u.target_month AND names.company_id = u.company_id "
+        "LEFT JOIN fs ON fs.company_id = u.company_id AND fs.month_end = u.target_month",
         "forecasting_sample": sample.replace("SELECT * FROM g", "SELECT " + ", ".join(SAMPLE_COLUMNS) + " FROM g"),
         "invalid_market_returns": rows + " SELECT company_id, month_end, market_return FROM j "
         "WHERE market_return IS NULL OR market_return > 1",
@@ -406,3 +430,6 @@ LARGEST_COMPANY_UNIVERSE_SQL = FORECAST_SQL["largest_company_universe"]
 FACTOR_LOADINGS_SQL = FORECAST_SQL["factor_loadings"]
 FACTOR_HISTORY_SQL = FORECAST_SQL["factor_history"]
 FACTOR_ON_DATE_SQL = FORECAST_SQL["factor_on_date"]
+TRAINING_FACTORS_SQL = FORECAST_SQL["training_factors"]
+PREDICTIVE_FIT_SQL = FORECAST_SQL["predictive_fit"]
+FACTOR_DATE_DIAGNOSTICS_SQL = FORECAST_SQL["factor_date_diagnostics"]

@@ -357,3 +357,14 @@ YTD_TO_QUARTERLY_BY_FILER_SQL = (
     )
     + " FROM kept"
 )
+
+FUNDAMENTALS_COLUMN_DIFFERENCES_SQL = (
+    f"WITH typed AS ({TYPED_ACCOUNT_QUARTERS_SQL}), "
+    "k AS (SELECT *, count(*) OVER (PARTITION BY company_id, month_end) AS n_rows FROM typed "
+    "WHERE company_id IS NOT NULL AND month_end IS NOT NULL), m AS (SELECT * FROM k WHERE n_rows > 1) "
+    + " UNION ALL ".join(
+        f"SELECT company_id, month_end, '{c}' AS column_name, count(DISTINCT {c}) AS distinct_values, "
+        f"count(*) > count({c}) AS has_null FROM m GROUP BY company_id, month_end HAVING count(DISTINCT {c}) >= 2"
+        for c in NON_KEY_COLUMNS
+    )
+)

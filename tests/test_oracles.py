@@ -51,6 +51,11 @@ CASES = [
     ("factor_loadings", forecast.factor_loadings, forecast.FACTOR_LOADINGS_SQL, ["target_month", "company_id"]),
     ("factor_history", forecast.factor_history, forecast.FACTOR_HISTORY_SQL, ["target_month"]),
     ("factor_on_date", forecast.factor_on_date, forecast.FACTOR_ON_DATE_SQL, ["target_month"]),
+    ("training_factors", forecast.training_factors, forecast.TRAINING_FACTORS_SQL, ["target_month", "month_end"]),
+    ("predictive_fit", forecast.predictive_fit, forecast.PREDICTIVE_FIT_SQL, ["target_month"]),
+    ("factor_date_diagnostics", forecast.factor_date_diagnostics, forecast.FACTOR_DATE_DIAGNOSTICS_SQL, ["company_id"]),
+    ("fundamentals_column_differences", fund.fundamentals_column_differences, fund.FUNDAMENTALS_COLUMN_DIFFERENCES_SQL,
+     ["company_id", "month_end", "column_name"]),
     ("ticker_candidates", explore.ticker_candidates, explore.TICKER_CANDIDATES_SQL, ["request_id", "company_id"]),
     ("ticker_resolution", explore.ticker_resolution, explore.TICKER_RESOLUTION_SQL, ["request_id"]),
     ("company_history", explore.company_history, explore.COMPANY_HISTORY_SQL, ["request_id", "month_end"]),
