@@ -114,3 +114,40 @@ def _merged_sql() -> str:
 
 
 MERGED_PANEL_SQL = _merged_sql()
+
+
+def _size_report_sql() -> str:
+    from equilens.plans.fundamentals import FUNDAMENTALS_PANEL_SQL
+    from equilens.plans.securities import SECURITY_PANEL_SQL
+
+    def part(name: str, source: str, ncols: str, keyed: bool) -> str:
+        nulls = (
+            f"(SELECT CAST(coalesce(sum(v), 0) AS BIGINT) FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM {source}) "
+            "ON COLUMNS(*) INTO NAME k VALUE v))"
+        )
+        unique = (
+            f"(SELECT count(*) = count(DISTINCT (company_id, month_end)) FROM {source})" if keyed else "CAST(NULL AS BOOLEAN)"
+        )
+        return (
+            f"SELECT '{name}' AS dataset, (SELECT count(*) FROM {source}) AS row_count, {ncols} AS column_count, "
+            f"(SELECT count(*) FROM {source}) * {ncols} AS cell_count, {nulls} AS null_cells, {unique} AS key_unique"
+        )
+
+    def raw_columns(table: str) -> str:
+        return f"(SELECT count(*) FROM information_schema.columns WHERE table_name = '{table}')"
+
+    return (
+        f"WITH sp AS ({SECURITY_PANEL_SQL}), fp AS ({FUNDAMENTALS_PANEL_SQL}), mp AS ({MERGED_PANEL_SQL}) "
+        + " UNION ALL ".join(
+            [
+                part("security_months", "security_months", raw_columns("security_months"), False),
+                part("account_quarters", "account_quarters", raw_columns("account_quarters"), False),
+                part("security_panel", "sp", str(12), True),
+                part("fundamentals_panel", "fp", str(44), True),
+                part("merged_panel", "mp", str(len(MERGED_COLUMNS)), True),
+            ]
+        )
+    )
+
+
+STAGE_SIZE_REPORT_SQL = _size_report_sql()

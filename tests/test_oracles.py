@@ -36,6 +36,7 @@ CASES = [
     ("ytd_to_quarterly_by_filer", fund.ytd_to_quarterly_by_filer, fund.YTD_TO_QUARTERLY_BY_FILER_SQL,
      ["company_id", "month_end"]),
     ("merged_panel", merged.merged_panel, merged.MERGED_PANEL_SQL, ["company_id", "month_end"]),
+    ("stage_size_report", merged.stage_size_report, merged.STAGE_SIZE_REPORT_SQL, ["dataset"]),
     ("market_series", market.market_series, market.MARKET_SERIES_SQL, ["month_end"]),
     ("market_series_gaps", market.market_series_gaps, market.MARKET_SERIES_GAPS_SQL, ["month_end"]),
     ("group_top_row", samples.group_top_row, samples.GROUP_TOP_ROW_SQL, ["g1"]),
