@@ -39,10 +39,17 @@ def assert_unique(df: DataFrame, keys: Sequence[str], what: str = "table") -> No
 
 
 def split_duplicates(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (keys seen once, keys seen more than once)."""
-    counted = df.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    once = counted.where(F.col("_key_rows") == 1).drop("_key_rows")
-    many = counted.where(F.col("_key_rows") > 1).drop("_key_rows")
+    """Split rows into (keys seen once, keys seen more than once).
+
+    The repeated keys come from a partially aggregated count, and the rows
+    are split by an anti and a semi join against them, so a key holding a
+    large share of the rows is counted map-side and its rows can be split
+    over tasks by adaptive skew-join handling. Rows with a NULL key land in
+    the first table.
+    """
+    repeated = duplicate_keys(df, keys).select(*keys)
+    once = df.join(repeated, list(keys), "left_anti")
+    many = df.join(repeated, list(keys), "left_semi")
     return once, many
 
 
@@ -100,12 +107,16 @@ def raise_if_repeated(observation: Observation, keys: Sequence[str], what: str)
 def column_differences(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """For keys with several rows: the columns holding two or more distinct non-null values.
 
-    One row per (key, column) with ``distinct_values`` and ``has_null``. All
-    columns are counted in one aggregation; the wide result is then unpivoted.
+    One row per (key, column) with ``distinct_values`` and ``has_null``.
+    Identical repeated rows cannot make a column differ, so rows are first
+    de-duplicated (map-side, before any shuffle) and only keys left with two
+    or more distinct rows are kept, by a semi join against their partially
+    aggregated counts. All columns are then counted in one aggregation,
+    whose distinct counts Spark also combines map-side, and the wide result
+    is unpivoted. No step holds a key's rows in one task.
     """
-    multi = df.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys))).where(
-        F.col("_key_rows") > 1
-    )
+    distinct_rows = df.select(*keys, *columns).dropDuplicates()
+    multi = distinct_rows.join(duplicate_keys(distinct_rows, keys).select(*keys), list(keys), "left_semi")
     aggs = []
     for i, c in enumerate(columns):
         aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))

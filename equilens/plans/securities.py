@@ -5,10 +5,12 @@ has one row per company and month: share classes are combined, with
 descriptors taken from the largest class, caps summed and returns
 cap-weighted.
 
-Partitioning: raw rows are hash-partitioned once on (company_id, month_end);
-de-duplication and consolidation both reuse that exchange. A company with
-hundreds of classes is spread over its months, so no task holds one
-company's whole history of raw rows. Per-company windows run only on the
+Partitioning: repeated copies of a row are collapsed by the partial
+aggregate of the de-duplication before anything is shuffled, and share
+classes are combined by one aggregation whose partial aggregates (counts,
+sums, max_by) also run map-side before the exchange on (company_id,
+month_end). A company-month with a great many copies or classes therefore
+never reaches one task as raw rows. Per-company windows run only on the
 consolidated panel, which has at most one row per company and month.
 """
 
@@ -200,7 +202,7 @@ def consolidate_share_classes(rows: DataFrame) -> DataFrame:
     volume is the price-weighted volume expressed in primary-class shares.
     Months whose combined ret is NULL are dropped.
     """
-    distinct_rows = rows.repartition(*KEY).dropDuplicates()
+    distinct_rows = rows.dropDuplicates()
     return combine_classes(distinct_rows).where(F.col("ret").isNotNull())
 
 
@@ -211,7 +213,7 @@ def consolidate_cap_weighted(rows: DataFrame) -> DataFrame:
     (ties to the smallest security id), else the smallest security id. No
     company-month is dropped.
     """
-    distinct_rows = rows.repartition(*KEY).dropDuplicates()
+    distinct_rows = rows.dropDuplicates()
     cap = F.col("market_cap")
     positive = F.coalesce(cap > 0, F.lit(False))
     order = F.struct(positive, F.when(positive, cap).otherwise(F.lit(0.0)), -F.col("security_id"))

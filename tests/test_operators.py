@@ -16,7 +16,13 @@ from equilens.functions.columns import (
     log_return,
     month_end_from_text,
 )
-from equilens.operators.quality import column_differences, continuity_report, duplicate_keys, size_summary
+from equilens.operators.quality import (
+    column_differences,
+    continuity_report,
+    duplicate_keys,
+    size_summary,
+    split_duplicates,
+)
 from equilens.operators.quantiles import approx_percentiles_by_group, quantiles_by_group
 from equilens.operators.topk import first_known, last_known, top_row_per_group
 from equilens.operators.windows import entity_window, forward_fill, rolling_mean_complete, running_sum_resuming
@@ -96,6 +102,34 @@ def test_column_differences(spark):
     assert got == {(1, "s"): (2, False), (1, "v"): (3, False)}
 
 
+def test_column_differences_against_brute_force(spark):
+    # One hot key holds most rows, mostly as copies; copies alone never make a column differ.
+    rnd = random.Random(7)
+    rows = [(0, "same", 1.0)] * 300 + [(0, "other", None), (1, "a", 2.0), (1, "a", 2.0), (2, None, 3.0), (2, "b", 3.0)]
+    rows += [(rnd.randrange(3, 8), rnd.choice(["p", "q", None]), rnd.choice([1.0, 2.0, None])) for _ in range(60)]
+    df = spark.createDataFrame(rows, "k long, s string, v double")
+    got = {(r.k, r.column_name): (r.distinct_values, r.has_null) for r in column_differences(df, ["k"], ["s", "v"]).collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        group = [r for r in rows if r[0] == k]
+        if len(group) < 2:
+            continue
+        for i, name in ((1, "s"), (2, "v")):
+            values = {r[i] for r in group if r[i] is not None}
+            if len(values) >= 2:
+                want[(k, name)] = (len(values), any(r[i] is None for r in group))
+    assert got == want
+    assert got[(0, "s")] == (2, False) and (0, "v") not in got
+
+
+def test_split_duplicates(spark):
+    rows = [(1, 1)] * 50 + [(1, 2), (2, 2), (None, 3), (None, 3), (3, None)]
+    df = spark.createDataFrame(rows, "a long, b long")
+    once, many = split_duplicates(df, ["a", "b"])
+    assert sorted(map(tuple, once.collect()), key=str) == sorted([(1, 2), (2, 2), (None, 3), (None, 3), (3, None)], key=str)
+    assert [tuple(r) for r in many.collect()] == [(1, 1)] * 50
+
+
 def test_top_row_and_first_last(spark):
     rows = [(1, 1, 0.5), (2, 1, 0.5), (3, 1, None), (4, 2, None), (5, 3, -0.1)]
     df = spark.createDataFrame(rows, "sample_id long, g1 long, data double")

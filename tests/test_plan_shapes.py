@@ -16,10 +16,24 @@ def test_share_code_filter_is_pushed_to_the_scan(spark, small_dir):
     assert "PushedFilters: [In(shrcd, [10,11])]" in plan
 
 
-def test_consolidation_uses_one_exchange(spark, small_dir):
+def exchanges_over_partial_aggregates(plan: str) -> list[bool]:
+    """For each hash exchange in the plan: is its input already partially aggregated?"""
+    lines = plan.splitlines()
+    aggregates = ("+- HashAggregate", "+- SortAggregate", "+- ObjectHashAggregate")
+    return [
+        lines[i + 1].strip().startswith(aggregates)
+        for i, line in enumerate(lines)
+        if "Exchange hashpartitioning" in line
+    ]
+
+
+@pytest.mark.parametrize("consolidate", [securities.consolidate_share_classes, securities.consolidate_cap_weighted])
+def test_consolidation_shuffles_only_combined_rows(spark, small_dir, consolidate):
+    # Copies of a row and the classes of a company-month are combined map-side, so a
+    # company-month holding a large share of the rows never reaches one task as raw rows.
     rows = securities.panel_input_rows(securities.typed_security_months(spark, small_dir))
-    plan = plan_text(securities.consolidate_share_classes(rows))
-    assert plan.count("Exchange hashpartitioning") == 1
+    shapes = exchanges_over_partial_aggregates(plan_text(consolidate(rows)))
+    assert shapes and all(shapes)
 
 
 @pytest.mark.parametrize(
