@@ -3,6 +3,14 @@
 These are the escape hatches for code that built-in expressions cannot
 state. Each group is handed to the function as one pandas DataFrame, so a
 group must fit in one task's memory; built-in operators never rely on them.
+A function that can be combined (applying it to part of a group first
+never changes its result on the whole group: f(A + B) == f(f(A) + B), as
+for a top-k, a minimum or a filter) is run in two passes instead: first on
+every sizeable part of a group within each input batch, before any
+shuffle, then once per group on the partial results and the rows of the
+small parts. A group then reaches its final task as at most a few rows
+per input batch, however large it is, much like Spark's own map-side
+partial aggregation.
 """
 
 from __future__ import annotations
@@ -10,6 +18,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -40,12 +49,37 @@ def _ship_by_value(func: Callable) -> None:
                 pass
 
 
+# Parts of a group smaller than this within one batch pass the first pass unchanged:
+# calling Python per tiny part costs more than shuffling its rows.
+PARTIAL_MIN_ROWS = 32
+
+
+def _partial_per_batch(run: Callable[[pd.DataFrame], pd.DataFrame], keys: list[str], min_rows: int):
+    """mapInPandas body: ``run`` on each group's part of an Arrow batch holding ``min_rows`` rows or more."""
+
+    def partial(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            codes = pdf.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
+            big = np.bincount(codes)[codes] >= min_rows
+            out = [pdf[~big]]
+            if big.any():
+                out.extend(run(part) for _, part in pdf[big].groupby(keys, sort=False, dropna=False))
+            out = [o for o in out if not o.empty]
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    return partial
+
+
 def apply_per_group(
     df: DataFrame,
     groups: Sequence[str],
     func: Callable[[pd.DataFrame], pd.DataFrame | pd.Series | object],
     schema: T.StructType | str,
     returns: str = "table",
+    combinable: bool = False,
 ) -> DataFrame:
     """Run ``func`` on each group and collect what it returns.
 
@@ -53,8 +87,16 @@ def apply_per_group(
     the columns of ``schema``), ``"row"`` (a Series or dict, one row) or
     ``"scalar"`` (one value, stored in the last field of ``schema`` next to
     the group keys).
+
+    ``combinable=True`` declares that ``func`` returns a table of the same
+    columns as its input and that ``func(A + B) == func(func(A) + B)`` for
+    any split of a group; it is then run on each group's sizeable parts of
+    every input batch first and once more per group after the shuffle, so
+    hot groups are reduced map-side.
     """
     keys = list(groups)
+    if combinable and returns != "table":
+        raise ValueError("only a function returning a table can be combined")
     _ship_by_value(func)
     schema_t = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
     fields = [f.name for f in schema_t.fields]
@@ -75,6 +117,10 @@ def apply_per_group(
             return frame
         return frame.reindex(columns=fields)
 
+    if combinable:
+        if [f.name for f in df.schema.fields] != fields:
+            raise ValueError("a combinable function must return the columns of its input")
+        df = df.mapInPandas(_partial_per_batch(run, keys, PARTIAL_MIN_ROWS), schema=schema_t)
     return _spread(df, keys).groupBy(*keys).applyInPandas(run, schema=schema_t)
 
 

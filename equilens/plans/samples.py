@@ -42,9 +42,14 @@ def top_row_of_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def grouped_user_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a user function on each group of samples: here, the group's top row as a table."""
-    samples = read_table(spark, data_dir, SAMPLES_TABLE)
-    return apply_per_group(samples, ["g1"], top_row_of_group, SAMPLE_SCHEMA, returns="table")
+    """Run a user function on each group of samples: here, the group's top row as a table.
+
+    The top row of a group is the top row of the top rows of its parts, so
+    the function is declared combinable and first runs on each group's part
+    of every input batch; only those partial winners are shuffled.
+    """
+    samples = read_table(spark, data_dir, SAMPLES_TABLE).select("sample_id", "g1", "data")
+    return apply_per_group(samples, ["g1"], top_row_of_group, SAMPLE_SCHEMA, returns="table", combinable=True)
 
 
 def ytd_differences(values: pd.Series) -> pd.Series:

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from equilens.operators.grouped import apply_per_group
 from equilens.plans import fundamentals as fund
 from equilens.plans import samples
 from equilens.plans import securities as sec
@@ -55,3 +56,33 @@ def test_series_transform_agrees_with_native_flows(spark, small_dir):
         "company_id", "month_end", "fiscal_year", *fund.FLOWS
     )
     assert_same_rows(user.toPandas(), native.toPandas(), ["company_id", "month_end"])
+
+
+def test_combinable_user_function_on_a_hot_group(spark):
+    # Made-up samples: group 0 holds most rows and spans many small Arrow batches.
+    rows = [(i, 0, float((i * 37) % 101) / 100) for i in range(2000)]
+    rows += [(2000 + i, 1 + i % 5, None if i % 7 == 0 else float(i % 3)) for i in range(60)]
+    df = spark.createDataFrame(rows, samples.SAMPLE_SCHEMA).repartition(3)
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
+    try:
+        combined = apply_per_group(df, ["g1"], samples.top_row_of_group, samples.SAMPLE_SCHEMA, combinable=True).toPandas()
+        whole = apply_per_group(df, ["g1"], samples.top_row_of_group, samples.SAMPLE_SCHEMA).toPandas()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    want = {}
+    for sid, g, v in rows:
+        if v is not None and (g not in want or (-v, sid) < (-want[g][1], want[g][0])):
+            want[g] = (sid, v)
+    assert {r.g1: (r.sample_id, r.data) for r in combined.itertuples()} == want
+    assert_same_rows(combined, whole, ["g1"])
+
+
+def test_user_function_returning_rows_and_scalars(spark):
+    df = spark.createDataFrame([(1, 1, 0.5), (2, 1, 1.5), (3, 2, None), (4, 2, 2.0)], samples.SAMPLE_SCHEMA)
+    scalars = apply_per_group(df, ["g1"], lambda pdf: float(pdf["data"].sum()), "g1 long, total double", returns="scalar")
+    assert sorted(map(tuple, scalars.collect())) == [(1, 2.0), (2, 2.0)]
+    rows = apply_per_group(
+        df, ["g1"], lambda pdf: {"g1": int(pdf["g1"].iloc[0]), "n": len(pdf)}, "g1 long, n long", returns="row"
+    )
+    assert sorted(map(tuple, rows.collect())) == [(1, 2), (2, 2)]
