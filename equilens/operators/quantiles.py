@@ -118,7 +118,8 @@ def quantiles_by_group(
     aggs: list[Column] = [F.max("_n").alias("_n")]
     for out, wname, q in cuts:
         w = wcol[wname]
-        share = F.col("_c" + w) / F.col("_t" + w)
+        # A set whose total weight is 0 has no cut (masked below); try_divide keeps it NULL.
+        share = F.try_divide(F.col("_c" + w), F.col("_t" + w))
         aggs.append(F.min(F.when(F.col(w).isNotNull() & (share >= q), F.col("_v"))).alias(out))
         aggs.append(F.max("_t" + w).alias("_tot_" + out))
     for out, q in interpolated:

@@ -162,6 +162,14 @@ def test_weighted_cut_small_cases(spark, buckets):
     assert [out[f"c{i}"] for i in range(5)] == [-5.0, 1.0, 2.0, 2.0, 10.0]
 
 
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_weighted_cut_of_a_zero_weight_group_is_null(spark, buckets):
+    rows = [(1, 3.0, 0.0), (1, 5.0, 0.0), (2, 1.0, 1.0), (2, 4.0, 3.0)]
+    df = spark.createDataFrame(rows, "g long, v double, w double")
+    got = quantiles_by_group(df, ["g"], "v", {"w": F.col("w")}, [("c", "w", 0.5)], buckets=buckets).collect()
+    assert sorted((r.g, r.c) for r in got) == [(1, None), (2, 4.0)]
+
+
 def test_interpolated_against_weighted_rule(spark):
     df = spark.createDataFrame([(1, v) for v in [-5.0, 1.0, 2.0, 2.0, 10.0]], "g long, v double")
     out = quantiles_by_group(
