@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from equilens.functions.columns import safe_divide
 from equilens.operators.topk import first_known, largest, last_known
-from equilens.plans import merged, securities
+from equilens.plans import merged, securities, stagecache
 from equilens.sources.tables import read_table
 
 LARGEST_DATE = dt.date(2018, 1, 31)
@@ -82,9 +82,24 @@ def _resolved(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
 
 # ---------------------------------------------------------------- jobs
 
-def largest_companies_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five largest companies on 2018-01-31 by combined market cap."""
-    return largest_on_date(securities.security_panel_stage(spark, data_dir))
+def panel_on_date(spark: SparkSession, data_dir: str, date: dt.date) -> DataFrame:
+    """The security panel rows of one month end.
+
+    Reads the panel stage when this application already built it.
+    Otherwise only that month's raw rows are consolidated: share classes are
+    combined within a company-month, so this equals slicing the whole panel
+    while shuffling one month instead of the full history.
+    """
+    stage = stagecache.built_stage(spark, data_dir, "security_panel", (securities.RAW_TABLE,))
+    if stage is not None:
+        return stage.where(F.col("month_end") == F.lit(date))
+    rows = securities.panel_input_rows(securities.typed_security_months(spark, data_dir))
+    return securities.consolidate_share_classes(rows.where(F.col("month_end") == F.lit(date)))
+
+
+def largest_companies_on_date(spark: SparkSession, data_dir: str, date: dt.date = LARGEST_DATE) -> DataFrame:
+    """The five largest companies on one month end (default 2018-01-31) by combined market cap."""
+    return largest_on_date(panel_on_date(spark, data_dir, date), date)
 
 
 def ticker_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

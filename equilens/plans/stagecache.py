@@ -41,6 +41,17 @@ def remember(spark: SparkSession, data_dir: str, name: str, tables: tuple[str, .
     _built[_key(spark, data_dir, name, tables)] = path
 
 
+def built_stage(spark: SparkSession, data_dir: str, name: str, tables: tuple[str, ...]) -> DataFrame | None:
+    """Stage ``name`` if this application already built it from the same inputs, else None."""
+    path = _built.get(_key(spark, data_dir, name, tables))
+    if path is None:
+        return None
+    try:
+        return read_stage(spark, name, path=path)
+    except AnalysisException:
+        return None
+
+
 def stage_or_build(
     spark: SparkSession,
     data_dir: str,
@@ -49,10 +60,5 @@ def stage_or_build(
     build: Callable[[SparkSession, str], DataFrame],
 ) -> DataFrame:
     """Read stage ``name`` if this application already built it from the same inputs, else build it."""
-    path = _built.get(_key(spark, data_dir, name, tables))
-    if path is not None:
-        try:
-            return read_stage(spark, name, path=path)
-        except AnalysisException:
-            pass
-    return build(spark, data_dir)
+    stage = built_stage(spark, data_dir, name, tables)
+    return stage if stage is not None else build(spark, data_dir)

@@ -7,9 +7,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from equilens.plans import explore
 from equilens.plans import fundamentals as fund
 from equilens.plans import merged
 from equilens.plans import securities as sec
+from tests.frames import assert_same_rows
 
 TYPED_SCHEMA = (
     "security_id long, company_id long, month_end date, share_code long, exchange_code long, company_name string, "
@@ -164,3 +166,14 @@ def test_merge_never_fills_across_companies(spark):
     out = merged.merge_panels(securities.unionByName(other), acc)
     assert out.count() == 4
     assert {r.sales for r in out.where("company_id = 8").collect()} == {None}
+
+
+def test_largest_on_date_from_one_month_equals_the_whole_panel(spark, odd_dir):
+    date = explore.LARGEST_DATE
+    rows = sec.panel_input_rows(sec.typed_security_months(spark, odd_dir))
+    one_month = explore.largest_on_date(sec.consolidate_share_classes(rows.where(F.col("month_end") == F.lit(date))), date)
+    whole = explore.largest_on_date(sec.security_panel(spark, odd_dir), date).toPandas()
+    assert len(whole) > 0
+    assert_same_rows(one_month.toPandas(), whole, ["company_id"])
+    # After the panel stage is built, the job reads it back instead.
+    assert_same_rows(explore.largest_companies_on_date(spark, odd_dir).toPandas(), whole, ["company_id"])
