@@ -18,9 +18,13 @@ it touched from their current kept records.
 Sink: every micro-batch writes its upserts to its own ``batch_id=N`` folder
 with overwrite, so a batch replayed after a failure replaces its own output
 and nothing is lost or doubled. The current table is the latest version of
-each key. The streaming checkpoint (offsets, commits and state) lives next
-to the output under the session's checkpoint folder, and a restarted job
-resumes from it.
+each key. Every ``compact_every`` batches the current table is also written
+as a snapshot (``through=N``) followed by a commit marker; readers take the
+newest committed snapshot plus only the change folders after it, so reads
+do not grow with the number of batches. Change folders are never removed,
+so a snapshot that was not committed is simply skipped. The streaming
+checkpoint (offsets, commits and state) lives next to the output under the
+session's checkpoint folder, and a restarted job resumes from it.
 """
 
 from __future__ import annotations
@@ -39,6 +43,9 @@ from equilens.sources.stages import stage_path
 CHANGES = "changes"
 KEPT = "kept"
 CHECKPOINT = "checkpoint"
+SNAPSHOTS = "snapshots"
+COMMITTED = "committed"
+COMPACT_EVERY = 20
 
 
 def _root(spark: SparkSession, name: str, data_dir: str) -> str:
@@ -46,16 +53,67 @@ def _root(spark: SparkSession, name: str, data_dir: str) -> str:
     return stage_path(spark, f"streams/{name}-{digest}")
 
 
-def current_table(spark: SparkSession, changes_path: str, key: list[str], columns: list[str]) -> DataFrame:
-    """The upserted table: per key, the row of the latest batch, unless that row is a deletion."""
+def committed_snapshots(spark: SparkSession, changes_path: str) -> list[int]:
+    """Batch ids of the committed snapshots of a change table, oldest first (a short list)."""
+    try:
+        marks = spark.read.parquet(os.path.join(changes_path + "-" + SNAPSHOTS, COMMITTED))
+    except AnalysisException:
+        return []
+    return sorted(r.through for r in marks.select("through").distinct().collect())
+
+
+def _changes_since_snapshot(
+    spark: SparkSession, changes_path: str, columns: list[str], through_batch: int | None = None
+) -> DataFrame | None:
+    """Change rows up to ``through_batch`` (all when None): the newest usable snapshot plus later batches."""
     try:
         changes = spark.read.parquet(changes_path)
     except AnalysisException:
+        return None
+    if through_batch is not None:
+        changes = changes.where(F.col("batch_id") <= through_batch)
+    usable = [b for b in committed_snapshots(spark, changes_path) if through_batch is None or b < through_batch]
+    if not usable:
+        return changes
+    last = usable[-1]
+    snapshot = spark.read.parquet(os.path.join(changes_path + "-" + SNAPSHOTS, f"through={last}")).select(
+        *columns, F.lit(last).cast(changes.schema["batch_id"].dataType).alias("batch_id"), F.lit(False).alias("_deleted")
+    )
+    return changes.where(F.col("batch_id") > last).unionByName(snapshot, allowMissingColumns=True)
+
+
+def current_table(spark: SparkSession, changes_path: str, key: list[str], columns: list[str]) -> DataFrame:
+    """The upserted table: per key, the row of the latest batch, unless that row is a deletion."""
+    changes = _changes_since_snapshot(spark, changes_path, columns)
+    if changes is None:
         schema = ", ".join(f"{c} string" for c in columns)
         return spark.createDataFrame([], schema)
     return current_table_from(changes, key, columns)
 
 
+def compact(spark: SparkSession, changes_path: str, key: list[str], columns: list[str], through_batch: int) -> None:
+    """Write the current table as of ``through_batch`` as a snapshot, then mark it committed.
+
+    A snapshot already committed (a replayed batch) is left as it is: its
+    rows would be the same, and rewriting it would expose a half-written
+    folder behind a commit marker.
+    """
+    if through_batch in committed_snapshots(spark, changes_path):
+        return
+    changes = _changes_since_snapshot(spark, changes_path, columns, through_batch)
+    if changes is None:
+        return
+    root = changes_path + "-" + SNAPSHOTS
+    current_table_from(changes, key, columns).write.mode("overwrite").parquet(os.path.join(root, f"through={through_batch}"))
+    spark.range(1).select(F.lit(through_batch).alias("through")).write.mode("overwrite").parquet(
+        os.path.join(root, COMMITTED, f"batch={through_batch}")
+    )
+
+
+def _due(batch_id: int, compact_every: int | None) -> bool:
+    return bool(compact_every) and batch_id > 0 and batch_id % compact_every == 0
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
@@ -76,13 +134,20 @@ def security_panel_updates(raw_stream: DataFrame) -> DataFrame:
 
 
 def run_security_panel_stream(
-    spark: SparkSession, source: str, root: str, schema, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    root: str,
+    schema,
+    max_files_per_trigger: int | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> DataFrame:
     """Consume every file available under ``source`` (a path or glob), then return the current panel."""
     changes = os.path.join(root, CHANGES)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch.withColumn("_deleted", F.col("ret").isNull()), changes, batch_id)
+        if _due(batch_id, compact_every):
+            compact(spark, changes, sec.KEY, sec.PANEL_COLUMNS, batch_id)
 
     updates = security_panel_updates(_source(spark, source, schema, max_files_per_trigger))
     query = (
@@ -106,7 +171,12 @@ def security_panel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- fundamentals panel
 
 def run_fundamentals_panel_stream(
-    spark: SparkSession, source: str, root: str, schema, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    root: str,
+    schema,
+    max_files_per_trigger: int | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> DataFrame:
     """Consume every file available under ``source``, then return the current fundamentals panel."""
     changes = os.path.join(root, CHANGES)
@@ -117,11 +187,14 @@ def run_fundamentals_panel_stream(
         kept_now = fund.unpack_kept(batch).withColumn("_deleted", F.lit(False))
         _write_batch(kept_now, kept_path, batch_id)
         touched = kept_now.select("company_id").distinct()
-        history = spark.read.parquet(kept_path).where(F.col("batch_id") <= batch_id)
+        history = _changes_since_snapshot(spark, kept_path, kept_columns, batch_id)
         history = history.join(touched, "company_id", "left_semi")
         kept = current_table_from(history, fund.KEY, kept_columns)
         rows = fund.panel_from_kept(kept).withColumn("_deleted", F.lit(False))
         _write_batch(rows, changes, batch_id)
+        if _due(batch_id, compact_every):
+            compact(spark, kept_path, fund.KEY, kept_columns, batch_id)
+            compact(spark, changes, fund.KEY, fund.PANEL_COLUMNS, batch_id)
 
     raw = _source(spark, source, schema, max_files_per_trigger)
     updates = fund.kept_record_aggregate(fund.type_account_quarters(raw))

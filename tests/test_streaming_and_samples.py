@@ -23,8 +23,9 @@ def _write_parts(df, folder, parts, which):
         dealt.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(os.path.join(folder, f"part-{p:03d}"))
 
 
+@pytest.mark.parametrize("compact_every", [None, 1])
 @pytest.mark.parametrize("kind", ["security", "fundamentals"])
-def test_stream_with_restart_equals_batch(spark, odd_dir, kind):
+def test_stream_with_restart_equals_batch(spark, odd_dir, kind, compact_every):
     table = sec.RAW_TABLE if kind == "security" else fund.RAW_TABLE
     raw = spark.read.parquet(os.path.join(odd_dir, f"{table}.parquet"))
     scratch = tempfile.mkdtemp(prefix="equilens-stream-")
@@ -33,9 +34,11 @@ def test_stream_with_restart_equals_batch(spark, odd_dir, kind):
     root = os.path.join(scratch, "out")
     # First run sees two files and stops; the restart resumes from saved progress.
     _write_parts(raw, incoming, 4, (0, 1))
-    run(spark, os.path.join(incoming, "*"), root, raw.schema, max_files_per_trigger=1)
+    run(spark, os.path.join(incoming, "*"), root, raw.schema, max_files_per_trigger=1, compact_every=compact_every)
     _write_parts(raw, incoming, 4, (2, 3))
-    streamed = run(spark, os.path.join(incoming, "*"), root, raw.schema, max_files_per_trigger=1)
+    streamed = run(spark, os.path.join(incoming, "*"), root, raw.schema, max_files_per_trigger=1, compact_every=compact_every)
+    if compact_every:
+        assert panels.committed_snapshots(spark, os.path.join(root, panels.CHANGES)) == [1, 2, 3]
     if kind == "security":
         batch = sec.consolidate_share_classes(sec.panel_input_rows(sec.type_security_months(raw)))
     else:
