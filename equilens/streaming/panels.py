@@ -4,8 +4,8 @@ Both streams read the raw table as a file stream (new files are new rows,
 in any order and batch size, late and repeated rows included) and keep an
 upserted output table whose final content equals the batch panel.
 
-Security panel: typing is stateless; identical repeated rows are dropped by
-streaming de-duplication; share classes are combined by the same
+Security panel: typing is stateless; repeated copies of a raw row are
+dropped by streaming de-duplication on the row key (security and date); share classes are combined by the same
 aggregation as the batch panel, run as a streaming aggregation in update
 mode, so each micro-batch emits only the company-months it changed. A
 company-month whose combined return turns NULL is emitted as a deletion.
@@ -127,9 +127,18 @@ def _source(spark: SparkSession, source: str, schema, max_files_per_trigger: int
 
 # ---------------------------------------------------------------- security panel
 
+# Raw security rows that agree on these columns are copies of one row.
+SECURITY_ROW_KEY = ["permno", "datadate"]
+
+
 def security_panel_updates(raw_stream: DataFrame) -> DataFrame:
-    """Streaming company-month rows of the security panel, including NULL-return rows to delete."""
-    rows = sec.panel_input_rows(sec.type_security_months(raw_stream)).dropDuplicates()
+    """Streaming company-month rows of the security panel, including NULL-return rows to delete.
+
+    Copies are dropped on the raw row key before typing, so the
+    de-duplication state holds two columns per row seen rather than the
+    whole row.
+    """
+    rows = sec.panel_input_rows(sec.type_security_months(raw_stream.dropDuplicates(SECURITY_ROW_KEY)))
     return sec.combine_classes(rows)
 
 
