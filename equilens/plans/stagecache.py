@@ -3,7 +3,7 @@
 A derived job (features, merge, studies) needs the panel stages. Building a
 stage writes it under the checkpoint folder; later jobs of the same
 application that ask for the same stage over the same, unchanged raw files
-read it back instead of rebuilding it. Jobs whose contract is to rebuild a
+read it back instead of rebuilding it. Jobs that exist to rebuild a
 stage call its builder directly and refresh the record.
 """
 
