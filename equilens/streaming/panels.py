@@ -5,10 +5,11 @@ in any order and batch size, late and repeated rows included) and keep an
 upserted output table whose final content equals the batch panel.
 
 Security panel: typing is stateless; repeated copies of a raw row are
-dropped by streaming de-duplication on the row key (security and date); share classes are combined by the same
-aggregation as the batch panel, run as a streaming aggregation in update
-mode, so each micro-batch emits only the company-months it changed. A
-company-month whose combined return turns NULL is emitted as a deletion.
+dropped by streaming de-duplication on the row key (security and date);
+share classes are combined by the same aggregation as the batch panel, run
+as a streaming aggregation in update mode, so each micro-batch emits only
+the company-months it changed. A company-month whose combined return turns
+NULL is emitted as a deletion.
 
 Fundamentals panel: the most complete record per company and period end is
 a streaming aggregation in update mode. Quarterly flows depend on the whole
