@@ -89,3 +89,33 @@ def test_user_function_returning_rows_and_scalars(spark):
         df, ["g1"], lambda pdf: {"g1": int(pdf["g1"].iloc[0]), "n": len(pdf)}, "g1 long, n long", returns="row"
     )
     assert sorted(map(tuple, rows.collect())) == [(1, 2), (2, 2)]
+
+
+def test_snapshots_give_the_same_current_table(spark):
+    # Made-up upserts: key 1 is updated, key 2 deleted after the snapshot, key 3 deleted before it.
+    root = tempfile.mkdtemp(prefix="equilens-changes-")
+    changes = os.path.join(root, "changes")
+    batches = {
+        0: [(1, "a", False), (2, "b", False), (3, "c", False)],
+        1: [(1, "a2", False), (3, None, True)],
+        2: [(2, None, True), (4, "d", False)],
+    }
+    for batch_id, rows in batches.items():
+        df = spark.createDataFrame(rows, "k long, v string, _deleted boolean")
+        df.write.mode("overwrite").parquet(os.path.join(changes, f"batch_id={batch_id}"))
+    want = [(1, "a2"), (4, "d")]
+
+    def current():
+        return sorted(map(tuple, panels.current_table(spark, changes, ["k"], ["k", "v"]).collect()))
+
+    assert current() == want
+    panels.compact(spark, changes, ["k"], ["k", "v"], 1)
+    assert panels.committed_snapshots(spark, changes) == [1]
+    assert current() == want
+    # A snapshot folder without its commit marker is ignored.
+    bogus = spark.createDataFrame([(9, "zz")], "k long, v string")
+    bogus.write.parquet(os.path.join(changes + "-" + panels.SNAPSHOTS, "through=2"))
+    assert current() == want
+    # Compacting a committed batch again changes nothing.
+    panels.compact(spark, changes, ["k"], ["k", "v"], 1)
+    assert panels.committed_snapshots(spark, changes) == [1] and current() == want
