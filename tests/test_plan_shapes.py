@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from equilens.plans import evaluation, explore, forecast, merged, portfolios, securities
+from equilens.operators.quality import split_duplicates
+from equilens.plans import evaluation, explore, forecast, fundamentals, merged, portfolios, securities
 
 
 def plan_text(df) -> str:
@@ -51,3 +52,12 @@ def test_no_cartesian_product_or_python_udf(spark, small_dir, job):
     plan = plan_text(job(spark, small_dir))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_duplicate_reports_use_no_window_over_raw_rows(spark, small_dir):
+    # Counting a key's rows with a window would put every row of a hot key in one task.
+    typed = fundamentals.typed_account_quarters(spark, small_dir)
+    plans = [plan_text(fundamentals.fundamentals_column_differences(spark, small_dir))]
+    plans += [plan_text(part) for part in split_duplicates(typed, fundamentals.KEY)]
+    for plan in plans:
+        assert "Window [" not in plan and "Window(" not in plan
