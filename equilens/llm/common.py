@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def settled(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder, so that a lost executor costs no rerun.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's own folder below the one that ``spark.checkpoint.dir`` names.
 
-    The folder is the one named by ``spark.checkpoint.dir``. Only a local
-    session without that setting gets a fresh temporary folder.
+    Only a local session without that setting gets a fresh temporary folder.
     """
-    spark = df.sparkSession
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         folder = spark.conf.get("spark.checkpoint.dir", None)
@@ -23,9 +22,22 @@ def settled(df: DataFrame) -> DataFrame:
                 raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
             folder = tempfile.mkdtemp(prefix="equilens-llm-")
         sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so that a lost executor costs no rerun."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a new Parquet table in the shared folder and read again."""
+    path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def fold(key: Column, folds: int) -> Column:
     """A stable fold number from 0 to ``folds`` - 1: the CRC-32 of the key written as text."""
     return F.crc32(key.cast("string").cast("binary")) % folds

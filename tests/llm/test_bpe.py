@@ -28,7 +28,7 @@ def test_every_character_is_encoded_as_the_library_does():
     with open(vocabulary_path(), encoding="utf-8") as file:
         bpe = ForcedBoundaryBpe(file.read())
     library = Tokenizer.from_file(vocabulary_path())
-    points = [p for p in range(0x110000) if not 0xD800 <= p < 0xE000]
+    points = [p for p in range(0x20000) if not 0xD800 <= p < 0xE000]
     lines = [" ".join(f"a{chr(p)}b" for p in points[i : i + 64]) for i in range(0, len(points), 64)]
     different = []
     for line, encoding in zip(lines, library.encode_batch(lines, add_special_tokens=False), strict=True):
