@@ -28,7 +28,7 @@ from equilens.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose encodings a worker remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 ENCODED = "ids binary, decoded string"
 
