@@ -27,7 +27,9 @@ from equilens.sources.tables import read_table
 
 DEPTH = 5
 #: Cells of the prediction table.
-CELL_BITS = 23
+CELL_BITS = 22
+#: Cells packed into one row on their way to the driver.
+_PACKED_CELLS = 1 << 14
 #: Tokens whose counts are sent to the executors; the counts of all others are joined.
 FREQUENT_TOKENS = 1 << 18
 #: Bytes of text handled at once.
@@ -154,7 +156,7 @@ def weighted_predictions(counts: DataFrame) -> DataFrame:
         else:
             parent = F.col("node").bitwiseAND(F.lit((1 << 8 * depth) - 1))
             rows = rows.withColumn("parent", parent).join(above, "parent")
-        rows = rows.withColumn("p", F.col("mixed") + F.col("left") * F.col("chance"))
+        rows = settled(rows.withColumn("p", F.col("mixed") + F.col("left") * F.col("chance")))
         results.append(rows.select(F.lit(depth).alias("depth"), "node", (F.col("zeros") + F.col("ones")).alias("n"), "p"))
         above = rows.select(
             F.col("node").alias("parent"),
@@ -176,12 +178,15 @@ def _cell_and_mark(node: np.ndarray, depth: np.ndarray | int) -> tuple[np.ndarra
 
 
 class ContextModel:
-    """Predictions by cell, and the probabilities of bytes already computed from them."""
+    """Predictions by cell, and the probabilities of bytes already computed from them.
 
-    def __init__(self, cells: np.ndarray, marks: np.ndarray, chances: np.ndarray):
-        self.marks = np.full(1 << CELL_BITS, -1, np.int32)
-        self.chances = np.full(1 << CELL_BITS, 0.5, np.float32)
-        self.marks[cells], self.chances[cells] = marks, chances
+    ``table`` has two rows: the mark of each cell's node, and the log-odds of
+    a one in steps of 1 / 2000 above 32768; 0 in the second row is an empty cell.
+    """
+
+    def __init__(self, table: np.ndarray):
+        self.marks, self.odds = table
+        self.chances = (1 / (1 + np.exp((32768 - np.arange(1 << 16)) / _ODDS_STEPS))).astype(np.float64)
         self.memo: tuple[np.ndarray, np.ndarray] | None = None
 
     def __getstate__(self) -> dict:
@@ -198,8 +203,9 @@ class ContextModel:
             for depth in range(DEPTH, -1, -1):
                 context = codes[missing] & (1 << 8 * (depth + 1)) - 256
                 cell, mark = _cell_and_mark(context | known[missing], depth)
-                hit = self.marks[cell] == mark
-                chance[missing[hit]] = self.chances[cell[hit]]
+                odds = self.odds[cell]
+                hit = (self.marks[cell] == mark) & (odds > 0)
+                chance[missing[hit]] = self.chances[odds[hit]]
                 missing = missing[~hit]
                 if not len(missing):
                     break
@@ -225,7 +231,7 @@ class ContextModel:
 
 
 def fit_contexts(counts: DataFrame) -> ContextModel:
-    """The prediction table of ``corpus_counts``; at most 2 ** ``CELL_BITS`` rows reach the driver."""
+    """The prediction table of ``corpus_counts``; 2 ** ``CELL_BITS`` cells of four bytes reach the driver."""
 
     @F.pandas_udf("cell int, mark int")
     def place(node: pd.Series, depth: pd.Series) -> pd.DataFrame:
@@ -238,10 +244,21 @@ def fit_contexts(counts: DataFrame) -> ContextModel:
     rank = F.round(F.log2(F.col("n") + 1) * 1000).cast("long")
     odds = F.round(F.greatest(F.lit(-16.0), F.least(F.lit(16.0), "odds")) * _ODDS_STEPS).cast("long") + 32768
     packed = F.shiftleft(rank, 32).bitwiseOR(F.shiftleft(F.col("at.mark").cast("long"), 16)).bitwiseOR(odds)
-    rows = placed.select("at.cell", packed.alias("packed")).groupBy("cell").agg(F.max("packed").alias("packed")).toPandas()
-    packed = rows["packed"].to_numpy()
-    odds = ((packed & 0xFFFF) - 32768) / _ODDS_STEPS
-    return ContextModel(rows["cell"].to_numpy(), packed >> 16 & 0xFFFF, 1 / (1 + np.exp(-odds)))
+    best = placed.select("at.cell", packed.alias("packed")).groupBy("cell").agg(F.max("packed").alias("packed"))
+
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        block = int(rows["cell"].iloc[0]) // _PACKED_CELLS
+        cells = np.zeros((2, _PACKED_CELLS), np.uint16)
+        at, packed = rows["cell"].to_numpy() % _PACKED_CELLS, rows["packed"].to_numpy()
+        cells[0, at], cells[1, at] = packed >> 16 & 0xFFFF, packed & 0xFFFF
+        return pd.DataFrame({"block": [block], "cells": [cells.tobytes()]})
+
+    block = F.floor(F.col("cell") / _PACKED_CELLS)
+    table = np.zeros((2, 1 << CELL_BITS), np.uint16)
+    for row in best.groupBy(block).applyInPandas(pack, "block int, cells binary").collect():
+        at = row.block * _PACKED_CELLS
+        table[:, at : at + _PACKED_CELLS] = np.frombuffer(row.cells, np.uint16).reshape(2, -1)
+    return ContextModel(table)
 
 
 def model_scores(
