@@ -261,6 +261,22 @@ def fit_contexts(counts: DataFrame) -> ContextModel:
     return ContextModel(table)
 
 
+def frequent_tokens(tokens: DataFrame, most: int | None = None) -> DataFrame:
+    """The most frequent rows of ``code, n``, ``most`` at most.
+
+    A histogram of counts in steps of an eighth of a power of two gives the
+    least count, so that only the rows themselves leave the executors.
+    """
+    level = F.floor(F.log2("n") * 8)
+    rows, least = 0, None
+    for step in tokens.groupBy(level.alias("level")).agg(F.count("*").alias("rows")).orderBy(F.desc("level")).collect():
+        rows += step.rows
+        if rows > (most or FREQUENT_TOKENS):
+            break
+        least = step.level
+    return tokens.where(F.lit(False) if least is None else level >= least)
+
+
 def model_scores(
     docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -276,7 +292,7 @@ def model_scores(
     counts = corpus_counts(docs.where(training), text_col)
     tokens = counts.where("token").select("code", "n")
     total = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
-    often = tokens.orderBy(F.desc("n"), "code").limit(FREQUENT_TOKENS).toPandas().sort_values("code")
+    often = frequent_tokens(tokens).toPandas().sort_values("code")
     shared = spark.sparkContext.broadcast((fit_contexts(counts), often["code"].to_numpy(), often["n"].to_numpy()))
 
     @F.pandas_udf("n_tokens long, n_bytes long, known long, logs double, score double, rare array<long>")

@@ -90,3 +90,9 @@ def test_nothing_to_learn_from(spark):
     rows = cw.model_scores(table(spark, [(1, "a b"), (2, None)]), F.lit(False)).collect()
     assert {(r.doc_id, r.n_tokens, r.n_known, r.base_score) for r in rows} == {(1, 3, 0, 0.0), (2, 1, 0, 0.0)}
     assert cw.model_scores(table(spark, []), F.lit(True)).count() == 0
+
+
+def test_frequent_tokens_are_the_most_frequent_and_bounded(spark):
+    tokens = spark.createDataFrame([(i, 2**i) for i in range(20)] + [(100 + i, 1) for i in range(50)], "code long, n long")
+    assert {r.code for r in cw.frequent_tokens(tokens, 10).collect()} == set(range(10, 20))
+    assert cw.frequent_tokens(tokens.where("n = 1"), 10).count() == 0
