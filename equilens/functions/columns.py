@@ -37,8 +37,10 @@ def month_end_from_text(c: Column | str, formats: Sequence[str] = DEFAULT_DATE_F
 
 
 def decimal_from_text(c: Column | str) -> Column:
-    """Read text as a decimal number; letter codes, empty text and non-finite values give NULL."""
-    return finite(_col(c).try_cast("double"))
+    """Read text as a decimal number; letter codes, type suffixes, hexadecimal, empty text and non-finite values give NULL."""
+    text = _col(c).cast("string")
+    decimal = text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+    return finite(F.when(decimal, text).try_cast("double"))
 
 
 def safe_divide(num: Column, den: Column) -> Column:

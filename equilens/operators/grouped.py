@@ -49,23 +49,12 @@ def _ship_by_value(func: Callable) -> None:
                 pass
 
 
-# Parts of a group smaller than this within one batch pass the first pass unchanged:
-# calling Python per tiny part costs more than shuffling its rows.
-PARTIAL_MIN_ROWS = 32
-
-
-def _partial_per_batch(run: Callable[[pd.DataFrame], pd.DataFrame], keys: list[str], min_rows: int):
-    """mapInPandas body: ``run`` on each group's part of an Arrow batch holding ``min_rows`` rows or more."""
+def _partial_per_batch(run: Callable[[pd.DataFrame], pd.DataFrame], keys: list[str]):
+    """mapInPandas body: ``run`` on each group's part of an Arrow batch, however small."""
 
     def partial(batches):
         for pdf in batches:
-            if pdf.empty:
-                continue
-            codes = pdf.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
-            big = np.bincount(codes)[codes] >= min_rows
-            out = [pdf[~big]]
-            if big.any():
-                out.extend(run(part) for _, part in pdf[big].groupby(keys, sort=False, dropna=False))
+            out = [run(part) for _, part in pdf.groupby(keys, sort=False, dropna=False)]
             out = [o for o in out if not o.empty]
             if out:
                 yield pd.concat(out, ignore_index=True)
@@ -90,8 +79,8 @@ def apply_per_group(
 
     ``combinable=True`` declares that ``func`` returns a table of the same
     columns as its input and that ``func(A + B) == func(func(A) + B)`` for
-    any split of a group; it is then run on each group's sizeable parts of
-    every input batch first and once more per group after the shuffle, so
+    any split of a group; it is then run on each group's part of every
+    input batch first and once more per group after the shuffle, so
     hot groups are reduced map-side.
     """
     keys = list(groups)
@@ -120,7 +109,7 @@ def apply_per_group(
     if combinable:
         if [f.name for f in df.schema.fields] != fields:
             raise ValueError("a combinable function must return the columns of its input")
-        df = df.mapInPandas(_partial_per_batch(run, keys, PARTIAL_MIN_ROWS), schema=schema_t)
+        df = df.mapInPandas(_partial_per_batch(run, keys), schema=schema_t)
     return _spread(df, keys).groupBy(*keys).applyInPandas(run, schema=schema_t)
 
 

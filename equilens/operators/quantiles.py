@@ -104,8 +104,8 @@ def quantiles_by_group(
     if totals is not None:
         offsets = offsets.join(totals, list(groups))
 
-    # One row per (group, bucket) on the small side: broadcast back onto the rows.
-    ranked = local.join(F.broadcast(offsets), [*groups, "_b"]).select(
+    # One row per (group, bucket) on the small side; Spark broadcasts it only if its measured size allows.
+    ranked = local.join(offsets, [*groups, "_b"]).select(
         *groups,
         "_v",
         "_n",

@@ -23,6 +23,7 @@ panel on (company_id, month). Every pass after that is an aggregation.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ from equilens.operators.regression import (
 )
 from equilens.operators.windows import entity_window, rolling_mean_complete
 from equilens.plans import market, merged, stagecache
-from equilens.sources.stages import stage_path, write_stage
+from equilens.sources.stages import write_stage
 
 SAMPLE_END = dt.date(2018, 6, 30)
 MA_ROWS = 36
@@ -46,8 +47,6 @@ UNIVERSE_SIZE = 1000
 DIAGNOSTIC_DATE = dt.date(2010, 1, 31)
 DIAGNOSTIC_SIZE = 100
 MISSING_THRESHOLD = 0.7
-# Longest lookback in month ends: 61 month ends always exceed five average years.
-MAX_LOOKBACK_MONTHS = 60
 RAW_TABLES = merged.RAW_TABLES + (market.INDEX_TABLE,)
 
 SAMPLE_COLUMNS = [
@@ -88,7 +87,7 @@ def forecasting_rows(spark: SparkSession, data_dir: str, end: dt.date = SAMPLE_E
 def build_forecasting_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     sample = forecasting_rows(spark, data_dir).where(F.col("ma_gap").isNotNull()).select(*SAMPLE_COLUMNS)
     out = write_stage(sample, "forecasting_sample", data_dir)
-    stagecache.remember(spark, data_dir, "forecasting_sample", RAW_TABLES, stage_path(spark, "forecasting_sample", data_dir))
+    stagecache.remember(spark, data_dir, "forecasting_sample", RAW_TABLES, out)
     return out
 
 
@@ -129,6 +128,11 @@ def target_months(sample: DataFrame, start: dt.date = START, only: dt.date | Non
     return t
 
 
+def lookback_months(years: float) -> int:
+    """Months to look back from a target so that no month end of its window is left out."""
+    return math.ceil(12 * years)
+
+
 def largest_universe(sample: DataFrame, targets: DataFrame, years: float = YEARS, n: int = UNIVERSE_SIZE) -> DataFrame:
     """Per target month: the n companies with the largest last known cap in its trailing window.
 
@@ -139,8 +143,8 @@ def largest_universe(sample: DataFrame, targets: DataFrame, years: float = YEARS
     w = entity_window("company_id", "month_end")
     nxt = F.lead("month_end").over(w)
     span = F.least(
-        F.lit(MAX_LOOKBACK_MONTHS),
-        F.coalesce(month_index(nxt) - month_index("month_end") - 1, F.lit(MAX_LOOKBACK_MONTHS)),
+        F.lit(lookback_months(years)),
+        F.coalesce(month_index(nxt) - month_index("month_end") - 1, F.lit(lookback_months(years))),
     )
     spans = known.withColumn("_span", span)
     exploded = spans.select(
@@ -162,7 +166,7 @@ def universe_window_rows(universe: DataFrame, sample: DataFrame, years: float =
     """Each universe company's sample rows inside its target's window, keyed by (target_month, company_id)."""
     months = universe.select(
         "target_month", "company_id", "ranking_cap",
-        F.explode(F.sequence(F.lit(0), F.lit(MAX_LOOKBACK_MONTHS))).alias("_j"),
+        F.explode(F.sequence(F.lit(0), F.lit(lookback_months(years)))).alias("_j"),
     ).withColumn("month_end", F.last_day(F.add_months("target_month", -F.col("_j"))))
     months = months.where(F.date_diff("target_month", "month_end") < window_days(years)).drop("_j")
     rows = sample.select("company_id", "month_end", "company_name", "ma_gap", "next_return")
@@ -272,7 +276,7 @@ def _factor_table(spark, data_dir, only=None, n=UNIVERSE_SIZE) -> DataFrame:
 
 def build_factor_history(spark: SparkSession, data_dir: str) -> DataFrame:
     out = write_stage(_factor_table(spark, data_dir), "factor_history", data_dir)
-    stagecache.remember(spark, data_dir, "factor_history", RAW_TABLES, stage_path(spark, "factor_history", data_dir))
+    stagecache.remember(spark, data_dir, "factor_history", RAW_TABLES, out)
     return out
 
 

@@ -25,7 +25,7 @@ from equilens.operators.quality import (
     raise_if_repeated,
 )
 from equilens.plans import stagecache
-from equilens.sources.stages import stage_path, write_stage
+from equilens.sources.stages import write_stage
 from equilens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -222,7 +222,7 @@ def build_fundamentals_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     write_stage(report, "fundamentals_panel_gaps", data_dir)
     gapped = raise_if_repeated(checks, KEY, "fundamentals panel")
     log.info("fundamentals panel: %d companies with gaps over three months", gapped)
-    stagecache.remember(spark, data_dir, "fundamentals_panel", (RAW_TABLE,), stage_path(spark, "fundamentals_panel", data_dir))
+    stagecache.remember(spark, data_dir, "fundamentals_panel", (RAW_TABLE,), panel)
     return panel
 
 
@@ -237,7 +237,7 @@ def fundamentals_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fundamentals_features(spark: SparkSession, data_dir: str) -> DataFrame:
     out = write_stage(add_fundamentals_features(fundamentals_panel_stage(spark, data_dir)), "fundamentals_features", data_dir)
-    stagecache.remember(spark, data_dir, "fundamentals_features", (RAW_TABLE,), stage_path(spark, "fundamentals_features", data_dir))
+    stagecache.remember(spark, data_dir, "fundamentals_features", (RAW_TABLE,), out)
     return out
 
 

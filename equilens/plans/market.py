@@ -66,7 +66,7 @@ def market_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_months(series: DataFrame, time: str = "month_end") -> DataFrame:
     """Calendar month ends strictly between a series' first and last month that have no row."""
     idx = month_index(time)
-    bounds = series.agg(F.min(idx).alias("_lo"), F.max(idx).alias("_hi"))
+    bounds = series.agg(F.min(idx).alias("_lo"), F.max(idx).alias("_hi")).where("_hi - _lo > 1")
     months = bounds.select(F.explode(F.sequence(F.col("_lo") + 1, F.col("_hi") - 1)).alias("_m")).where(
         F.col("_m").isNotNull()
     )

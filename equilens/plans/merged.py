@@ -22,7 +22,7 @@ from equilens.operators.quality import size_summary
 from equilens.plans import fundamentals as fund
 from equilens.plans import securities as sec
 from equilens.plans import stagecache
-from equilens.sources.stages import stage_path, write_stage
+from equilens.sources.stages import write_stage
 
 KEY = ["company_id", "month_end"]
 # Accounts columns whose names clash with security columns get this suffix.
@@ -64,7 +64,7 @@ def build_merged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
         sec.security_features_stage(spark, data_dir), fund.fundamentals_features_stage(spark, data_dir)
     )
     out = write_stage(merged, "merged_panel", data_dir)
-    stagecache.remember(spark, data_dir, "merged_panel", RAW_TABLES, stage_path(spark, "merged_panel", data_dir))
+    stagecache.remember(spark, data_dir, "merged_panel", RAW_TABLES, out)
     return out
 
 

@@ -31,7 +31,7 @@ from equilens.functions.columns import (
 from equilens.operators.quality import checked_continuity, continuity_report, duplicate_keys, raise_if_repeated
 from equilens.operators.windows import entity_window, rolling_mean_complete, running_sum_resuming
 from equilens.plans import stagecache
-from equilens.sources.stages import stage_path, write_stage
+from equilens.sources.stages import write_stage
 from equilens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -320,7 +320,7 @@ def build_security_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     write_stage(report, "security_panel_gaps", data_dir)
     gapped = raise_if_repeated(checks, KEY, "security panel")
     log.info("security panel: %d companies with gaps between months", gapped)
-    stagecache.remember(spark, data_dir, "security_panel", (RAW_TABLE,), stage_path(spark, "security_panel", data_dir))
+    stagecache.remember(spark, data_dir, "security_panel", (RAW_TABLE,), panel)
     return panel
 
 
@@ -336,7 +336,7 @@ def security_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_security_features(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = security_panel_stage(spark, data_dir)
     out = write_stage(add_security_features(panel), "security_features", data_dir)
-    stagecache.remember(spark, data_dir, "security_features", (RAW_TABLE,), stage_path(spark, "security_features", data_dir))
+    stagecache.remember(spark, data_dir, "security_features", (RAW_TABLE,), out)
     return out
 
 

@@ -12,44 +12,35 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from equilens.sources.stages import read_stage
+_built: dict[tuple, DataFrame] = {}
 
-_built: dict[tuple, str] = {}
 
-
-def _fingerprint(data_dir: str, tables: tuple[str, ...]) -> tuple:
+def _fingerprint(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> tuple:
+    """Path, size and time of every file of the tables, asked of the file system that Spark reads them from."""
     marks = []
-    for t in tables:
-        p = os.path.join(data_dir, f"{t}.parquet")
-        try:
-            st = os.stat(p)
-            marks.append((t, st.st_mtime_ns, st.st_size))
-        except OSError:
-            marks.append((t, None, None))
-    return tuple(marks)
+    for table in tables:
+        path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(data_dir, f"{table}.parquet"))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            marks.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(marks))
 
 
 def _key(spark: SparkSession, data_dir: str, name: str, tables: tuple[str, ...]) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(data_dir), name, _fingerprint(data_dir, tables))
+    return (spark.sparkContext.applicationId, data_dir, name, _fingerprint(spark, data_dir, tables))
 
 
-def remember(spark: SparkSession, data_dir: str, name: str, tables: tuple[str, ...], path: str) -> None:
-    """Record that stage ``name`` was written to ``path`` from the given raw tables."""
-    _built[_key(spark, data_dir, name, tables)] = path
+def remember(spark: SparkSession, data_dir: str, name: str, tables: tuple[str, ...], stage: DataFrame) -> None:
+    """Publish a checked build of stage ``name``, made from the given raw tables, to later jobs."""
+    _built[_key(spark, data_dir, name, tables)] = stage
 
 
 def built_stage(spark: SparkSession, data_dir: str, name: str, tables: tuple[str, ...]) -> DataFrame | None:
     """Stage ``name`` if this application already built it from the same inputs, else None."""
-    path = _built.get(_key(spark, data_dir, name, tables))
-    if path is None:
-        return None
-    try:
-        return read_stage(spark, name, path=path)
-    except AnalysisException:
-        return None
+    return _built.get(_key(spark, data_dir, name, tables))
 
 
 def stage_or_build(

@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,18 +52,15 @@ def write_stage(
     name: str,
     scope: str | None = None,
     partition_by: list[str] | None = None,
-    path: str | None = None,
 ) -> DataFrame:
-    """Write ``df`` as stage ``name`` (for input ``scope``), replacing earlier output; return it read back."""
+    """Write ``df`` as a new build of stage ``name`` (for input ``scope``) and return it read back.
+
+    Each build has a folder of its own, so frames of earlier builds stay readable.
+    """
     spark = df.sparkSession
-    target = path or stage_path(spark, name, scope)
-    writer = df.write.mode("overwrite")
+    target = f"{stage_path(spark, name, scope)}/{uuid.uuid4().hex}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     return spark.read.parquet(target)
-
-
-def read_stage(spark: SparkSession, name: str, scope: str | None = None, path: str | None = None) -> DataFrame:
-    """Read stage ``name`` back from the checkpoint folder (or from ``path``)."""
-    return spark.read.parquet(path or stage_path(spark, name, scope))

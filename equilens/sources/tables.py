@@ -19,24 +19,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = "\t", limit: int | None = None) -> DataFrame:
-    """Read a headed delimited text extract with every column as a string.
-
-    ``limit`` keeps only the first rows, for a quick look at a large extract.
-    """
-    df = spark.read.csv(path, sep=sep, header=True, inferSchema=False)
-    return df.limit(limit) if limit is not None else df
-
-
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a plain text file as (line_no, line), numbering lines from 1 in file order.
-
-    Numbering uses ``zipWithIndex``, which counts each split once and then
-    offsets it, so no task ever holds more than its own split.
-    """
-    raw = spark.read.text(path)
-    numbered = raw.rdd.zipWithIndex().map(lambda pair: (pair[1] + 1, pair[0][0]))
-    return spark.createDataFrame(numbered, "line_no long, line string")
+def read_delimited(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
+    """Read a headed delimited text extract with every column as a string."""
+    return spark.read.csv(path, sep=sep, header=True, inferSchema=False)
 
 
 def split_on_blanks(line_col: str = "line"):
