@@ -8,6 +8,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Spark's setting that deletes shuffle files when the query that made them ends.
+_DELETE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's own folder below the one that ``spark.checkpoint.dir`` names.
@@ -32,10 +35,20 @@ def settled(df: DataFrame) -> DataFrame:
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as a new Parquet table in the shared folder and read again."""
-    path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """``df`` written as a new Parquet table in the shared folder and read again.
+
+    Nothing reads the job's shuffle files after that, so Spark deletes them at
+    its end; long chains of tables would else fill the executors' disks.
+    """
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    before = spark.conf.get(_DELETE_SHUFFLE_FILES)
+    spark.conf.set(_DELETE_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DELETE_SHUFFLE_FILES, before)
+    return spark.read.parquet(path)
 
 
 def fold(key: Column, folds: int) -> Column:

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilens.llm.common import fold, settled
+from equilens.llm.common import fold, written
 from equilens.sources.tables import read_table
 
 DEPTH = 5
@@ -32,8 +32,10 @@ CELL_BITS = 22
 _PACKED_CELLS = 1 << 14
 #: Tokens whose counts are sent to the executors; the counts of all others are joined.
 FREQUENT_TOKENS = 1 << 18
-#: Bytes of text handled at once.
-BLOCK_BYTES = 4_000_000
+#: Bytes of text counted at once; larger blocks send fewer counts to be summed.
+COUNTED_BYTES = 4_000_000
+#: Bytes of text scored at once, which takes over ten numbers a byte.
+SCORED_BYTES = 1_000_000
 _MEMO_BITS = 21
 _ODDS_STEPS = 2000
 
@@ -49,12 +51,12 @@ def _line(text: str | None) -> bytes:
     return b" ".join([*words, b"\n"])
 
 
-def _blocks(texts: pd.Series) -> Iterator[list[bytes]]:
+def _blocks(texts: pd.Series, most: int) -> Iterator[list[bytes]]:
     block, size = [], 0
     for text in texts:
         block.append(_line(text))
         size += len(block[-1])
-        if size >= BLOCK_BYTES:
+        if size >= most:
             yield block
             block, size = [], 0
     if block:
@@ -92,13 +94,13 @@ def corpus_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for block in _blocks(batch["text"]):
+            for block in _blocks(batch["text"], COUNTED_BYTES):
                 for token, values in ((False, _codes(block)), (True, _tokens(block)[0])):
                     code, n = np.unique(values, return_counts=True)
                     yield pd.DataFrame({"token": token, "code": code, "n": n})
 
     rows = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "token boolean, code long, n long")
-    return settled(rows.groupBy("token", "code").agg(F.sum("n").alias("n")))
+    return written(rows.groupBy("token", "code").agg(F.sum("n").alias("n")), "byte-counts")
 
 
 def _log_gamma(x: Column) -> Column:
@@ -135,7 +137,8 @@ def weighted_predictions(counts: DataFrame) -> DataFrame:
         .agg(F.sum(F.expr("n * (1 - one)")).alias("zeros"), F.sum(F.expr("n * one")).alias("ones"))
     )
     own = _log_estimate(F.col("zeros"), F.col("ones"))
-    levels = [settled(level.select("node", "zeros", "ones", own.alias("coded"), F.lit(1.0).alias("share")))]
+    deepest = level.select("node", "zeros", "ones", own.alias("coded"), F.lit(1.0).alias("share"))
+    levels = [written(deepest, "contexts")]
     for depth in range(DEPTH - 1, -1, -1):
         shorter = F.col("node").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
         level = levels[-1].groupBy(shorter.alias("node")).agg(
@@ -145,7 +148,8 @@ def weighted_predictions(counts: DataFrame) -> DataFrame:
         top = F.greatest("own", "longer")
         coded = top + F.log((F.exp(F.col("own") - top) + F.exp(F.col("longer") - top)) / 2)
         level = level.withColumn("coded", coded)
-        levels.append(settled(level.select("node", "zeros", "ones", "coded", (F.exp(F.col("own") - F.col("coded")) / 2).alias("share"))))
+        share = F.exp(F.col("own") - F.col("coded")) / 2
+        levels.append(written(level.select("node", "zeros", "ones", "coded", share.alias("share")), "contexts"))
     chance = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
     # ``mixed`` is what the shorter contexts contribute, ``left`` the weight that remains for this one and longer ones.
     above, results = None, []
@@ -156,7 +160,7 @@ def weighted_predictions(counts: DataFrame) -> DataFrame:
         else:
             parent = F.col("node").bitwiseAND(F.lit((1 << 8 * depth) - 1))
             rows = rows.withColumn("parent", parent).join(above, "parent")
-        rows = settled(rows.withColumn("p", F.col("mixed") + F.col("left") * F.col("chance")))
+        rows = written(rows.withColumn("p", F.col("mixed") + F.col("left") * F.col("chance")).drop("parent", "coded"), "predictions")
         results.append(rows.select(F.lit(depth).alias("depth"), "node", (F.col("zeros") + F.col("ones")).alias("n"), "p"))
         above = rows.select(
             F.col("node").alias("parent"),
@@ -299,7 +303,7 @@ def model_scores(
     def score(texts: pd.Series) -> pd.DataFrame:
         model, codes, numbers = shared.value
         rows = []
-        for block in _blocks(texts):
+        for block in _blocks(texts, SCORED_BYTES):
             starts = np.cumsum([0, *map(len, block)])[:-1]
             scores = np.add.reduceat(model.logs(_codes(block)), starts)
             found, sizes = _tokens(block)
@@ -312,10 +316,11 @@ def model_scores(
                 rows.append((sizes[i], len(block[i]), known[i], sums[i], scores[i], found[a:b][~hit[a:b]]))
         return pd.DataFrame(rows, columns=["n_tokens", "n_bytes", "known", "logs", "score", "rare"])
 
-    scored = settled(
+    scored = written(
         docs.select(F.col(id_col).alias("doc_id"), (~training).alias("held_out"), score(F.col(text_col)).alias("s"))
         .select("doc_id", "held_out", "s.*")
-        .withColumn("row", F.monotonically_increasing_id())
+        .withColumn("row", F.monotonically_increasing_id()),
+        "scores",
     )
     rest = (
         scored.select("row", F.explode("rare").alias("code"))
