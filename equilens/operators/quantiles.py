@@ -21,12 +21,16 @@ the sketch only decides where the bucket borders fall.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 32
 SKETCH_ACCURACY = 10000
+#: Share of a group's sum by which two orders of adding it up may differ.
+_ROUNDING = 1e-9
 
 
 def _check_prob(q: float) -> None:
@@ -141,17 +145,68 @@ def quantiles_by_group(
     return result.select(*groups, F.col("_n").cast("long").alias("value_count"), *outs)
 
 
-def approx_percentiles_by_group(
-    df: DataFrame, groups: Sequence[str], value: str, outputs: Sequence[tuple[str, float]], accuracy: int = SKETCH_ACCURACY
+def histogram_quantiles_by_group(
+    df: DataFrame, groups: Sequence[str], value: str, probabilities: Sequence[float], steps: int = 1000
 ) -> DataFrame:
-    """Approximate percentiles from one sketch per group: a single partial aggregation, no sort.
-
-    The rank error is at most n / accuracy for a group of n values.
+    """Percentiles of a value, by rows and weighted by the value itself, without sorting all rows.
+
+    A histogram with ``steps`` bins per factor e tells which few bins hold the
+    wanted places; only their rows are read again and ranked. Returns the
+    groups with ``probability``, ``equal_weighted`` (interpolated) and
+    ``cap_weighted`` (the smallest value up to which the values add up to the
+    wanted share, NULL unless their sum is positive). Places are right up to
+    the rounding of sums. NULL values are ignored; values should not be negative.
     """
-    probs = [q for _, q in outputs]
-    for q in probs:
+    for q in probabilities:
         _check_prob(q)
-    agg = df.where(F.col(value).isNotNull()).groupBy(*groups).agg(
-        F.percentile_approx(value, probs, accuracy).alias("_p")
+    groups = list(groups)
+    v = F.col(value).cast("double")
+    rows = df.where(v.isNotNull()).select(
+        *groups, v.alias("_v"), (F.signum(v) * F.floor(F.log1p(F.abs(v) * 1e6) * steps)).cast("long").alias("_bin")
+    )
+    bins = rows.groupBy(*groups, "_bin").agg(F.count("*").alias("_n"), F.sum("_v").alias("_s"))
+    whole, upto = Window.partitionBy(*groups), Window.partitionBy(*groups).orderBy("_bin")
+    bins = bins.select(
+        *groups,
+        "_bin",
+        (F.sum("_n").over(upto) - F.col("_n")).alias("_n0"),
+        F.sum("_n").over(upto).alias("_n1"),
+        F.sum("_n").over(whole).alias("_rows"),
+        (F.sum("_s").over(upto) - F.col("_s")).alias("_s0"),
+        F.sum("_s").over(upto).alias("_s1"),
+        F.sum("_s").over(whole).alias("_sum"),
+    )
+
+    def place(q: float) -> Column:
+        return (F.col("_rows") - 1) * F.lit(float(q))
+
+    def wanted(q: float) -> Column:
+        by_rows = (F.col("_n0") <= F.floor(place(q)) + 1) & (F.col("_n1") > F.floor(place(q)))
+        slack = F.abs("_sum") * _ROUNDING
+        by_sum = (F.col("_s0") <= F.col("_sum") * q + slack) & (F.col("_s1") >= F.col("_sum") * q - slack)
+        return by_rows | by_sum
+
+    kept = bins.where(reduce(or_, map(wanted, probabilities))).drop("_n1", "_s1")
+    near = rows.groupBy(*groups, "_bin", "_v").agg(F.count("*").alias("_n")).join(kept, [*groups, "_bin"])
+    run = Window.partitionBy(*groups, "_bin").orderBy("_v")
+    ranked = near.withColumns(
+        {"_n1": F.col("_n0") + F.sum("_n").over(run), "_s1": F.col("_s0") + F.sum(F.col("_n") * F.col("_v")).over(run)}
     )
-    return agg.select(*groups, *[F.col("_p")[i].alias(out) for i, (out, _) in enumerate(outputs)])
+    aggs = [F.max("_rows").alias("_rows"), F.max("_sum").alias("_sum")]
+    for i, q in enumerate(probabilities):
+        aggs += [
+            F.min(F.when(F.col("_n1") > F.floor(place(q)), F.col("_v"))).alias(f"_lo{i}"),
+            F.min(F.when(F.col("_n1") > F.floor(place(q)) + 1, F.col("_v"))).alias(f"_hi{i}"),
+            F.min(F.when(F.col("_s1") >= F.col("_sum") * (q - _ROUNDING), F.col("_v"))).alias(f"_cut{i}"),
+        ]
+    results = []
+    for i, q in enumerate(probabilities):
+        low, part = F.col(f"_lo{i}"), place(q) - F.floor(place(q))
+        results.append(
+            F.struct(
+                F.lit(float(q)).alias("probability"),
+                (low + part * (F.coalesce(f"_hi{i}", low) - low)).alias("equal_weighted"),
+                F.when(F.col("_sum") > 0, F.col(f"_cut{i}")).alias("cap_weighted"),
+            )
+        )
+    return ranked.groupBy(*groups).agg(*aggs).select(*groups, F.inline(F.array(*results)))

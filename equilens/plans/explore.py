@@ -55,6 +55,17 @@ def ticker_candidate_table(requests: DataFrame, panel: DataFrame, small: bool |
     ).select("request_id", "ticker", "company_id", "last_month", "company_name", "market_cap")
 
 
+def first_values_by_ticker(requests: DataFrame, panel: DataFrame, small: bool | None = None) -> DataFrame:
+    """Per request and company that ever used the ticker: first month and first known values under it."""
+    values = ["company_name", "exchange_code", "price", "market_cap"]
+    requests = requests.select("request_id", "ticker")
+    small = is_small(requests) if small is None else small
+    matched = panel.select("company_id", "month_end", "ticker", *values).join(_maybe_broadcast(requests, small), "ticker")
+    return matched.groupBy("request_id", "ticker", "company_id").agg(
+        F.min("month_end").alias("first_month"), *[first_known(c, "month_end").alias(c) for c in values]
+    )
+
+
 def resolve_tickers(candidates: DataFrame) -> DataFrame:
     """Per request, the candidate that held the ticker most recently; ties to the smaller company id."""
     order = F.struct(F.col("last_month"), -F.col("company_id"))
@@ -108,6 +119,12 @@ def ticker_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticker_candidate_table(read_table(spark, data_dir, REQUESTS_TABLE), panel)
 
 
+def ticker_first_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company that ever used each requested ticker, with its first values under it."""
+    panel = securities.security_panel_stage(spark, data_dir)
+    return first_values_by_ticker(read_table(spark, data_dir, REQUESTS_TABLE), panel)
+
+
 def ticker_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested ticker's most recent holder."""
     return _resolved(spark, data_dir)[1]
@@ -163,6 +180,18 @@ def _explore_sql() -> dict[str, str]:
     }
 
 
+def _first_values_sql() -> str:
+    first = ", ".join(
+        f"arg_min({c}, month_end) FILTER (WHERE {c} IS NOT NULL) AS {c}"
+        for c in ("company_name", "exchange_code", "price", "market_cap")
+    )
+    return (
+        f"SELECT request_id, ticker, company_id, min(month_end) AS first_month, {first} "
+        f"FROM ticker_requests JOIN ({securities.SECURITY_PANEL_SQL}) USING (ticker) GROUP BY ALL"
+    )
+
+
+TICKER_FIRST_VALUES_SQL = _first_values_sql()
 EXPLORE_SQL = _explore_sql()
 TICKER_CANDIDATES_SQL = EXPLORE_SQL["ticker_candidates"]
 TICKER_RESOLUTION_SQL = EXPLORE_SQL["ticker_resolution"]

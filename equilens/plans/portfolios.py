@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equilens.functions.columns import bucket_between_edges, clip_between, log_return
-from equilens.operators.quantiles import approx_percentiles_by_group, quantiles_by_group
+from equilens.operators.quantiles import histogram_quantiles_by_group, quantiles_by_group
 from equilens.operators.windows import entity_window, running_sum_resuming
 from equilens.plans import merged
 from equilens.sources.stages import write_stage
@@ -61,14 +61,8 @@ def size_quantiles(panel: DataFrame) -> DataFrame:
 
 
 def approx_size_quantiles(panel: DataFrame) -> DataFrame:
-    """As size_quantiles, with the equal-weighted side from a one-pass percentile sketch."""
-    rows = _january_nyse(panel)
-    ew = approx_percentiles_by_group(rows, ["month_end"], "market_cap", [(f"ew{i}", q) for i, q in enumerate(SIZE_PROBABILITIES)])
-    cw = quantiles_by_group(
-        rows, ["month_end"], "market_cap", weights={"cap": F.col("market_cap")},
-        cuts=[(f"cw{i}", "cap", q) for i, q in enumerate(SIZE_PROBABILITIES)],
-    )
-    return _long_by_probability(ew.join(cw, "month_end"), "ew", "cw")
+    """As size_quantiles, from a histogram of each month's caps instead of a sort of all rows."""
+    return histogram_quantiles_by_group(_january_nyse(panel), ["month_end"], "market_cap", SIZE_PROBABILITIES)
 
 
 # ---------------------------------------------------------------- signals

@@ -17,6 +17,7 @@ consolidated panel, which has at most one row per company and month.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,13 +59,13 @@ FEATURE_COLUMNS = [
 
 # ---------------------------------------------------------------- typing
 
-def type_security_months(raw: DataFrame) -> DataFrame:
+def type_security_months(raw: DataFrame, more: Mapping[str, Column] | None = None) -> DataFrame:
     """Rename and type raw security rows; decode signed prices and apply split factors.
 
     One output row per input row. Bad dates and return codes become NULL and
     the row stays. price = |prc| / cfacpr, shares and volume are multiplied
     by cfacshr, and market_cap = shares x price / 1e6 is in billions (shares
-    are in thousands).
+    are in thousands). ``more`` adds columns by name, computed from the raw row.
     """
     prc = finite(F.col("prc"))
     price = safe_divide(F.abs(prc), finite(F.col("cfacpr")))
@@ -87,6 +88,7 @@ def type_security_months(raw: DataFrame) -> DataFrame:
         decimal_from_text("ret").alias("ret"),
         shares.alias("shares"),
         volume.alias("volume"),
+        *[column.alias(name) for name, column in (more or {}).items()],
     )
     return typed.withColumn("market_cap", finite(F.col("shares") * F.col("price") / F.lit(1e6)))
 
@@ -307,6 +309,30 @@ def duplicate_security_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_keys(common_shares(typed_security_months(spark, data_dir)), KEY)
 
 
+def split_by_row_count(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of company-months with one row, and of those with several, which need combining.
+
+    Rows without a month end are single. ``row_count`` and ``part`` are added.
+    Only the repeated keys are joined back, so most rows meet a small table.
+    """
+    repeated = duplicate_keys(rows, KEY)
+    alone = F.when(F.col("month_end").isNotNull(), F.lit(1)).cast("long")
+    single = rows.join(repeated, KEY, "left_anti").withColumns({"row_count": alone, "part": F.lit("single")})
+    several = rows.join(repeated, KEY).withColumn("part", F.lit("several"))
+    return single, several
+
+
+def share_class_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Common-share rows, each marked as its company-month's only row or one of several.
+
+    Both parts are written as tables of their own.
+    """
+    rows = common_shares(typed_security_months(spark, data_dir)).select(*KEY, "security_id", "share_class", "market_cap", "ret")
+    single, several = split_by_row_count(rows)
+    single = write_stage(single, "single_class_months", data_dir)
+    return single.unionByName(write_stage(several, "several_class_months", data_dir))
+
+
 def build_security_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, check and write the security panel stage; return it read back.
 
@@ -408,6 +434,14 @@ combined AS (
 SELECT * FROM combined WHERE ret IS NOT NULL
 """
 
+SHARE_CLASS_SPLIT_SQL = f"""
+WITH rows AS (SELECT * FROM ({TYPED_SECURITY_MONTHS_SQL}) WHERE share_code IN (10, 11)),
+counted AS (SELECT *, CASE WHEN month_end IS NOT NULL THEN count(*) OVER (PARTITION BY company_id, month_end) END AS row_count FROM rows)
+SELECT company_id, month_end, security_id, share_class, market_cap, ret, row_count,
+  CASE WHEN row_count > 1 THEN 'several' ELSE 'single' END AS part
+FROM counted
+"""
+
 SECURITY_FEATURES_PANEL_SQL = f"""
 WITH panel AS ({SECURITY_PANEL_SQL}),
 base AS (

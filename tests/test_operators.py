@@ -23,7 +23,7 @@ from equilens.operators.quality import (
     size_summary,
     split_duplicates,
 )
-from equilens.operators.quantiles import approx_percentiles_by_group, quantiles_by_group
+from equilens.operators.quantiles import histogram_quantiles_by_group, quantiles_by_group
 from equilens.operators.topk import first_known, last_known, top_row_per_group
 from equilens.operators.windows import entity_window, forward_fill, rolling_mean_complete, running_sum_resuming
 
@@ -212,15 +212,22 @@ def test_quantiles_match_brute_force_with_a_hot_group(spark):
             assert same[g][f"c{i}"] == out[g][f"c{i}"] and same[g][f"e{i}"] == pytest.approx(out[g][f"e{i}"])
 
 
-def test_approx_percentiles_stay_within_one_percent_of_rank(spark):
-    rng = random.Random(3)
-    vals = [rng.random() for _ in range(5000)]
-    df = spark.createDataFrame([(1, v) for v in vals], "g long, v double")
-    qs = [0.05, 0.5, 0.99, 1.0]
-    out = approx_percentiles_by_group(df, ["g"], "v", [(f"p{i}", q) for i, q in enumerate(qs)]).collect()[0]
-    for i, q in enumerate(qs):
-        lo, hi = np.quantile(vals, max(0.0, q - 0.01)), np.quantile(vals, min(1.0, q + 0.01))
-        assert lo <= out[f"p{i}"] <= hi
+@pytest.mark.parametrize("size", [1, 2, 3, 40, 5000])
+def test_histogram_quantiles_stay_within_one_percent_of_rank(spark, size):
+    rng = random.Random(size)
+    vals = sorted(round(rng.lognormvariate(0, 2), 3) for _ in range(size))
+    qs = [0.05, 0.1, 0.5, 0.9, 0.99, 1.0]
+    df = spark.createDataFrame([(1, v) for v in vals] + [(1, None), (2, 0.0)], "g long, v double")
+    # Few steps put many values in one bin.
+    for steps in (1, 1000):
+        rows = histogram_quantiles_by_group(df, ["g"], "v", qs, steps).collect()
+        found = {r.probability: r for r in rows if r.g == 1}
+        assert set(found) == set(qs)
+        for q in qs:
+            lo, hi = max(0.0, q - 0.01), min(1.0, q + 0.01)
+            assert np.quantile(vals, lo) - 1e-12 <= found[q].equal_weighted <= np.quantile(vals, hi) + 1e-12
+            assert _weighted_cut(vals, vals, lo) <= found[q].cap_weighted <= _weighted_cut(vals, vals, hi)
+        assert {(r.equal_weighted, r.cap_weighted) for r in rows if r.g == 2} == {(0.0, None)}
 
 
 def test_checked_continuity_fails_on_a_repeated_key(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from equilens.plans import fundamentals as fund
-from equilens.plans import evaluation, explore, forecast, market, merged, portfolios, samples
+from equilens.plans import evaluation, explore, forecast, market, merged, portfolios, returns, samples
 from equilens.plans import securities as sec
 from tests.conftest import duck_for
 from tests.frames import assert_same_rows
@@ -17,6 +17,10 @@ CASES = [
     ("security_features", sec.security_features, sec.SECURITY_FEATURES_SQL, ["company_id", "month_end"]),
     ("duplicate_security_keys", sec.duplicate_security_keys, sec.DUPLICATE_SECURITY_KEYS_SQL, ["company_id", "month_end"]),
     ("security_continuity_report", sec.security_continuity_report, sec.SECURITY_CONTINUITY_REPORT_SQL, ["company_id"]),
+    ("share_class_split", sec.share_class_split, sec.SHARE_CLASS_SPLIT_SQL,
+     ["company_id", "month_end", "security_id", "share_class", "market_cap", "ret"]),
+    ("market_return_check", returns.market_return_check, returns.MARKET_RETURN_CHECK_SQL, ["month_end"]),
+    ("ticker_first_values", explore.ticker_first_values, explore.TICKER_FIRST_VALUES_SQL, ["request_id", "company_id"]),
     ("typed_account_quarters", fund.typed_account_quarters, fund.TYPED_ACCOUNT_QUARTERS_SQL,
      ["company_id", "month_end", "filer_id", "security_id", "fiscal_year", "fiscal_quarter", "assets", "sales", "cash"]),
     ("fundamentals_duplicate_keys", fund.fundamentals_duplicate_keys, fund.FUNDAMENTALS_DUPLICATE_KEYS_SQL,
