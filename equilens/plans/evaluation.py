@@ -10,11 +10,14 @@ months in the calendar, so their windows run without a partition key.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equilens.functions.columns import clip_between, log_return, month_index, safe_divide
+from equilens.operators.regression import guarded_correlation, ols_aggregates
 from equilens.operators.windows import rolling_mean_complete, running_sum_resuming
 from equilens.plans import forecast
 from equilens.sources.stages import write_stage
@@ -23,6 +26,7 @@ MIN_ROWS = 120
 ROLLING_MONTHS = 480
 SPLIT_SAMPLE_END = dt.date(2010, 12, 31)
 BASE_MONTH = dt.date(1970, 1, 31)
+STUDY_WINDOWS = [3, 5, 10, 20]
 CORRELATED = ["rolling_forecast", "expanding_forecast", "prior_mean", "next_return"]
 
 
@@ -185,11 +189,26 @@ def correlation_matrix(df: DataFrame, columns: list[str] = CORRELATED) -> DataFr
     return moments.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
 
 
-# ---------------------------------------------------------------- jobs
+def forecast_quality(fh: DataFrame) -> DataFrame:
+    """One row on a factor history: how it moves with next month's return, and how well it forecasts it.
+
+    The expanding forecast is scored against the prior mean over all months that have both.
+    """
+    scored = add_rolling_r2(add_forecasts(fh.withColumnRenamed("target_month", "month_end")))
+    both = F.col("expanding_forecast").isNotNull() & F.col("prior_mean").isNotNull() & F.col("next_return").isNotNull()
 
-def _evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation_frame(forecast.factor_history_stage(spark, data_dir))
+    def squares(forecast_column: str) -> Column:
+        return F.sum(F.when(both, F.pow(F.col("next_return") - F.col(forecast_column), 2)))
 
+    return scored.agg(
+        F.count("factor").alias("factor_months"),
+        F.count(F.when(both, True)).alias("scored_months"),
+        (1 - safe_divide(squares("expanding_forecast"), squares("prior_mean"))).alias("oos_r2"),
+        *ols_aggregates(F.col("next_return"), F.col("factor"), "_f"),
+    ).select("factor_months", guarded_correlation("_f").alias("factor_return_correlation"), "scored_months", "oos_r2")
+
+
+# ---------------------------------------------------------------- jobs
 
 def split_date_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-sample R² for every split month."""
@@ -250,6 +269,18 @@ def forecast_evaluation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_stage(evaluation_frame(fh).select(*EVALUATION_COLUMNS), "forecast_evaluation", data_dir)
 
 
+def estimation_window_study(spark: SparkSession, data_dir: str, windows: Sequence[int] = STUDY_WINDOWS) -> DataFrame:
+    """The forecasting study for several estimation windows, one row of forecast quality for each.
+
+    The factor history of every window is written as a table.
+    """
+    rows = []
+    for years in windows:
+        fh = write_stage(forecast.factor_table(spark, data_dir, years), f"factor_history_{years}_years", data_dir)
+        rows.append(forecast_quality(fh).select(F.lit(years).cast("long").alias("window_years"), "*"))
+    return reduce(DataFrame.unionByName, rows)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Split-date R² by refitting on every prefix: a self-join of the months.
 
@@ -334,7 +365,19 @@ def _evaluation_sql() -> dict[str, str]:
         "benchmark_mse, oos_r2_rolling, oos_r2_expanding, position, buy_hold_cumulative, timed_cumulative, difference "
         "FROM ev JOIN s1 ON s1.month_end = ev.month_end JOIN s2 ON s2.month_end = ev.month_end"
     )
+    scored = "expanding_forecast IS NOT NULL AND prior_mean IS NOT NULL AND next_return IS NOT NULL"
+    study = " UNION ALL ".join(
+        f"SELECT * FROM ({base.replace('< 5 * 365.2425', f'< {years} * 365.2425')} "
+        f"SELECT CAST({years} AS BIGINT) AS window_years, count(factor) AS factor_months, "
+        "CASE WHEN regr_count(next_return, factor) >= 2 AND regr_sxx(next_return, factor) > 0 AND regr_syy(next_return, factor) > 0 "
+        "THEN corr(next_return, factor) END AS factor_return_correlation, "
+        f"count(*) FILTER (WHERE {scored}) AS scored_months, "
+        f"1 - sum(power(next_return - expanding_forecast, 2)) FILTER (WHERE {scored}) "
+        f"/ nullif(sum(power(next_return - prior_mean, 2)) FILTER (WHERE {scored}), 0) AS oos_r2 FROM ev)"
+        for years in STUDY_WINDOWS
+    )
     return {
+        "estimation_window_study": study,
         "rolling_forecast": base + "SELECT month_end, rolling_forecast FROM ev",
         "expanding_forecast": base + "SELECT month_end, expanding_forecast FROM ev",
         "rolling_oos_r2": base + "SELECT month_end, prior_mean, rolling_mse, expanding_mse, benchmark_mse, "
@@ -352,3 +395,4 @@ ROLLING_OOS_R2_SQL = EVALUATION_SQL["rolling_oos_r2"]
 TIMING_BACKTEST_SQL = EVALUATION_SQL["timing_backtest"]
 FORECAST_CORRELATIONS_SQL = EVALUATION_SQL["forecast_correlations"]
 FORECAST_EVALUATION_TABLE_SQL = EVALUATION_SQL["forecast_evaluation_table"]
+ESTIMATION_WINDOW_STUDY_SQL = EVALUATION_SQL["estimation_window_study"]

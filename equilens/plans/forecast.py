@@ -17,7 +17,9 @@ its own month until its next known cap, so only that span is exploded
 a partial group limit before the shuffle. Only universe companies are then
 expanded into their window months, so the largest intermediate holds at
 most targets x n x 61 rows whatever the panel size, and it is joined to the
-panel on (company_id, month). Every pass after that is an aggregation.
+panel on (company_id, month). Every pass after that is an aggregation. The
+factor history needs no such rows: its loadings are sliding windows over
+each company's own months.
 """
 
 from __future__ import annotations
@@ -43,6 +45,7 @@ SAMPLE_END = dt.date(2018, 6, 30)
 MA_ROWS = 36
 START = dt.date(1930, 1, 31)
 YEARS = 5
+DAYS_PER_YEAR = 365.2425
 UNIVERSE_SIZE = 1000
 DIAGNOSTIC_DATE = dt.date(2010, 1, 31)
 DIAGNOSTIC_SIZE = 100
@@ -56,7 +59,7 @@ SAMPLE_COLUMNS = [
 
 
 def window_days(years: float) -> F.Column:
-    return F.lit(years * 365.2425)
+    return F.lit(years * DAYS_PER_YEAR)
 
 
 # ---------------------------------------------------------------- sample
@@ -201,6 +204,21 @@ def company_loadings(window_rows: DataFrame) -> DataFrame:
     )
 
 
+def trailing_loadings(sample: DataFrame, years: float = YEARS) -> DataFrame:
+    """Pass 1 at every company-month, over the company's own rows in the window before it.
+
+    Nothing is expanded, so long windows cost no shuffled rows. A month end is
+    at most 31 days after the last one and at least 59 after the one before
+    that, so a frame that ends 45 days back leaves out just the last month.
+    """
+    oldest = math.ceil(years * DAYS_PER_YEAR) - 1
+    earlier = Window.partitionBy("company_id").orderBy(F.unix_date("month_end")).rangeBetween(-oldest, -45)
+    y, x = F.col("ma_gap"), F.col("next_return")
+    fitted = (F.regr_count(y, x).over(earlier) >= 2) & (F.regr_sxx(y, x).over(earlier) > 0)
+    loading = F.when(fitted, F.regr_slope(y, x).over(earlier))
+    return sample.select("company_id", F.col("month_end").alias("target_month"), "ma_gap", loading.alias("loading"))
+
+
 def factor_by_target(loadings: DataFrame) -> DataFrame:
     """Pass 2 on the target date: slope of the signals on the loadings, and their correlation."""
     agg = loadings.groupBy("target_month").agg(*ols_aggregates(F.col("ma_gap"), F.col("loading"), "_p2"))
@@ -265,17 +283,18 @@ def factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _factor_table(spark, data_dir, only=None, n=UNIVERSE_SIZE) -> DataFrame:
-    sample, _, universe = _factor_inputs(spark, data_dir, only, n)
-    loadings = company_loadings(universe_window_rows(universe, sample))
-    series = market.market_series(spark, data_dir)
-    return attach_next_return(factor_by_target(loadings), series, "target_month").select(
+def factor_table(spark: SparkSession, data_dir: str, years: float = YEARS) -> DataFrame:
+    """The factor of every target month, estimated over windows of ``years`` years."""
+    sample, _, universe = _factor_inputs(spark, data_dir, years=years)
+    # Companies without a row on the target date have no signal there and do not move the factor.
+    loadings = universe.join(trailing_loadings(sample, years), ["target_month", "company_id"], "left")
+    return attach_next_return(factor_by_target(loadings), market.market_series(spark, data_dir), "target_month").select(
         "target_month", "factor", "next_return", "loading_signal_correlation"
     )
 
 
 def build_factor_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = write_stage(_factor_table(spark, data_dir), "factor_history", data_dir)
+    out = write_stage(factor_table(spark, data_dir), "factor_history", data_dir)
     stagecache.remember(spark, data_dir, "factor_history", RAW_TABLES, out)
     return out
 
@@ -289,21 +308,24 @@ def factor_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_factor_history(spark, data_dir)
 
 
-def factor_date_diagnostics(spark: SparkSession, data_dir: str, date: dt.date = DIAGNOSTIC_DATE, n: int = DIAGNOSTIC_SIZE) -> DataFrame:
+def factor_date_diagnostics(
+    spark: SparkSession, data_dir: str, date: dt.date = DIAGNOSTIC_DATE, n: int = DIAGNOSTIC_SIZE, years: float = YEARS
+) -> DataFrame:
     """Per universe company on one target date: ranking cap, loading, training rows and signal."""
-    sample, _, universe = _factor_inputs(spark, data_dir, date, n)
-    return company_loadings(universe_window_rows(universe, sample)).select(
+    sample, _, universe = _factor_inputs(spark, data_dir, date, n, years)
+    return company_loadings(universe_window_rows(universe, sample, years)).select(
         "company_id", "company_name", "ranking_cap", "loading", "training_rows", "ma_gap"
     )
 
 
-def factor_on_date(spark: SparkSession, data_dir: str, date: dt.date = DIAGNOSTIC_DATE, n: int = DIAGNOSTIC_SIZE) -> DataFrame:
-    """The factor on one target date; the universe behind it is written as a stage."""
-    write_stage(factor_date_diagnostics(spark, data_dir, date, n), "factor_date_diagnostics", data_dir)
-    table = _factor_table(spark, data_dir, date, n)
-    series = market.market_series(spark, data_dir)
+def factor_on_date(
+    spark: SparkSession, data_dir: str, date: dt.date = DIAGNOSTIC_DATE, n: int = DIAGNOSTIC_SIZE, years: float = YEARS
+) -> DataFrame:
+    """The factor on one target date, from the universe behind it, which is written as a stage."""
+    companies = write_stage(factor_date_diagnostics(spark, data_dir, date, n, years), "factor_date_diagnostics", data_dir)
+    found = factor_by_target(companies.withColumn("target_month", F.lit(date)))
     one = spark.range(1).select(F.lit(date).alias("target_month"))
-    found = table.drop("next_return")
+    series = market.market_series(spark, data_dir)
     return attach_next_return(one.join(found, "target_month", "left"), series, "target_month").select(
         "target_month", "factor", "next_return", "loading_signal_correlation"
     )

@@ -119,16 +119,21 @@ def _nulls_last(c: str) -> list[Column]:
     return [F.col(c).isNull(), F.col(c)]
 
 
-def kept_record_aggregate(typed: DataFrame) -> DataFrame:
-    """(company_id, month_end, _r) where _r is the kept record as a struct; also runs as a streaming aggregation."""
+def ranked_records(typed: DataFrame) -> DataFrame:
+    """Rows with a company and period end; of those with equal ones, the least ``record_order`` is kept."""
     rows = typed.where(F.col("company_id").isNotNull() & F.col("month_end").isNotNull()).withColumn(
         "missing_count", nulls_in_row(NON_KEY_COLUMNS)
     )
     order_parts: list[Column] = [F.col("missing_count"), F.col("security_id"), F.col("filer_id")]
     for c in NON_KEY_COLUMNS:
         order_parts.extend(_nulls_last(c))
+    return rows.withColumn("record_order", F.struct(*order_parts))
+
+
+def kept_record_aggregate(typed: DataFrame) -> DataFrame:
+    """(company_id, month_end, _r) where _r is the kept record as a struct; also runs as a streaming aggregation."""
     value = F.struct(*[F.col(c) for c in NON_KEY_COLUMNS + ["missing_count"]])
-    return rows.groupBy(*KEY).agg(F.min_by(value, F.struct(*order_parts)).alias("_r"))
+    return ranked_records(typed).groupBy(*KEY).agg(F.min_by(value, "record_order").alias("_r"))
 
 
 def unpack_kept(kept: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from equilens.plans import fundamentals as fund
-from equilens.plans import evaluation, explore, forecast, market, merged, portfolios, returns, samples
+from equilens.plans import evaluation, explore, forecast, market, merged, portfolios, returns, samples, value
 from equilens.plans import securities as sec
 from tests.conftest import duck_for
 from tests.frames import assert_same_rows
@@ -75,6 +75,9 @@ CASES = [
      ["column_a", "column_b"]),
     ("forecast_evaluation_table", evaluation.forecast_evaluation_table, evaluation.FORECAST_EVALUATION_TABLE_SQL,
      ["month_end"]),
+    ("estimation_window_study", evaluation.estimation_window_study, evaluation.ESTIMATION_WINDOW_STUDY_SQL,
+     ["window_years"]),
+    ("point_in_time_panel", value.point_in_time_panel, value.POINT_IN_TIME_PANEL_SQL, ["company_id", "month_end"]),
 ]
 
 # The portfolio queries need months with at least 100 stocks, which only the larger tables have.
@@ -84,6 +87,7 @@ PORTFOLIO_CASES = [
     ("strategy_returns", portfolios.strategy_returns, portfolios.STRATEGY_RETURNS_SQL, ["month_end", "strategy"]),
     ("strategy_cumulative_wide", portfolios.strategy_cumulative_wide, portfolios.STRATEGY_CUMULATIVE_WIDE_SQL,
      ["month_end"]),
+    ("value_strategy_returns", value.value_strategy_returns, value.VALUE_STRATEGY_RETURNS_SQL, ["month_end", "strategy"]),
 ]
 
 
