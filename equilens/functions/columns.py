@@ -43,6 +43,12 @@ def decimal_from_text(c: Column | str) -> Column:
     return finite(F.when(decimal, text).try_cast("double"))
 
 
+def whole_from_text(c: Column | str) -> Column:
+    """Read text as a whole number, also when written like 1.0; fractions and other text give NULL."""
+    number = F.when(decimal_from_text(c).isNotNull(), F.trim(_col(c))).try_cast("decimal(38,6)")
+    return F.when(number == F.floor(number), number).try_cast("long")
+
+
 def safe_divide(num: Column, den: Column) -> Column:
     """num / den, NULL when either is NULL, the divisor is 0 or the result is not finite."""
     return finite(F.try_divide(num, den))

@@ -218,15 +218,19 @@ def fundamentals_column_differences(spark: SparkSession, data_dir: str) -> DataF
     return column_differences(typed, KEY, NON_KEY_COLUMNS)
 
 
-def build_fundamentals_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, check and write the fundamentals panel stage; return it read back."""
-    kept = most_complete_records(typed_account_quarters(spark, data_dir))
-    panel = panel_from_kept(kept)
-    panel = write_stage(panel, "fundamentals_panel", data_dir)
+def checked_fundamentals_panel(typed: DataFrame, data_dir: str) -> DataFrame:
+    """Build, write and check the fundamentals panel of typed records; return it read back."""
+    panel = write_stage(panel_from_kept(most_complete_records(typed)), "fundamentals_panel", data_dir)
     report, checks = checked_continuity(panel, "company_id", "month_end", 3, "fundamentals_panel_checks")
     write_stage(report, "fundamentals_panel_gaps", data_dir)
     gapped = raise_if_repeated(checks, KEY, "fundamentals panel")
     log.info("fundamentals panel: %d companies with gaps over three months", gapped)
+    return panel
+
+
+def build_fundamentals_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checked panel of the raw table, published to later jobs."""
+    panel = checked_fundamentals_panel(typed_account_quarters(spark, data_dir), data_dir)
     stagecache.remember(spark, data_dir, "fundamentals_panel", (RAW_TABLE,), panel)
     return panel
 

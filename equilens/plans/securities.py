@@ -333,19 +333,24 @@ def share_class_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return single.unionByName(write_stage(several, "several_class_months", data_dir))
 
 
-def build_security_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, check and write the security panel stage; return it read back.
+def checked_security_panel(typed: DataFrame, data_dir: str) -> DataFrame:
+    """Build, write and check the security panel of typed rows; return it read back.
 
     Fails when company and month are not unique; writes the companies with
     gaps between months as a report and logs their number without failing.
     Both checks ride on the one job that writes the report.
     """
-    rows = panel_input_rows(typed_security_months(spark, data_dir))
-    panel = write_stage(consolidate_share_classes(rows), "security_panel", data_dir)
+    panel = write_stage(consolidate_share_classes(panel_input_rows(typed)), "security_panel", data_dir)
     report, checks = checked_continuity(panel, "company_id", "month_end", 1, "security_panel_checks")
     write_stage(report, "security_panel_gaps", data_dir)
     gapped = raise_if_repeated(checks, KEY, "security panel")
     log.info("security panel: %d companies with gaps between months", gapped)
+    return panel
+
+
+def build_security_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checked panel of the raw table, published to later jobs."""
+    panel = checked_security_panel(typed_security_months(spark, data_dir), data_dir)
     stagecache.remember(spark, data_dir, "security_panel", (RAW_TABLE,), panel)
     return panel
 

@@ -20,8 +20,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
-    """Read a headed delimited text extract with every column as a string."""
-    return spark.read.csv(path, sep=sep, header=True, inferSchema=False)
+    """Read a headed delimited text extract with every column as a string; empty cells are NULL.
+
+    Quoted cells may hold separators, line breaks and doubled quotes. Because
+    of the line breaks a file is read by one task: large extracts need several files.
+    """
+    text = spark.read.csv(
+        path, sep=sep, header=True, inferSchema=False, multiLine=True, quote='"', escape='"',
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    )
+    return text.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in text.columns])
 
 
 def split_on_blanks(line_col: str = "line"):

@@ -119,6 +119,11 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
 
+def _only(path: str) -> str:
+    """A pattern that matches just ``path``: a file stream reads a single file only by a pattern."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def _source(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -174,7 +179,7 @@ def run_security_panel_stream(
 def security_panel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The security panel kept current by a stream over the raw security table."""
     raw = sec.raw_security_months(spark, data_dir)
-    source = os.path.join(data_dir, f"{sec.RAW_TABLE}.parquet") + "*"
+    source = _only(os.path.join(data_dir, f"{sec.RAW_TABLE}.parquet"))
     return run_security_panel_stream(spark, source, _root(spark, "security_panel_stream", data_dir), raw.schema)
 
 
@@ -231,5 +236,5 @@ def current_table_from(changes: DataFrame, key: list[str], columns: list[str]) -
 def fundamentals_panel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fundamentals panel kept current by a stream over the raw accounts table."""
     raw = fund.raw_account_quarters(spark, data_dir)
-    source = os.path.join(data_dir, f"{fund.RAW_TABLE}.parquet") + "*"
+    source = _only(os.path.join(data_dir, f"{fund.RAW_TABLE}.parquet"))
     return run_fundamentals_panel_stream(spark, source, _root(spark, "fundamentals_panel_stream", data_dir), raw.schema)
