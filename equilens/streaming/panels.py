@@ -36,6 +36,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from equilens.plans import fundamentals as fund
 from equilens.plans import securities as sec
@@ -83,13 +84,13 @@ def _changes_since_snapshot(
     return changes.where(F.col("batch_id") > last).unionByName(snapshot, allowMissingColumns=True)
 
 
-def current_table(spark: SparkSession, changes_path: str, key: list[str], columns: list[str]) -> DataFrame:
-    """The upserted table: per key, the row of the latest batch, unless that row is a deletion."""
-    changes = _changes_since_snapshot(spark, changes_path, columns)
-    if changes is None:
-        schema = ", ".join(f"{c} string" for c in columns)
-        return spark.createDataFrame([], schema)
-    return current_table_from(changes, key, columns)
+def current_table(spark: SparkSession, changes_path: str, key: list[str], schema: StructType) -> DataFrame:
+    """The upserted table: per key, the row of the latest batch, unless that row is a deletion.
+
+    Before the first batch it is an empty table of the same ``schema``.
+    """
+    changes = _changes_since_snapshot(spark, changes_path, schema.names)
+    return spark.createDataFrame([], schema) if changes is None else current_table_from(changes, key, schema.names)
 
 
 def compact(spark: SparkSession, changes_path: str, key: list[str], columns: list[str], through_batch: int) -> None:
@@ -173,7 +174,7 @@ def run_security_panel_stream(
         .start()
     )
     query.awaitTermination()
-    return current_table(spark, changes, sec.KEY, sec.PANEL_COLUMNS)
+    return current_table(spark, changes, sec.KEY, updates.select(*sec.PANEL_COLUMNS).schema)
 
 
 def security_panel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +222,7 @@ def run_fundamentals_panel_stream(
         .start()
     )
     query.awaitTermination()
-    return current_table(spark, changes, fund.KEY, fund.PANEL_COLUMNS)
+    return current_table(spark, changes, fund.KEY, fund.panel_from_kept(fund.unpack_kept(updates)).schema)
 
 
 def current_table_from(changes: DataFrame, key: list[str], columns: list[str]) -> DataFrame:

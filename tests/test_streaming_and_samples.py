@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from equilens.operators.grouped import apply_per_group
 from equilens.plans import fundamentals as fund
@@ -106,7 +107,7 @@ def test_snapshots_give_the_same_current_table(spark):
     want = [(1, "a2"), (4, "d")]
 
     def current():
-        return sorted(map(tuple, panels.current_table(spark, changes, ["k"], ["k", "v"]).collect()))
+        return sorted(map(tuple, panels.current_table(spark, changes, ["k"], StructType.fromDDL("k long, v long")).collect()))
 
     assert current() == want
     panels.compact(spark, changes, ["k"], ["k", "v"], 1)
@@ -119,3 +120,15 @@ def test_snapshots_give_the_same_current_table(spark):
     # Compacting a committed batch again changes nothing.
     panels.compact(spark, changes, ["k"], ["k", "v"], 1)
     assert panels.committed_snapshots(spark, changes) == [1] and current() == want
+
+
+def test_streams_without_files_give_typed_empty_panels(spark, small_dir, tmp_path):
+    for run, batch, table in (
+        (panels.run_security_panel_stream, sec.security_panel, "security_months"),
+        (panels.run_fundamentals_panel_stream, fund.fundamentals_panel, "account_quarters"),
+    ):
+        source = tmp_path / table / "source"
+        source.mkdir(parents=True)
+        schema = spark.read.parquet(f"{small_dir}/{table}.parquet").schema
+        found = run(spark, str(source), str(tmp_path / table / "out"), schema)
+        assert found.isEmpty() and found.dtypes == batch(spark, small_dir).dtypes
