@@ -7,9 +7,9 @@ coded the training texts compared with their longer contexts (Willems,
 Shtarkov and Tjalkens, 1995). The mixture of all depths codes new texts.
 
 Counts and weights cover all training texts and are computed by aggregations
-and joins. Only the finished predictions are sent to the executors, in a
-table of fixed size; where two contexts meet in a cell the more frequent one
-stays, and the other one's texts are coded by its next shorter context.
+and joins. The predictions stay in a table as large as the texts make it, and
+are joined to the distinct sequences of ``DEPTH`` + 1 bytes of all texts. Only
+the frequent sequences' results are sent to the executors; the others are joined.
 """
 
 from __future__ import annotations
@@ -26,10 +26,8 @@ from equilens.llm.common import fold, written
 from equilens.sources.tables import read_table
 
 DEPTH = 5
-#: Cells of the prediction table.
-CELL_BITS = 22
-#: Cells packed into one row on their way to the driver.
-_PACKED_CELLS = 1 << 14
+#: Byte sequences whose probabilities are sent to the executors; those of all others are joined.
+FREQUENT_CODES = 1 << 20
 #: Tokens whose counts are sent to the executors; the counts of all others are joined.
 FREQUENT_TOKENS = 1 << 18
 #: Bytes of text counted at once; larger blocks send fewer counts to be summed.
@@ -37,7 +35,9 @@ COUNTED_BYTES = 4_000_000
 #: Bytes of text scored at once, which takes over ten numbers a byte.
 SCORED_BYTES = 1_000_000
 _MEMO_BITS = 21
-_ODDS_STEPS = 2000
+#: The bits of a code's byte before ``bit``, after a leading one, and that bit itself.
+_KNOWN = "shiftright(code & 255, 8 - bit) | shiftleft(1L, bit)"
+_ONE = "shiftright(code & 255, 7 - bit) & 1"
 
 _START = b"\n" * DEPTH
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -89,18 +89,25 @@ def _tokens(block: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), np.diff(np.searchsorted(ends, np.cumsum([0, *map(len, block)])))
 
 
-def corpus_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """How often each byte follows each context of full depth, and each token occurs: ``token, code, n``."""
+def corpus_counts(docs: DataFrame, text_col: str = "text", training: Column | None = None) -> DataFrame:
+    """How often each byte follows each context of full depth, and each token occurs: ``token, code, n, seen``.
+
+    ``n`` counts the rows where ``training`` holds (all by default), ``seen``
+    all rows. Tokens are only counted in training rows.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for block in _blocks(batch["text"], COUNTED_BYTES):
-                for token, values in ((False, _codes(block)), (True, _tokens(block)[0])):
-                    code, n = np.unique(values, return_counts=True)
-                    yield pd.DataFrame({"token": token, "code": code, "n": n})
+            for learned, texts in batch.groupby("training")["text"]:
+                for block in _blocks(texts, COUNTED_BYTES):
+                    for token in (False, True) if learned else (False,):
+                        code, seen = np.unique(_tokens(block)[0] if token else _codes(block), return_counts=True)
+                        yield pd.DataFrame({"token": token, "code": code, "n": seen * int(learned), "seen": seen})
 
-    rows = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "token boolean, code long, n long")
-    return written(rows.groupBy("token", "code").agg(F.sum("n").alias("n")), "byte-counts")
+    learned = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
+    rows = docs.select(F.col(text_col).alias("text"), learned.alias("training"))
+    rows = rows.mapInPandas(count, "token boolean, code long, n long, seen long")
+    return written(rows.groupBy("token", "code").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")), "byte-counts")
 
 
 def _log_gamma(x: Column) -> Column:
@@ -122,15 +129,14 @@ def weighted_predictions(counts: DataFrame) -> DataFrame:
     """Chance of a one at each node of the context tree, mixed over its own and all shorter contexts.
 
     ``counts`` has ``code, n``. A node is a context and the bits of the next
-    byte already known. Returns ``depth, node, n, p``.
+    byte already known. Returns ``depth, node, p``.
     """
     bits = F.explode(F.sequence(F.lit(0), F.lit(7)))
-    known = F.expr("shiftright(code & 255, 8 - bit) | shiftleft(1L, bit)")
     level = (
         counts.select("code", "n", bits.alias("bit"))
         .select(
-            F.col("code").bitwiseAND(F.lit(~255)).bitwiseOR(known).alias("node"),
-            F.expr("shiftright(code & 255, 7 - bit) & 1").alias("one"),
+            F.col("code").bitwiseAND(F.lit(~255)).bitwiseOR(F.expr(_KNOWN)).alias("node"),
+            F.expr(_ONE).alias("one"),
             "n",
         )
         .groupBy("node")
@@ -161,7 +167,7 @@ def weighted_predictions(counts: DataFrame) -> DataFrame:
             parent = F.col("node").bitwiseAND(F.lit((1 << 8 * depth) - 1))
             rows = rows.withColumn("parent", parent).join(above, "parent")
         rows = written(rows.withColumn("p", F.col("mixed") + F.col("left") * F.col("chance")).drop("parent", "coded"), "predictions")
-        results.append(rows.select(F.lit(depth).alias("depth"), "node", (F.col("zeros") + F.col("ones")).alias("n"), "p"))
+        results.append(rows.select(F.lit(depth).alias("depth"), "node", "p"))
         above = rows.select(
             F.col("node").alias("parent"),
             (F.col("mixed") + F.col("left") * F.col("share") * F.col("chance")).alias("mixed"),
@@ -173,51 +179,58 @@ def weighted_predictions(counts: DataFrame) -> DataFrame:
     return predictions
 
 
-def _cell_and_mark(node: np.ndarray, depth: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """Cell of the prediction table and a 16-bit mark that tells its node from others."""
-    mixed = (node.astype(np.uint64) + np.uint64(1) << np.uint64(4) | np.asarray(depth).astype(np.uint64)) * _MIX
-    mixed ^= mixed >> np.uint64(32)
-    mixed *= _MIX
-    return (mixed >> np.uint64(64 - CELL_BITS)).astype(np.int64), (mixed & np.uint64(0xFFFF)).astype(np.int32)
+class ContextModel:
+    """The predictions of all nodes of a context tree: a table ``depth, node, p``."""
+
+    def __init__(self, predictions: DataFrame):
+        self.predictions = predictions
+
+    def code_logs(self, codes: DataFrame) -> DataFrame:
+        """Log10 probability of each byte after its context, the product of its eight decisions: ``code, n, log``.
+
+        ``codes`` has distinct rows ``code, n, seen``; ``n`` is 0 for codes
+        that the model has not learned, and ``seen`` is returned as ``n``. Each
+        decision is predicted by the longest context that the model knows.
+        """
+        depths = F.when(F.col("n") > 0, F.array(F.lit(DEPTH))).otherwise(F.array(*map(F.lit, range(DEPTH + 1))))
+        nodes = (
+            codes.select("code", "seen", depths.alias("depths"), F.explode(F.sequence(F.lit(0), F.lit(7))).alias("bit"))
+            .select("code", "seen", "bit", F.explode("depths").alias("depth"))
+            .withColumn("node", F.expr(f"code & (shiftleft(1L, 8 * (depth + 1)) - 256) | {_KNOWN}"))
+        )
+        # A chance is below one, so the largest sum is that of the greatest depth.
+        best = F.max(F.col("depth") + F.col("p"))
+        decisions = nodes.join(self.predictions, ["depth", "node"], "left").groupBy("code", "seen", "bit").agg(best.alias("best"))
+        chance = F.coalesce(F.col("best") - F.floor("best"), F.lit(0.5))
+        log = F.log10(F.when(F.expr(_ONE) == 1, chance).otherwise(1 - chance))
+        return decisions.groupBy("code", F.col("seen").alias("n")).agg(F.sum(log).alias("log"))
 
+    def byte_logs(self, codes: np.ndarray) -> np.ndarray:
+        """As ``code_logs``, for a few distinct codes."""
+        rows = self.predictions.sparkSession.createDataFrame([(int(c), 0, 1) for c in codes], "code long, n long, seen long")
+        logs = {r.code: r.log for r in self.code_logs(rows).collect()}
+        return np.array([logs[int(c)] for c in codes])
 
-class ContextModel:
-    """Predictions by cell, and the probabilities of bytes already computed from them.
 
-    ``table`` has two rows: the mark of each cell's node, and the log-odds of
-    a one in steps of 1 / 2000 above 32768; 0 in the second row is an empty cell.
-    """
+class FrequentCodes:
+    """Log-probabilities of the frequent codes, in the order of the codes."""
 
-    def __init__(self, table: np.ndarray):
-        self.marks, self.odds = table
-        self.chances = (1 / (1 + np.exp((32768 - np.arange(1 << 16)) / _ODDS_STEPS))).astype(np.float64)
+    def __init__(self, codes: np.ndarray, values: np.ndarray):
+        order = np.argsort(codes)
+        self.codes, self.values = codes[order], values[order]
         self.memo: tuple[np.ndarray, np.ndarray] | None = None
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"memo": None}
 
-    def byte_logs(self, codes: np.ndarray) -> np.ndarray:
-        """Log10 probability of each byte after its context: the product of its eight decisions."""
-        logs = np.zeros(len(codes))
-        byte = codes & 255
-        for bit in range(8):
-            known = byte >> 8 - bit | 1 << bit
-            chance = np.full(len(codes), 0.5)
-            missing = np.arange(len(codes))
-            for depth in range(DEPTH, -1, -1):
-                context = codes[missing] & (1 << 8 * (depth + 1)) - 256
-                cell, mark = _cell_and_mark(context | known[missing], depth)
-                odds = self.odds[cell]
-                hit = (self.marks[cell] == mark) & (odds > 0)
-                chance[missing[hit]] = self.chances[odds[hit]]
-                missing = missing[~hit]
-                if not len(missing):
-                    break
-            logs += np.log10(np.where(byte >> 7 - bit & 1, chance, 1 - chance))
-        return logs
+    def _find(self, codes: np.ndarray) -> np.ndarray:
+        if not len(self.codes):
+            return np.full(len(codes), np.nan)
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        return np.where(self.codes[at] == codes, self.values[at], np.nan)
 
     def logs(self, codes: np.ndarray) -> np.ndarray:
-        """As ``byte_logs``, remembering frequent codes."""
+        """The log-probability of each code, not a number for those that are not frequent."""
         if self.memo is None:
             self.memo = np.full(1 << _MEMO_BITS, -1, np.int64), np.zeros(1 << _MEMO_BITS)
         keys, values = self.memo
@@ -226,7 +239,7 @@ class ContextModel:
         new = np.flatnonzero(keys[cell] != codes)
         if len(new):
             distinct, back = np.unique(codes[new], return_inverse=True)
-            found = self.byte_logs(distinct)
+            found = self._find(distinct)
             logs[new] = found[back]
             cell = (distinct.astype(np.uint64) * _MIX >> np.uint64(64 - _MEMO_BITS)).astype(np.int64)
             # Where several codes meet in a cell, both arrays keep the last one.
@@ -235,34 +248,8 @@ class ContextModel:
 
 
 def fit_contexts(counts: DataFrame) -> ContextModel:
-    """The prediction table of ``corpus_counts``; 2 ** ``CELL_BITS`` cells of four bytes reach the driver."""
-
-    @F.pandas_udf("cell int, mark int")
-    def place(node: pd.Series, depth: pd.Series) -> pd.DataFrame:
-        cell, mark = _cell_and_mark(node.to_numpy(), depth.to_numpy())
-        return pd.DataFrame({"cell": cell, "mark": mark})
-
-    nodes = weighted_predictions(counts.where("NOT token").select("code", "n"))
-    placed = nodes.select(place("node", "depth").alias("at"), "n", F.log(F.col("p") / (1 - F.col("p"))).alias("odds"))
-    # One number to compare: the frequency on a logarithmic scale, then the mark, then the log-odds in steps of 1/2000.
-    rank = F.round(F.log2(F.col("n") + 1) * 1000).cast("long")
-    odds = F.round(F.greatest(F.lit(-16.0), F.least(F.lit(16.0), "odds")) * _ODDS_STEPS).cast("long") + 32768
-    packed = F.shiftleft(rank, 32).bitwiseOR(F.shiftleft(F.col("at.mark").cast("long"), 16)).bitwiseOR(odds)
-    best = placed.select("at.cell", packed.alias("packed")).groupBy("cell").agg(F.max("packed").alias("packed"))
-
-    def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        block = int(rows["cell"].iloc[0]) // _PACKED_CELLS
-        cells = np.zeros((2, _PACKED_CELLS), np.uint16)
-        at, packed = rows["cell"].to_numpy() % _PACKED_CELLS, rows["packed"].to_numpy()
-        cells[0, at], cells[1, at] = packed >> 16 & 0xFFFF, packed & 0xFFFF
-        return pd.DataFrame({"block": [block], "cells": [cells.tobytes()]})
-
-    block = F.floor(F.col("cell") / _PACKED_CELLS)
-    table = np.zeros((2, 1 << CELL_BITS), np.uint16)
-    for row in best.groupBy(block).applyInPandas(pack, "block int, cells binary").collect():
-        at = row.block * _PACKED_CELLS
-        table[:, at : at + _PACKED_CELLS] = np.frombuffer(row.cells, np.uint16).reshape(2, -1)
-    return ContextModel(table)
+    """The context tree of ``corpus_counts``, with every context that occurs."""
+    return ContextModel(weighted_predictions(counts.where("NOT token AND n > 0").select("code", "n")))
 
 
 def frequent_tokens(tokens: DataFrame, most: int | None = None) -> DataFrame:
@@ -293,19 +280,25 @@ def model_scores(
     text is empty: its only token is the end. Repeated rows are returned as often as they occur.
     """
     spark = docs.sparkSession
-    counts = corpus_counts(docs.where(training), text_col)
+    counts = corpus_counts(docs, text_col, training)
     tokens = counts.where("token").select("code", "n")
     total = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
     often = frequent_tokens(tokens).toPandas().sort_values("code")
-    shared = spark.sparkContext.broadcast((fit_contexts(counts), often["code"].to_numpy(), often["n"].to_numpy()))
+    code_logs = written(fit_contexts(counts).code_logs(counts.where("NOT token")), "code-logs")
+    sent = frequent_tokens(code_logs, FREQUENT_CODES).select("code", "log").toArrow()
+    frequent = FrequentCodes(sent["code"].to_numpy(), sent["log"].to_numpy())
+    shared = spark.sparkContext.broadcast((frequent, often["code"].to_numpy(), often["n"].to_numpy()))
 
-    @F.pandas_udf("n_tokens long, n_bytes long, known long, logs double, score double, rare array<long>")
+    @F.pandas_udf("n_tokens long, n_bytes long, known long, logs double, score double, rare array<long>, rare_codes array<long>")
     def score(texts: pd.Series) -> pd.DataFrame:
         model, codes, numbers = shared.value
         rows = []
         for block in _blocks(texts, SCORED_BYTES):
-            starts = np.cumsum([0, *map(len, block)])[:-1]
-            scores = np.add.reduceat(model.logs(_codes(block)), starts)
+            edges = np.cumsum([0, *map(len, block)])
+            sequences = _codes(block)
+            values = model.logs(sequences)
+            open_codes = np.isnan(values)
+            scores = np.add.reduceat(np.where(open_codes, 0.0, values), edges[:-1])
             found, sizes = _tokens(block)
             first = np.cumsum(sizes) - sizes
             at = np.minimum(np.searchsorted(codes, found), max(len(codes) - 1, 0))
@@ -313,8 +306,10 @@ def model_scores(
             logs = np.where(hit, np.log10((numbers[at] if len(codes) else 0) + 1.0), 0.0)
             sums, known = np.add.reduceat(logs, first), np.add.reduceat(hit.astype(np.int64), first)
             for i, (a, b) in enumerate(zip(first, first + sizes, strict=True)):
-                rows.append((sizes[i], len(block[i]), known[i], sums[i], scores[i], found[a:b][~hit[a:b]]))
-        return pd.DataFrame(rows, columns=["n_tokens", "n_bytes", "known", "logs", "score", "rare"])
+                own = slice(edges[i], edges[i + 1])
+                rare_codes = sequences[own][open_codes[own]]
+                rows.append((sizes[i], len(block[i]), known[i], sums[i], scores[i], found[a:b][~hit[a:b]], rare_codes))
+        return pd.DataFrame(rows, columns=["n_tokens", "n_bytes", "known", "logs", "score", "rare", "rare_codes"])
 
     scored = written(
         docs.select(F.col(id_col).alias("doc_id"), (~training).alias("held_out"), score(F.col(text_col)).alias("s"))
@@ -328,8 +323,15 @@ def model_scores(
         .groupBy("row")
         .agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
     )
+    coded = (
+        scored.select("row", F.explode("rare_codes").alias("code"))
+        .join(code_logs, "code")
+        .groupBy("row")
+        .agg(F.sum("log").alias("more_score"))
+    )
     smooth = math.log10(total["n"] + total["distinct"] + 1)
-    return scored.join(rest, "row", "left").select(
+    scored = scored.join(rest, "row", "left").join(coded, "row", "left")
+    return scored.withColumn("score", F.col("score") + F.coalesce("more_score", F.lit(0.0))).select(
         "doc_id",
         "held_out",
         "n_tokens",

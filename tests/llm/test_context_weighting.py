@@ -79,6 +79,17 @@ def test_scores_match_direct_computation(spark, monkeypatch):
         assert math.isclose(r.score, score(line), rel_tol=2e-3), texts[i]
 
 
+def test_no_context_is_lost_however_many_there_are(spark, monkeypatch):
+    rng = random.Random(21)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=9)) for _ in range(1500)]
+    rows = [(i, " ".join(words[i::5] + words[:20])) for i in range(5)]
+    score = plain_model([f"{text} \n".encode() for i, text in rows if i])
+    expected = {i: score(f"{text} \n".encode()) for i, text in rows}
+    monkeypatch.setattr(cw, "FREQUENT_CODES", 50)
+    found = {r.doc_id: r.score for r in cw.model_scores(table(spark, rows), F.col("doc_id") > 0).collect()}
+    assert all(math.isclose(found[i], expected[i], rel_tol=1e-6) for i in expected)
+
+
 def test_decisions_of_a_byte_add_up_to_one(spark):
     rows = [(i, "abc abd abe") for i in range(4)]
     model = cw.fit_contexts(cw.corpus_counts(table(spark, rows)))
