@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilens.llm.common import settled
+from equilens.llm.common import settled, written
 from equilens.sources.tables import read_table
 
 ASSIGN = (
@@ -21,8 +21,12 @@ ASSIGN = (
 )
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{16,}"
-#: Runs with a digit that could be a live value standing on its own.
-BARE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{12,}"
+#: Runs that could hold a live value without a label.
+BARE = r"[A-Za-z0-9+/_.=-]{12,}"
+#: Characters of a run that may belong to a value or set it apart from what stands beside it.
+SEPARATOR = r"[+/_.=-]"
+#: Letters and digits that a part of a run needs at least, separators between them included.
+LEAST_PART = 12
 #: Kinds of spans in the order in which they are listed.
 KINDS = ["assign", "access", "hex", "reuse"]
 REDACTED = "[secret]"
@@ -83,23 +87,57 @@ def candidates(docs: DataFrame, id_col: str, text_col: str, owner_col: str, repo
     )
     return settled(
         found.select("doc_id", "owner", "repository", F.array_sort(base).alias("base"), _spans(F.col("bare"), "reuse", _whole, lambda v: F.length(v) >= 12).alias("bare"))
-        .withColumn("bare", F.filter("bare", lambda b: ~F.exists("base", lambda s: (s["start"] < b["end"]) & (b["start"] < s["end"]))))
         .withColumn("row", F.monotonically_increasing_id())
     )
 
 
 def ownership(rows: DataFrame) -> DataFrame:
-    """For each hash of a labelled value: in how many repositories and with how many owners it occurs."""
+    """For each hash of a labelled value: in how many repositories and with how many owners it occurs.
+
+    ``core`` is the hash of the value without separators at its ends, ``sizes`` the lengths of both.
+    """
+    core = F.regexp_replace("span.value", f"^{SEPARATOR}+|{SEPARATOR}+$", "")
     held = rows.select("owner", "repository", F.explode("base").alias("span")).select(
-        F.sha2("span.value", 256).alias("hash"), "owner", "repository"
+        F.sha2("span.value", 256).alias("hash"),
+        F.when(F.length(core) >= LEAST_PART, F.sha2(core, 256)).alias("core"),
+        F.array(F.length("span.value"), F.length(core)).alias("sizes"),
+        "owner",
+        "repository",
     )
+    value = ["hash", "core", "sizes"]
     return (
-        held.groupBy("hash", "owner", "repository").agg(F.count("*").alias("n"))
-        .groupBy("hash", "owner").agg(F.sum("n").alias("n"), F.count("*").alias("repositories"))
-        .groupBy("hash").agg(F.sum("n").alias("occurrences"), F.sum("repositories").alias("repositories"), F.count("*").alias("owners"))
+        held.groupBy(*value, "owner", "repository").agg(F.count("*").alias("n"))
+        .groupBy(*value, "owner").agg(F.sum("n").alias("n"), F.count("*").alias("repositories"))
+        .groupBy(*value).agg(F.sum("n").alias("occurrences"), F.sum("repositories").alias("repositories"), F.count("*").alias("owners"))
     )
 
 
+def parts(run: Column, sizes: list[int]) -> Column:
+    """The run itself and every part of it between separators, if its length is one of ``sizes``: spans like ``run``."""
+    nothing = F.array().cast("array<struct<start: int, end: int>>")
+
+    def place(acc: Column, piece: Column) -> Column:
+        end = acc["at"] + F.length(piece)
+        edge = F.array(F.struct(acc["at"].alias("start"), end.alias("end")))
+        return F.struct((end + 1).alias("at"), F.concat(acc["all"], edge).alias("all"))
+
+    pieces = F.aggregate(F.split(run["value"], SEPARATOR, -1), F.struct(F.lit(0).alias("at"), nothing.alias("all")), place, lambda acc: acc["all"])
+    known = F.array(*map(F.lit, sizes)).cast("array<int>")
+
+    def span(start: Column, end: Column) -> Column:
+        value = run["value"].substr(start + 1, end - start)
+        return F.struct((run["start"] + start).alias("start"), run["kind"].alias("kind"), (run["start"] + end).alias("end"), value.alias("value"))
+
+    def from_piece(first: Column, i: Column) -> Column:
+        # Each piece adds a character at least, so no later one can end within the longest size.
+        near = F.slice(pieces, i + 1, F.lit(max(sizes, default=0) + 1))
+        fits = F.filter(near, lambda p: (p["end"] - first["start"] >= LEAST_PART) & F.array_contains(known, p["end"] - first["start"]))
+        return F.transform(fits, lambda last: span(first["start"], last["end"]))
+
+    whole = F.filter(F.array(span(F.lit(0), F.length(run["value"]))), lambda s: F.array_contains(known, s["end"] - s["start"]))
+    return F.array_distinct(F.concat(whole, F.flatten(F.transform(pieces, from_piece))))
+
+
 def secret_spans(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -112,16 +150,24 @@ def secret_spans(
 
     Spans with a label or a known form are always returned; ``live`` is true
     unless ``shared_owners`` owners or more hold the value. Bare occurrences
-    of live values are added as kind ``reuse``. A null text is empty; a null
+    of live values are added as kind ``reuse``, also inside paths, assignments
+    and sentences, where a separator or another character sets them apart. A null text is empty; a null
     owner or repository counts as one of its own. Repeated rows are returned as often as they occur.
     """
     rows = candidates(docs, id_col, text_col, owner_col, repository_col)
-    held = ownership(rows)
-    labelled = rows.select("row", F.explode("base").alias("span"))
-    bare = rows.select("row", F.explode("bare").alias("span"))
-    spans = labelled.union(bare).withColumn("hash", F.sha2("span.value", 256)).join(held, "hash", "left")
-    live = F.coalesce(F.col("owners") < shared_owners, F.lit(False))
-    kept = spans.where((F.col("span.kind") < KINDS.index("reuse")) | live).select("row", F.struct("span.*", live.alias("live")).alias("span"))
+    held = settled(ownership(rows))
+    live = F.col("owners") < shared_owners
+    sizes = [r[0] for r in held.where(live).select(F.explode("sizes")).distinct().collect()]
+    labelled = rows.select("row", F.explode("base").alias("span")).withColumn("hash", F.sha2("span.value", 256))
+    labelled = labelled.join(held.select("hash", live.alias("live")), "hash").select("row", F.struct("span.*", "live").alias("span"))
+    # A copied example stays one where a sentence or path has added a separator to it.
+    cores = held.where(live & F.col("core").isNotNull()).select(F.col("core").alias("hash"))
+    wanted = held.where(live).select("hash").union(cores.join(held.where(~live), "hash", "left_anti")).distinct()
+    found = F.flatten(F.transform("bare", lambda run: parts(run, sizes)))
+    apart = F.filter(found, lambda b: ~F.exists("base", lambda s: (s["start"] < b["end"]) & (b["start"] < s["end"])))
+    bare = rows.select("row", F.explode(apart).alias("span")).withColumn("hash", F.sha2("span.value", 256))
+    reused = bare.join(wanted, "hash").select("row", F.struct("span.*", F.lit(True).alias("live")).alias("span"))
+    kept = labelled.union(reused)
     by_row = kept.groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("spans"))
     nothing = F.array().cast("array<struct<start: int, kind: int, end: int, value: string, live: boolean>>")
     return rows.select("row", "doc_id").join(by_row, "row", "left").select("doc_id", F.coalesce("spans", nothing).alias("spans"))
@@ -130,12 +176,13 @@ def secret_spans(
 def redacted(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source") -> DataFrame:
     """``docs`` with every live secret replaced by a placeholder; copied examples stay.
 
-    Overlapping spans are replaced together. Rows with a null id are not
-    searched for, as no span can be told to be theirs.
+    Overlapping spans are replaced together. Rows are told apart by a number
+    of their own, so ids may be missing or repeated.
     """
-    spans = secret_spans(docs, id_col, text_col, owner_col, id_col)
+    numbered = written(docs.withColumn("_secret_row", F.monotonically_increasing_id()), "numbered")
+    spans = secret_spans(numbered, "_secret_row", text_col, owner_col, id_col)
     live = spans.withColumn("spans", F.filter("spans", lambda s: s["live"])).where(F.size("spans") > 0)
-    live = live.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("_secret_doc"), F.col("spans").alias("_secret_spans"))
+    live = live.select(F.col("doc_id").alias("_secret_doc"), F.col("spans").alias("_secret_spans"))
 
     text = F.col(text_col)
 
@@ -150,7 +197,7 @@ def redacted(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ow
         cut,
         lambda acc: F.concat(acc["out"], text.substr(acc["at"] + 1, F.length(text))),
     )
-    joined = docs.join(live, docs[id_col] == live["_secret_doc"], "left")
+    joined = numbered.join(live, F.col("_secret_row") == F.col("_secret_doc"), "left")
     return joined.withColumn(text_col, F.coalesce(clean, text)).select(docs.columns)
 
 
