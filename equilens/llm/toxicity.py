@@ -32,10 +32,10 @@ SKETCH_WORDS = 4
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 
 _WORD = regex.compile(r"\p{L}+")
-#: Signs of a disguise inside a token: a lookalike beside a letter, or a letter three times in a row.
-_DISGUISED = regex.compile(r"[\d@$!|+]\p{L}|\p{L}[\d@$!|+]+\p{L}|(\p{L})\1\1")
-#: A word whose letters are set apart by blanks or signs.
-_SPACED = regex.compile(r"(?<!\S)\p{L}(?:[ .\-_*]\p{L}){2,}(?!\S)")
+#: Signs of a disguise inside a token: a lookalike on either side of a letter, or a letter three times in a row.
+_DISGUISED = regex.compile(r"[\d@$!|+]\p{L}|\p{L}[\d@$!|+]|(\p{L})\1\1")
+#: A word whose letters or lookalikes are set apart by blanks or signs; punctuation may stand around it.
+_SPACED = regex.compile(r"""(?<![^\s"'(\[{<])[\p{L}\d@$!|+](?:[ .\-_*][\p{L}\d@$!|+]){2,}(?=[.,;:?!"')\]}>]*(?!\S))""")
 _CHARACTERS = 1024
 _REMEMBERED_TOKENS = 400_000
 #: Characters of text counted at once.
@@ -69,8 +69,9 @@ class CharacterModel:
     def _words_in(self, token: str) -> tuple[str, ...]:
         words = _WORD.findall(token)
         if _DISGUISED.search(token):
-            core = token.strip(".,;:?%&#*\"'()[]{}<>").rstrip("!")
-            words += [self.restore(core), self.restore(core, 2)]
+            core = token.strip(".,;:?%&#*\"'()[]{}<>")
+            # An exclamation mark at the end is either a letter or none.
+            words += [self.restore(run, copies) for run in {core, core.rstrip("!.,;:?")} for copies in (1, 2)]
         return tuple(words)
 
     def words(self, text: str | None) -> set[str]:
@@ -84,7 +85,9 @@ class CharacterModel:
             if words is None:
                 words = self.memo[token] = self._words_in(token)
             found.update(words)
-        found.update(self.restore(m[0]) for m in _SPACED.finditer(lowered))
+        for spaced in _SPACED.findall(lowered):
+            if _WORD.search(spaced):
+                found.update(self.restore(run) for run in {spaced, spaced.rstrip(" !")})
         return found
 
 

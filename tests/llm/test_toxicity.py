@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from equilens.llm.toxicity import fit_toxicity, toxicity
+from equilens.llm.toxicity import fit_characters, fit_toxicity, toxicity
 from tests.llm.rows import ODD_TEXTS, sentence, table
 
 
@@ -31,3 +31,12 @@ def test_without_labels_nothing_is_toxic(spark):
     docs = table(spark, [(1, "some text"), (2, None)])
     model = fit_toxicity(docs, table(spark, [], "doc_id long, toxic long"))
     assert [r[0] for r in docs.select(toxicity(spark, docs["text"], model)).collect()] == [0.0, 0.0]
+
+
+def test_disguises_at_the_end_of_a_word_and_before_punctuation_are_read(spark):
+    rows = [(i, f"some plain words {'you glorpist' if i % 4 == 0 else 'and you'} stay here at last") for i in range(40)]
+    characters = fit_characters(table(spark, rows))
+    # The disguised spellings are made up for the test.
+    for text in ["glorpis7", "glorpi$+", "g l o r p i s t.", "(g l o r p i s t), you", "g l 0 r p i s t", "g l o r p 1 $ 7!", "g l o r p i s t  y o u"]:
+        assert "glorpist" in characters.words(f"so {text} it is"), text
+        assert "glorpist" in characters.words(text), text
