@@ -71,17 +71,21 @@ class LanguageModel:
     weights: np.ndarray
     allowed: np.ndarray
 
-    def word_scores(self, block: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Scores [word, language] and the text each word is in."""
+    def word_scores(self, block: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Scores [word, language], the text each word is in, and its start and end there in code points."""
         code, starts, ends, texts = _trigrams(block)
         if not len(starts):
-            return np.zeros((0, len(self.languages)), np.float32), texts
+            return np.zeros((0, len(self.languages)), np.float32), texts, np.zeros((0, 2), np.int64)
         # A word's trigrams begin at the blank before it and end at the blank after it.
         edges = np.stack([starts - 1, ends - 1], axis=1).ravel()
         code = np.append(code, 0)
         scores = np.stack([np.add.reduceat(w[code], edges)[::2] for w in self.weights], axis=1)
-        first = np.frombuffer(b"".join(block), np.uint8)[starts]
-        return scores + np.where(self.allowed[_SCRIPT[first]], 0, -1e4).astype(np.float32), texts
+        data = np.frombuffer(b"".join(block), np.uint8)
+        # Code points before each byte; a text begins after the blank put before it.
+        points = np.concatenate(([0], np.cumsum(data & 0xC0 != 0x80)))
+        begins = points[np.cumsum([0, *map(len, block)])[texts]] + 1
+        places = np.stack([points[starts] - begins, points[ends] - begins], axis=1)
+        return scores + np.where(self.allowed[_SCRIPT[data[starts]]], 0, -1e4).astype(np.float32), texts, places
 
 
 def spans_of(scores: np.ndarray, lengths: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
@@ -115,6 +119,23 @@ def spans_of(scores: np.ndarray, lengths: np.ndarray, penalty: float = SWITCH_PE
     return labels
 
 
+def _passages(texts: list[str], owner: np.ndarray, labels: np.ndarray, places: np.ndarray, languages: list[str]) -> list[list[dict]]:
+    """For each text, its neighbouring words of one language as ``start, end, lang``."""
+    found: list[list[dict]] = [[] for _ in texts]
+    if len(owner):
+        first = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1]) | (labels[1:] != labels[:-1]))))
+        last = np.append(first[1:], len(owner)) - 1
+        for i, label, start, end in zip(owner[first], labels[first], places[first, 0], places[last, 1], strict=True):
+            found[i].append({"start": int(start), "end": int(end), "lang": languages[label]})
+    for text, spans in zip(texts, found, strict=True):
+        if spans and len(text.lower()) != len(text):
+            # Some letters have two code points in lower case.
+            origin = [i for i, letter in enumerate(text) for _ in letter.lower()]
+            for span in spans:
+                span["start"], span["end"] = origin[span["start"]], origin[span["end"] - 1] + 1
+    return found
+
+
 def fit_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
     """Count trigrams and scripts by language over all rows with a text and a language.
 
@@ -153,22 +174,25 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
 
 
 def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
-    """A struct ``lang, score`` for each text.
+    """A struct ``lang, score, spans`` for each text.
 
-    ``score`` is the share of words in that language. Texts that are null or
-    hold no letter are ``und`` with score 0; so are all texts if the model knows no language.
+    ``score`` is the share of words in that language. ``spans`` are the
+    passages of all languages in order, as structs ``start, end, lang`` in
+    code points of the text, end exclusive. Texts that are null or
+    hold no letter are ``und`` with score 0 and no spans; so are all texts if the model knows no language.
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, spans array<struct<start: int, end: int, lang: string>>")
     def label(texts: pd.Series) -> pd.DataFrame:
         known = shared.value
         width = len(known.languages)
         if not width:
-            return pd.DataFrame({"lang": UNKNOWN, "score": 0.0}, index=texts.index)
-        scores, owners = [np.zeros((0, width), np.float32)], [np.zeros(0, np.int64)]
+            return pd.DataFrame({"lang": UNKNOWN, "score": 0.0, "spans": [[] for _ in texts]}, index=texts.index)
+        scores, owners, places = [np.zeros((0, width), np.float32)], [np.zeros(0, np.int64)], [np.zeros((0, 2), np.int64)]
         for first, block in _blocks(texts.tolist()):
-            values, inside = known.word_scores(block)
+            values, inside, at = known.word_scores(block)
+            places.append(at)
             scores.append(values)
             owners.append(inside + first)
         owner = np.concatenate(owners)
@@ -178,7 +202,9 @@ def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Colu
         top = votes.argmax(axis=1)
         written = np.array([bool(t) and _LETTER.search(t) is not None for t in texts], bool)
         share = np.where(written, votes.max(axis=1) / np.maximum(lengths, 1), 0.0)
-        return pd.DataFrame({"lang": np.where(written, np.array(known.languages, object)[top], UNKNOWN), "score": share})
+        spans = _passages(texts.tolist(), owner, labels, np.concatenate(places), known.languages)
+        spans = [own if has_letters else [] for own, has_letters in zip(spans, written, strict=True)]
+        return pd.DataFrame({"lang": np.where(written, np.array(known.languages, object)[top], UNKNOWN), "score": share, "spans": spans})
 
     return label(text)
 
@@ -189,4 +215,4 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 5) == 0
     model = fit_languages(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language_of(spark, F.col("text"), model).alias("found"))
-    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans")

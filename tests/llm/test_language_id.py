@@ -36,6 +36,19 @@ def test_new_texts_get_their_language(spark):
     assert {r[0].lang for r in odd.select(language_of(spark, odd["text"], nothing)).collect()} == {"und"}
 
 
+def test_passages_of_mixed_texts_are_returned_with_their_places(spark):
+    rng = random.Random(17)
+    known = [(i, text_in(rng, lang, 60), lang) for i, lang in enumerate([*SYLLABLES] * 10)]
+    model = fit_languages(table(spark, known, "doc_id long, text string, lang string"))
+    parts = [(lang, text_in(rng, lang, 15)) for lang in ("aa", "ru", "bb")]
+    for before in ("", "12: ", "İ"):
+        text = before + " ... ".join(part for _, part in parts) + "!"
+        frame = table(spark, [(1, text), (2, None), (3, "12")])
+        found, *others = [r[0].spans for r in frame.select(language_of(spark, frame["text"], model)).collect()]
+        assert others == [[], []]
+        assert [(s.lang, text[s.start : s.end].lstrip(before)) for s in found] == parts
+
+
 def test_spans_are_the_best_of_all_labelings():
     rng = np.random.default_rng(8)
     lengths = np.array([3, 0, 6, 1])
