@@ -113,6 +113,18 @@ def near_pairs(fingerprints: DataFrame, column: str, max_bits: int = MAX_BITS) -
     ).select(F.col("a.fp").alias("a"), F.col("b.fp").alias("b"))
 
 
+def _fingerprinted(docs: DataFrame, id_col: str, text_col: str, words_per_shingle: int) -> DataFrame:
+    """``doc_id, row, fp``: the rows' ids, numbers of their own, and fingerprints."""
+    fingerprint = simhash(F.col(text_col), words_per_shingle).alias("fp")
+    return settled(docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"), fingerprint))
+
+
+def _with_roots(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``prints``, one row per fingerprint ``fp``, with a common ``root`` for those that are linked."""
+    roots = connected_components(near_pairs(prints.select("fp"), "fp", max_bits), "a", "b")
+    return prints.join(roots, prints["fp"] == roots["node"], "left").withColumn("root", F.coalesce("root", "fp")).drop("node")
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -129,12 +141,8 @@ def near_duplicate_groups(
     of only such rows has a null ``component_id``. Repeated rows are returned
     as often as they occur. Other columns are not read.
     """
-    rows = settled(docs.select(F.col(id_col).alias("doc_id"), simhash(F.col(text_col), words_per_shingle).alias("fp")))
-    prints = rows.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    roots = connected_components(near_pairs(prints.select("fp"), "fp", max_bits), "a", "b")
-    classes = prints.join(roots, prints["fp"] == roots["node"], "left").select(
-        "fp", "first", F.coalesce("root", "fp").alias("root")
-    )
+    rows = _fingerprinted(docs, id_col, text_col, words_per_shingle)
+    classes = _with_roots(rows.groupBy("fp").agg(F.min("doc_id").alias("first")), max_bits)
     smallest = classes.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = classes.join(smallest, "root").select("fp", "component_id")
     return rows.join(groups, "fp").select(
@@ -142,11 +150,27 @@ def near_duplicate_groups(
     )
 
 
-def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the members of near-duplicate groups other than the one with the smallest id."""
-    groups = near_duplicate_groups(docs, id_col, text_col)
-    extra = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(id_col))
-    return docs.join(extra, id_col, "left_anti").select(docs.columns)
+def without_near_duplicates(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    words_per_shingle: int = SHINGLE_WORDS,
+    max_bits: int = MAX_BITS,
+) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: that with the smallest id, nulls last.
+
+    Rows are told apart by their place, not their id, so ids may be missing or
+    repeated; of rows with equal ids the first stays. ``docs`` is read twice and
+    must give the same rows in the same order, as a table does.
+    """
+    rows = _fingerprinted(docs, id_col, text_col, words_per_shingle)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
+    classes = _with_roots(rows.groupBy("fp").agg(first), max_bits)
+    stays = classes.groupBy("root").agg(F.min("first").alias("stays"))
+    stays = classes.join(stays, "root").select("fp", F.col("stays.row").alias("stays"))
+    extra = rows.join(stays, "fp").where("row != stays").select(F.col("row").alias("_near_row"))
+    numbered = docs.withColumn("_near_row", F.monotonically_increasing_id())
+    return numbered.join(extra, "_near_row", "left_anti").select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

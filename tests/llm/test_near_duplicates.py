@@ -87,3 +87,10 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {3, 9, None}
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_rows_with_shared_or_missing_ids_are_told_apart(spark):
+    one, other = "one two three four five", "another text stands alone here"
+    rows = [(3, one), (5, one), (5, other), (None, "only this one has no id"), (None, one), (7, None), (7, None), (None, "only this one has no id")]
+    kept = without_near_duplicates(table(spark, rows)).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(3, one), (5, other), (None, "only this one has no id"), (7, None)]))
