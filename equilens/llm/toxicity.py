@@ -27,6 +27,8 @@ TRAINING_ROWS = 20_000
 LEAST_PRECISION = 0.8
 #: Texts whose smallest word hashes agree in this number count as copies of one text.
 SKETCH_WORDS = 4
+#: Share of words that copies have in common.
+COPY_LIKENESS = 0.8
 
 #: Letters that digits and signs stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
@@ -148,6 +150,22 @@ def _surprise(toxic: int, clean: int, rate: float) -> float:
     return toxic * math.log(toxic / (toxic + clean) / rate) + (clean and clean * math.log(clean / (toxic + clean) / (1 - rate)))
 
 
+def without_copies(sample: DataFrame) -> DataFrame:
+    """``sample`` (``row, toxic, words``) without texts that copy an earlier one with the same label.
+
+    Texts are compared with the first of those that share their smallest word
+    hashes; a copy has ``COPY_LIKENESS`` of all words of both in common.
+    """
+    hashes = F.array_sort(F.transform("words", lambda w: F.xxhash64(w)))
+    sample = sample.withColumn("sketch", F.hash(F.slice(hashes, 1, SKETCH_WORDS)))
+    firsts = sample.groupBy("sketch", "toxic").agg(
+        F.min("row").alias("first"), F.min_by("words", "row").alias("first_words")
+    )
+    shared = F.size(F.array_intersect("words", "first_words"))
+    copy = shared >= COPY_LIKENESS * F.size(F.array_union("words", "first_words"))
+    return sample.join(firsts, ["sketch", "toxic"]).where((F.col("row") == F.col("first")) | ~copy).select("row", "toxic", "words")
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows: int = TRAINING_ROWS
 ) -> ToxicityModel:
@@ -170,12 +188,10 @@ def fit_toxicity(
         return pd.Series([sorted(shared.value.words(t)) for t in texts], dtype=object)
 
     sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(known), "id")
-    sample = sample.select("toxic", words("text").alias("words")).withColumn(
-        "sketch", F.hash(F.slice(F.array_sort(F.transform("words", lambda w: F.xxhash64(w))), 1, SKETCH_WORDS))
-    )
+    sample = sample.select("toxic", words("text").alias("words"), F.monotonically_increasing_id().alias("row"))
     # The empty word stands for the text itself.
     counted = (
-        sample.dropDuplicates(["sketch", "toxic"])
+        without_copies(settled(sample))
         .select("toxic", F.explode(F.concat(F.array(F.lit("")), "words")).alias("word"))
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))

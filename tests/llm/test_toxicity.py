@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from equilens.llm.toxicity import fit_characters, fit_toxicity, toxicity
+import numpy as np
+import xxhash
+
+from equilens.llm.toxicity import fit_characters, fit_toxicity, toxicity, without_copies
 from tests.llm.rows import ODD_TEXTS, sentence, table
 
 
@@ -40,3 +43,11 @@ def test_disguises_at_the_end_of_a_word_and_before_punctuation_are_read(spark):
     for text in ["glorpis7", "glorpi$+", "g l o r p i s t.", "(g l o r p i s t), you", "g l 0 r p i s t", "g l o r p 1 $ 7!", "g l o r p i s t  y o u"]:
         assert "glorpist" in characters.words(f"so {text} it is"), text
         assert "glorpist" in characters.words(text), text
+
+
+def test_only_texts_with_mostly_equal_words_are_copies(spark):
+    words = sorted((f"w{i}" for i in range(40)), key=lambda w: np.uint64(xxhash.xxh64_intdigest(w, 42)).astype(np.int64))
+    # All of these share the four smallest hashes, but the third text has little else in common.
+    rows = [(0, 1, words), (1, 1, words[:39]), (2, 1, words[:10]), (3, 0, words), (4, 1, []), (5, 1, [])]
+    sample = spark.createDataFrame(rows, "row long, toxic int, words array<string>")
+    assert {r["row"] for r in without_copies(sample).collect()} == {0, 2, 3, 4}
