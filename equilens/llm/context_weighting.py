@@ -16,13 +16,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilens.llm.common import fold, written
+from equilens.llm.common import discard, fold, written
 from equilens.sources.tables import read_table
 
 DEPTH = 5
@@ -125,11 +126,12 @@ def _log_estimate(zeros: Column, ones: Column) -> Column:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
 
 
-def weighted_predictions(counts: DataFrame) -> DataFrame:
+def weighted_predictions(counts: DataFrame) -> list[DataFrame]:
     """Chance of a one at each node of the context tree, mixed over its own and all shorter contexts.
 
     ``counts`` has ``code, n``. A node is a context and the bits of the next
-    byte already known. Returns ``depth, node, p``.
+    byte already known. Returns a table ``node, p`` for each depth from 0 to
+    ``DEPTH``. Each level of counts is deleted once its predictions are written.
     """
     bits = F.explode(F.sequence(F.lit(0), F.lit(7)))
     level = (
@@ -158,32 +160,37 @@ def weighted_predictions(counts: DataFrame) -> DataFrame:
         levels.append(written(level.select("node", "zeros", "ones", "coded", share.alias("share")), "contexts"))
     chance = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
     # ``mixed`` is what the shorter contexts contribute, ``left`` the weight that remains for this one and longer ones.
-    above, results = None, []
+    results = []
     for depth, level in enumerate(reversed(levels)):
         rows = level.withColumn("chance", chance)
-        if above is None:
+        if not results:
             rows = rows.withColumns({"mixed": F.lit(0.0), "left": F.lit(1.0)})
         else:
-            parent = F.col("node").bitwiseAND(F.lit((1 << 8 * depth) - 1))
-            rows = rows.withColumn("parent", parent).join(above, "parent")
-        rows = written(rows.withColumn("p", F.col("mixed") + F.col("left") * F.col("chance")).drop("parent", "coded"), "predictions")
-        results.append(rows.select(F.lit(depth).alias("depth"), "node", "p"))
-        above = rows.select(
-            F.col("node").alias("parent"),
+            above = results[-1].select(F.col("node").alias("parent"), "mixed", "left")
+            rows = rows.withColumn("parent", F.col("node").bitwiseAND(F.lit((1 << 8 * depth) - 1))).join(above, "parent")
+        predictions = rows.select(
+            "node",
+            (F.col("mixed") + F.col("left") * F.col("chance")).alias("p"),
             (F.col("mixed") + F.col("left") * F.col("share") * F.col("chance")).alias("mixed"),
             (F.col("left") * (1 - F.col("share"))).alias("left"),
         )
-    predictions = results[0]
-    for result in results[1:]:
-        predictions = predictions.union(result)
-    return predictions
+        # Nothing is longer than the deepest contexts, which are most of the tree.
+        results.append(written(predictions if depth < DEPTH else predictions.select("node", "p"), "predictions"))
+        discard(level)
+    return results
 
 
 class ContextModel:
-    """The predictions of all nodes of a context tree: a table ``depth, node, p``."""
+    """The predictions of all nodes of a context tree: a table ``node, p`` for each depth."""
 
-    def __init__(self, predictions: DataFrame):
-        self.predictions = predictions
+    def __init__(self, tables: list[DataFrame]):
+        self.tables = tables
+        levels = [t.select(F.lit(depth).alias("depth"), "node", "p") for depth, t in enumerate(tables)]
+        self.predictions = reduce(DataFrame.union, levels)
+
+    def discard(self) -> None:
+        """Delete the tables; the model cannot be used after that."""
+        discard(*self.tables)
 
     def code_logs(self, codes: DataFrame) -> DataFrame:
         """Log10 probability of each byte after its context, the product of its eight decisions: ``code, n, log``.
@@ -284,7 +291,9 @@ def model_scores(
     tokens = counts.where("token").select("code", "n")
     total = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
     often = frequent_tokens(tokens).toPandas().sort_values("code")
-    code_logs = written(fit_contexts(counts).code_logs(counts.where("NOT token")), "code-logs")
+    model = fit_contexts(counts)
+    code_logs = written(model.code_logs(counts.where("NOT token")), "code-logs")
+    model.discard()
     sent = frequent_tokens(code_logs, FREQUENT_CODES).select("code", "log").toArrow()
     frequent = FrequentCodes(sent["code"].to_numpy(), sent["log"].to_numpy())
     shared = spark.sparkContext.broadcast((frequent, often["code"].to_numpy(), often["n"].to_numpy()))
