@@ -212,8 +212,9 @@ def without_repeated_passages(
     )
     anchors = rows.select("row", "text").mapInArrow(_anchors(window), "hash long, row long, position int")
     single_anchors = written(single_places(anchors, ["hash"], "single_anchors"), "single-anchors")
+    # Both readers of ``marked`` take all of its columns, so the texts are shuffled once.
     marked = rows.join(single_anchors, "row", "left")
-    windows = marked.select("row", "text", "single_anchors").mapInArrow(
+    windows = marked.mapInArrow(
         _windows(window), "hash long, hash2 long, row long, position int"
     )
     single_windows = single_places(windows, ["hash", "hash2"], "single_windows")
