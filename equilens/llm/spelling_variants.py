@@ -32,7 +32,8 @@ LEAST_OCCURRENCES = 3
 
 #: Letters are counted in classes, by code point modulo this number; that never makes a distance longer.
 CLASSES = 32
-SAMPLE_WORDS = 200_000
+#: About as many words are sent to Spark's driver to choose the upper splits.
+SAMPLE_WORDS = 100_000
 CELL_WORDS = 20_000
 _LEAF_WORDS = 64
 _LEAST_SAMPLE = 32
@@ -253,7 +254,8 @@ def near_words(words: DataFrame) -> DataFrame:
     spark = words.sparkSession
     words = words.withColumn("length", F.length("word"))
     sizes = {r["length"]: r["count"] for r in words.groupBy("length").count().collect()}
-    sample = words.orderBy(F.xxhash64("word"), "word").limit(SAMPLE_WORDS).select("word", "length").toPandas()
+    share = min(1.0, SAMPLE_WORDS / max(1, sum(sizes.values())))
+    sample = words.where(F.pmod(F.xxhash64("word"), F.lit(1 << 32)) < int(share * (1 << 32))).select("word", "length").toPandas()
     trees, cells = {}, 0
     for length, some in sample.groupby("length"):
         wanted = -(-sizes[length] // CELL_WORDS)
