@@ -45,8 +45,11 @@ def decimal_from_text(c: Column | str) -> Column:
 
 def whole_from_text(c: Column | str) -> Column:
     """Read text as a whole number, also when written like 1.0; fractions and other text give NULL."""
-    number = F.when(decimal_from_text(c).isNotNull(), F.trim(_col(c))).try_cast("decimal(38,6)")
-    return F.when(number == F.floor(number), number).try_cast("long")
+    text = F.when(decimal_from_text(c).isNotNull(), F.trim(_col(c).cast("string")))
+    number = text.try_cast("decimal(38,6)")
+    # The cast rounds, so a written-out fraction is judged by its digits.
+    whole = F.when(text.rlike("[eE]"), number == F.floor(number)).otherwise(text.rlike(r"^[+-]?\d*\.?0*$"))
+    return F.when(whole, number).try_cast("long")
 
 
 def safe_divide(num: Column, den: Column) -> Column:

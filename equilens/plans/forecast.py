@@ -89,7 +89,7 @@ def forecasting_rows(spark: SparkSession, data_dir: str, end: dt.date = SAMPLE_E
 
 def build_forecasting_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     sample = forecasting_rows(spark, data_dir).where(F.col("ma_gap").isNotNull()).select(*SAMPLE_COLUMNS)
-    out = write_stage(sample, "forecasting_sample", data_dir)
+    out = write_stage(sample, "forecasting_sample", data_dir, cluster_by=["company_id", "month_end"])
     stagecache.remember(spark, data_dir, "forecasting_sample", RAW_TABLES, out)
     return out
 

@@ -220,7 +220,8 @@ def fundamentals_column_differences(spark: SparkSession, data_dir: str) -> DataF
 
 def checked_fundamentals_panel(typed: DataFrame, data_dir: str) -> DataFrame:
     """Build, write and check the fundamentals panel of typed records; return it read back."""
-    panel = write_stage(panel_from_kept(most_complete_records(typed)), "fundamentals_panel", data_dir)
+    kept = panel_from_kept(most_complete_records(typed))
+    panel = write_stage(kept, "fundamentals_panel", data_dir, cluster_by=KEY)
     report, checks = checked_continuity(panel, "company_id", "month_end", 3, "fundamentals_panel_checks")
     write_stage(report, "fundamentals_panel_gaps", data_dir)
     gapped = raise_if_repeated(checks, KEY, "fundamentals panel")
@@ -245,7 +246,8 @@ def fundamentals_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_fundamentals_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = write_stage(add_fundamentals_features(fundamentals_panel_stage(spark, data_dir)), "fundamentals_features", data_dir)
+    features = add_fundamentals_features(fundamentals_panel_stage(spark, data_dir))
+    out = write_stage(features, "fundamentals_features", data_dir, cluster_by=KEY)
     stagecache.remember(spark, data_dir, "fundamentals_features", (RAW_TABLE,), out)
     return out
 

@@ -9,8 +9,9 @@ Plan shape: instead of a join followed by a window (two shuffles, one on
 (company_id, month_end) and one on company_id), both sides are unioned and
 one window partitioned by company_id, ordered by (month_end, side), marks
 the accounts rows that have a security row in their month and fills every
-column forward. That is a single shuffle on company_id; a company holds at
-most one security row per month plus one accounts row per quarter.
+column forward. Both stages are clustered by company, so nothing is shuffled;
+a company holds at most one security row per month plus one accounts row per
+quarter.
 """
 
 from __future__ import annotations
@@ -42,9 +43,11 @@ def merge_panels(securities: DataFrame, accounts: DataFrame) -> DataFrame:
     One output row per security row; the row count never changes and no
     value crosses companies.
     """
-    left = securities.select(*KEY, *SECURITY_SIDE).withColumn("_side", F.lit(1))
+    # Spark keeps the stages' partitioning through the union only if the key is a column made here on both sides.
+    key = [F.col(c).alias(c) for c in KEY]
+    left = securities.select(*key, *SECURITY_SIDE).withColumn("_side", F.lit(1))
     right = accounts.select(
-        *KEY, *[F.col(src).alias(dst) for src, dst in zip(ACCOUNTS_SOURCE, ACCOUNTS_SIDE)]
+        *key, *[F.col(src).alias(dst) for src, dst in zip(ACCOUNTS_SOURCE, ACCOUNTS_SIDE)]
     ).withColumn("_side", F.lit(0))
     both = left.unionByName(right, allowMissingColumns=True)
     w = Window.partitionBy("company_id").orderBy("month_end", "_side")
@@ -63,7 +66,7 @@ def build_merged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = merge_panels(
         sec.security_features_stage(spark, data_dir), fund.fundamentals_features_stage(spark, data_dir)
     )
-    out = write_stage(merged, "merged_panel", data_dir)
+    out = write_stage(merged, "merged_panel", data_dir, cluster_by=KEY)
     stagecache.remember(spark, data_dir, "merged_panel", RAW_TABLES, out)
     return out
 

@@ -340,7 +340,7 @@ def checked_security_panel(typed: DataFrame, data_dir: str) -> DataFrame:
     gaps between months as a report and logs their number without failing.
     Both checks ride on the one job that writes the report.
     """
-    panel = write_stage(consolidate_share_classes(panel_input_rows(typed)), "security_panel", data_dir)
+    panel = write_stage(consolidate_share_classes(panel_input_rows(typed)), "security_panel", data_dir, cluster_by=KEY)
     report, checks = checked_continuity(panel, "company_id", "month_end", 1, "security_panel_checks")
     write_stage(report, "security_panel_gaps", data_dir)
     gapped = raise_if_repeated(checks, KEY, "security panel")
@@ -366,7 +366,7 @@ def security_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_security_features(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = security_panel_stage(spark, data_dir)
-    out = write_stage(add_security_features(panel), "security_features", data_dir)
+    out = write_stage(add_security_features(panel), "security_features", data_dir, cluster_by=KEY)
     stagecache.remember(spark, data_dir, "security_features", (RAW_TABLE,), out)
     return out
 

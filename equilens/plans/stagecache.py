@@ -1,46 +1,45 @@
-"""Reuse of stage tables built earlier in the same Spark application.
+"""Reuse of published stage tables.
 
-A derived job (features, merge, studies) needs the panel stages. Building a
-stage writes it under the checkpoint folder; later jobs of the same
-application that ask for the same stage over the same, unchanged raw files
-read it back instead of rebuilding it. Jobs that exist to rebuild a
-stage call its builder directly and refresh the record.
+A derived job (features, merge, studies) needs the panel stages. A stage that
+was built from the same, unchanged raw files is read back, also if an earlier
+application built it; otherwise it is rebuilt. Jobs that exist to rebuild a
+stage call its builder directly.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-_built: dict[tuple, DataFrame] = {}
+from equilens.sources.stages import file_system, publish_stage, published_stage
 
+#: Raised when a stage's rows change for the same input, so that builds of older code are not reused.
+STAGES_VERSION = 1
 
-def _fingerprint(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> tuple:
-    """Path, size and time of every file of the tables, asked of the file system that Spark reads them from."""
+
+def _fingerprint(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> str:
+    """A digest of path, size and time of every file of the tables, asked of the file system that Spark reads them from."""
     marks = []
     for table in tables:
-        path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(data_dir, f"{table}.parquet"))
-        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        system, path = file_system(spark, os.path.join(data_dir, f"{table}.parquet"))
+        files = system.listFiles(path, True)
         while files.hasNext():
             file = files.next()
             marks.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
-    return tuple(sorted(marks))
-
-
-def _key(spark: SparkSession, data_dir: str, name: str, tables: tuple[str, ...]) -> tuple:
-    return (spark.sparkContext.applicationId, data_dir, name, _fingerprint(spark, data_dir, tables))
+    return hashlib.sha1(repr((STAGES_VERSION, sorted(marks))).encode()).hexdigest()
 
 
 def remember(spark: SparkSession, data_dir: str, name: str, tables: tuple[str, ...], stage: DataFrame) -> None:
-    """Publish a checked build of stage ``name``, made from the given raw tables, to later jobs."""
-    _built[_key(spark, data_dir, name, tables)] = stage
+    """Publish a checked build of stage ``name``, made from the given raw tables, to later jobs and applications."""
+    publish_stage(stage, _fingerprint(spark, data_dir, tables))
 
 
 def built_stage(spark: SparkSession, data_dir: str, name: str, tables: tuple[str, ...]) -> DataFrame | None:
-    """Stage ``name`` if this application already built it from the same inputs, else None."""
-    return _built.get(_key(spark, data_dir, name, tables))
+    """The current build of stage ``name`` if the raw tables have not changed since, else None."""
+    return published_stage(spark, name, data_dir, _fingerprint(spark, data_dir, tables))
 
 
 def stage_or_build(
@@ -50,6 +49,6 @@ def stage_or_build(
     tables: tuple[str, ...],
     build: Callable[[SparkSession, str], DataFrame],
 ) -> DataFrame:
-    """Read stage ``name`` if this application already built it from the same inputs, else build it."""
+    """Read stage ``name`` if it was built from the same raw files, else build it."""
     stage = built_stage(spark, data_dir, name, tables)
     return stage if stage is not None else build(spark, data_dir)

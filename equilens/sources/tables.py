@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equilens.sources.delimited import text_rows
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``data_dir``."""
@@ -22,13 +24,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_delimited(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
     """Read a headed delimited text extract with every column as a string; empty cells are NULL.
 
-    Quoted cells may hold separators, line breaks and doubled quotes. Because
-    of the line breaks a file is read by one task: large extracts need several files.
+    Quoted cells may hold separators, line breaks and doubled quotes. Large
+    files are read by many tasks, also those with line breaks in cells. Lines
+    end with a line feed, or a carriage return and a line feed.
     """
-    text = spark.read.csv(
-        path, sep=sep, header=True, inferSchema=False, multiLine=True, quote='"', escape='"',
-        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-    )
+    options = {
+        "sep": sep, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    }
+    reader = spark.read.options(header=True, inferSchema=False, **options)
+    # Only the header is read here.
+    schema = reader.csv(path, multiLine=True).schema
+    rows = text_rows(spark, path, sep)
+    if rows is None:
+        text = reader.schema(schema).csv(path, multiLine=False)
+    else:
+        text = rows.select(F.from_csv("row", F.lit(schema.toDDL()), options).alias("cells")).select("cells.*")
     return text.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in text.columns])
 
 

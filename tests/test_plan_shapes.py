@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from equilens.operators.quality import split_duplicates
+from equilens.operators.quality import continuity_report, split_duplicates
 from equilens.plans import evaluation, explore, forecast, fundamentals, merged, portfolios, securities
 
 
@@ -61,3 +61,17 @@ def test_duplicate_reports_use_no_window_over_raw_rows(spark, small_dir):
     plans += [plan_text(part) for part in split_duplicates(typed, fundamentals.KEY)]
     for plan in plans:
         assert "Window [" not in plan and "Window(" not in plan
+
+
+def test_stages_by_company_are_read_without_a_shuffle(spark, small_dir):
+    panel = securities.security_panel_stage(spark, small_dir)
+    features = securities.security_features_stage(spark, small_dir)
+    accounts = fundamentals.fundamentals_features_stage(spark, small_dir)
+    readers = {
+        "features": securities.add_security_features(panel),
+        "gaps": continuity_report(panel, "company_id", "month_end", 1),
+        "merge": merged.merge_panels(features, accounts),
+        "momentum": portfolios.add_momentum(features),
+        "loadings": forecast.trailing_loadings(forecast.forecasting_sample_stage(spark, small_dir)),
+    }
+    assert [name for name, df in readers.items() if "Exchange" in plan_text(df)] == []

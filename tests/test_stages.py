@@ -2,19 +2,66 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+
 import pytest
+from pyspark.sql import functions as F
 
-from equilens.functions.columns import decimal_from_text
+from equilens.functions.columns import decimal_from_text, whole_from_text
 from equilens.plans import stagecache
 from equilens.plans.forecast import lookback_months
 from equilens.plans.market import missing_months
-from equilens.sources.stages import write_stage
+from equilens.sources.stages import publish_stage, published_stage, stage_path, write_stage
+
+
+def builds(spark, name, scope):
+    return {p for p in os.listdir(stage_path(spark, name, scope)) if p != "published"}
 
 
-def test_a_held_frame_survives_a_rebuild(spark):
-    held = write_stage(spark.range(3), "held", "x")
-    assert write_stage(spark.range(5), "held", "x").count() == 5
-    assert held.count() == 3
+@pytest.mark.parametrize("cluster_by", [(), ("id", "month")])
+def test_repeated_builds_keep_disk_use_constant_and_held_frames_readable(spark, cluster_by):
+    scope = f"held{len(cluster_by)}"
+
+    def build(rows):
+        frame = spark.range(rows).withColumn("month", F.col("id") % 3)
+        stage = write_stage(frame, "held", scope, cluster_by=cluster_by)
+        publish_stage(stage, f"inputs{rows}")
+        return stage
+
+    held = build(3).where("id > 0")
+    first = builds(spark, "held", scope)
+    for rows in range(5, 15):
+        assert build(rows).count() == rows
+    assert held.count() == 2
+    # Spark itself may keep the last few queries for a while.
+    assert first < builds(spark, "held", scope) and len(builds(spark, "held", scope)) <= 6
+    del held
+    for rows in range(15, 19):
+        build(rows)
+    assert not first & builds(spark, "held", scope)
+    assert published_stage(spark, "held", scope, "inputs18").count() == 18
+    assert published_stage(spark, "held", scope, "inputs17") is None
+
+
+def test_another_application_finds_the_last_published_build(spark, tmp_path):
+    frame = spark.range(40).select((F.col("id") % 7).alias("company"), F.col("id").alias("month"))
+    publish_stage(write_stage(frame, "shared", str(tmp_path), cluster_by=("company", "month")), "good")
+    # A build whose checks failed is written but not published.
+    write_stage(spark.range(1), "shared", str(tmp_path))
+    code = f"""
+from pyspark.sql import SparkSession, Window
+from pyspark.sql import functions as F
+from equilens.sources.stages import published_stage
+spark = (SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false")
+    .config("spark.checkpoint.dir", {spark.conf.get("spark.checkpoint.dir")!r}).getOrCreate())
+stage = published_stage(spark, "shared", {str(tmp_path)!r}, "good")
+ranked = stage.withColumn("rank", F.row_number().over(Window.partitionBy("company").orderBy("month")))
+print("found", ranked.count(), "Exchange" in ranked._jdf.queryExecution().executedPlan().toString())
+"""
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, cwd=tmp_path, timeout=300)
+    assert "found 40 False" in done.stdout, done.stderr[-2000:]
 
 
 def test_changed_input_and_failed_builds(spark, tmp_path):
@@ -47,3 +94,9 @@ def test_one_month_has_no_gaps_and_windows_follow_their_years(spark):
     month = spark.sql("SELECT DATE '2001-03-31' AS month_end")
     assert missing_months(month).count() == 0
     assert (lookback_months(5), lookback_months(10)) == (60, 120)
+
+
+def test_fractions_are_no_whole_numbers(spark):
+    texts = ["5", "5.0", " -7.000 ", "1e3", "1.5e1", "5.0000001", "1.5", "1e-3", ".5", "x", None]
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in frame.select(whole_from_text("t")).collect()] == [5, 5, -7, 1000, 15] + [None] * 6
