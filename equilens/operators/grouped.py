@@ -5,23 +5,24 @@ state. Each group is handed to the function as one pandas DataFrame, so a
 group must fit in one task's memory; built-in operators never rely on them.
 A function that can be combined (applying it to part of a group first
 never changes its result on the whole group: f(A + B) == f(f(A) + B), as
-for a top-k, a minimum or a filter) is run in two passes instead: first on
-every sizeable part of a group within each input batch, before any
-shuffle, then once per group on the partial results and the rows of the
-small parts. A group then reaches its final task as at most a few rows
-per input batch, however large it is, much like Spark's own map-side
-partial aggregation.
+for a top-k, a minimum or a filter) runs in two passes instead. Each task
+first sorts its rows by group and calls the function once for each group's
+rows, before any shuffle; then the results of different tasks are combined
+in the same way. However large a group is, its last task gets one result
+from each other task, much like Spark's own partial aggregation, and groups
+that lie in one task need no second call.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -49,17 +50,45 @@ def _ship_by_value(func: Callable) -> None:
                 pass
 
 
-def _partial_per_batch(run: Callable[[pd.DataFrame], pd.DataFrame], keys: list[str]):
-    """mapInPandas body: ``run`` on each group's part of an Arrow batch, however small."""
+#: Says which task has reduced a row; raw rows have -1.
+_REDUCED_BY = "_reduced_by"
 
-    def partial(batches):
-        for pdf in batches:
-            out = [run(part) for _, part in pdf.groupby(keys, sort=False, dropna=False)]
-            out = [o for o in out if not o.empty]
-            if out:
-                yield pd.concat(out, ignore_index=True)
 
-    return partial
+def _reduce_runs(run: Callable[[pd.DataFrame], pd.DataFrame], keys: list[str], fields: list[str], first_task: int):
+    """mapInPandas body for rows sorted by ``keys``: ``run`` once per group, unless one task has reduced all its rows.
+
+    The last group of a batch is reduced and continued in the next, so memory holds one batch.
+    """
+
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task = first_task + TaskContext.get().partitionId()
+        rest = None
+
+        def reduced(pdf: pd.DataFrame) -> pd.DataFrame:
+            group = pdf.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
+            starts = np.flatnonzero(np.diff(group, prepend=-1))
+            ends = np.append(starts[1:], len(pdf))
+            by = pdf[_REDUCED_BY].to_numpy()
+            done = (np.minimum.reduceat(by, starts) == np.maximum.reduceat(by, starts)) & (by[starts] >= 0)
+            rows = pdf[fields]
+            calls = [run(rows.iloc[a:b]) for a, b in zip(starts[~done], ends[~done], strict=True)]
+            calls = [out for out in calls if not out.empty]
+            fresh = [pd.concat(calls, ignore_index=True).assign(**{_REDUCED_BY: task})] if calls else []
+            return pd.concat([pdf[np.repeat(done, ends - starts)], *fresh], ignore_index=True)
+
+        for batch in batches:
+            pdf = batch if rest is None or rest.empty else pd.concat([rest, batch], ignore_index=True)
+            if pdf.empty:
+                continue
+            group = pdf.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
+            last = int(np.argmax(group == group[-1]))
+            if last:
+                yield reduced(pdf.iloc[:last])
+            rest = reduced(pdf.iloc[last:])
+        if rest is not None:
+            yield rest
+
+    return reduce
 
 
 def apply_per_group(
@@ -79,9 +108,8 @@ def apply_per_group(
 
     ``combinable=True`` declares that ``func`` returns a table of the same
     columns as its input and that ``func(A + B) == func(func(A) + B)`` for
-    any split of a group; it is then run on each group's part of every
-    input batch first and once more per group after the shuffle, so
-    hot groups are reduced map-side.
+    any split of a group; it is then run on each task's part of a group
+    first, and once more after the shuffle on groups of several tasks.
     """
     keys = list(groups)
     if combinable and returns != "table":
@@ -109,7 +137,11 @@ def apply_per_group(
     if combinable:
         if [f.name for f in df.schema.fields] != fields:
             raise ValueError("a combinable function must return the columns of its input")
-        df = df.mapInPandas(_partial_per_batch(run, keys), schema=schema_t)
+        marked = T.StructType([*schema_t.fields, T.StructField(_REDUCED_BY, T.LongType())])
+        parts = df.withColumn(_REDUCED_BY, F.lit(-1).cast("long")).sortWithinPartitions(*keys)
+        parts = parts.mapInPandas(_reduce_runs(run, keys, fields, 0), schema=marked)
+        parts = _spread(parts, keys).sortWithinPartitions(*keys)
+        return parts.mapInPandas(_reduce_runs(run, keys, fields, 1 << 32), schema=marked).select(*fields)
     return _spread(df, keys).groupBy(*keys).applyInPandas(run, schema=schema_t)
 
 

@@ -37,16 +37,17 @@ def top_row_of_group(pdf: pd.DataFrame) -> pd.DataFrame:
         return pdf.iloc[0:0]
     best = data[valid].max()
     ids = pdf["sample_id"].to_numpy()
-    pick = np.flatnonzero(valid & (data == best))
-    return pdf.iloc[[pick[np.argmin(ids[pick])]]]
+    ties = np.flatnonzero(valid & (data == best))
+    pick = ties[np.argmin(ids[ties])]
+    return pdf.iloc[pick : pick + 1]
 
 
 def grouped_user_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a user function on each group of samples: here, the group's top row as a table.
 
     The top row of a group is the top row of the top rows of its parts, so
-    the function is declared combinable and first runs on each group's part
-    of every input batch; only those partial winners are shuffled.
+    the function is declared combinable and first runs on each task's part
+    of a group; only those partial winners are shuffled.
     """
     samples = read_table(spark, data_dir, SAMPLES_TABLE).select("sample_id", "g1", "data")
     return apply_per_group(samples, ["g1"], top_row_of_group, SAMPLE_SCHEMA, returns="table", combinable=True)
