@@ -111,32 +111,20 @@ def column_differences(df: DataFrame, keys: Sequence[str], columns: Sequence[str
     Identical repeated rows cannot make a column differ, so rows are first
     de-duplicated (map-side, before any shuffle) and only keys left with two
     or more distinct rows are kept, by a semi join against their partially
-    aggregated counts. All columns are then counted in one aggregation,
-    whose distinct counts Spark also combines map-side, and the wide result
-    is unpivoted. No step holds a key's rows in one task.
+    aggregated counts. Their cells are unpivoted to narrow rows, reduced to
+    distinct ones and counted; both steps combine map-side, so no step holds a
+    key's rows in one task.
     """
     distinct_rows = df.select(*keys, *columns).dropDuplicates()
     multi = distinct_rows.join(duplicate_keys(distinct_rows, keys).select(*keys), list(keys), "left_semi")
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
-        aggs.append((F.count(F.lit(1)) > F.count(F.col(c))).alias(f"_n{i}"))
-    wide = multi.groupBy(*keys).agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"_d{i}").alias("distinct_values"),
-                F.col(f"_n{i}").alias("has_null"),
-            )
-            for i, c in enumerate(columns)
-        ]
-    )
-    return (
-        wide.select(*keys, F.explode(entries).alias("_e"))
-        .select(*keys, "_e.column_name", "_e.distinct_values", "_e.has_null")
-        .where(F.col("distinct_values") >= 2)
-    )
+    numbers = {name for name, kind in df.dtypes if kind in ("double", "float")}
+    # Adding zero makes the two zeros of floating-point numbers one text.
+    text = {c: (F.col(c) + 0.0 if c in numbers else F.col(c)).cast("string") for c in columns}
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), text[c].alias("value")) for c in columns])
+    distinct_cells = multi.select(*keys, F.explode(cells).alias("cell")).select(*keys, "cell.*").distinct()
+    return distinct_cells.groupBy(*keys, "column_name").agg(
+        F.count("value").alias("distinct_values"), F.bool_or(F.col("value").isNull()).alias("has_null")
+    ).where(F.col("distinct_values") >= 2)
 
 
 def size_summary(df: DataFrame, dataset: str, keys: Sequence[str] | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from equilens.plans import fundamentals as fund
-from equilens.plans import evaluation, explore, forecast, market, merged, portfolios, returns, samples, value
+from equilens.plans import evaluation, explore, forecast, market, merged, portfolios, returns, risk, samples, value
 from equilens.plans import securities as sec
 from tests.conftest import duck_for
 from tests.frames import assert_same_rows
@@ -20,6 +20,7 @@ CASES = [
     ("share_class_split", sec.share_class_split, sec.SHARE_CLASS_SPLIT_SQL,
      ["company_id", "month_end", "security_id", "share_class", "market_cap", "ret"]),
     ("market_return_check", returns.market_return_check, returns.MARKET_RETURN_CHECK_SQL, ["month_end"]),
+    ("market_beta_panel", risk.market_beta_panel, risk.MARKET_BETA_PANEL_SQL, ["company_id", "month_end"]),
     ("ticker_first_values", explore.ticker_first_values, explore.TICKER_FIRST_VALUES_SQL, ["request_id", "company_id"]),
     ("typed_account_quarters", fund.typed_account_quarters, fund.TYPED_ACCOUNT_QUARTERS_SQL,
      ["company_id", "month_end", "filer_id", "security_id", "fiscal_year", "fiscal_quarter", "assets", "sales", "cash"]),
