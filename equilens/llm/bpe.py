@@ -16,6 +16,7 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from functools import cached_property
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,9 @@ VOCABULARY = "word_bpe_49k.json"
 #: Words whose encodings a worker remembers; beyond it the memory starts anew.
 REMEMBERED_WORDS = 200_000
 
+#: Letters from which on a fragment is merged with a heap, which short ones do without.
+LONG_FRAGMENT = 100
+
 ENCODED = "ids binary, decoded string"
 
 
@@ -100,6 +104,8 @@ class ForcedBoundaryBpe:
 
     def _merge(self, symbols: tuple[str, ...]) -> list[str]:
         """Apply merges to one fragment: the best-ranked pair first, of equal pairs the leftmost."""
+        if len(symbols) > LONG_FRAGMENT:
+            return self._merge_long(symbols)
         parts, ranks, none = list(symbols), self.ranks, len(self.ranks)
         order = [ranks.get(pair, none) for pair in zip(parts, parts[1:], strict=False)]
         while order and (best := min(order)) < none:
@@ -112,7 +118,29 @@ class ForcedBoundaryBpe:
                 order[i] = ranks.get((parts[i], parts[i + 1]), none)
         return parts
 
-    def _encode_word(self, word: str) -> tuple[bytes, str]:
+    def _merge_long(self, symbols: tuple[str, ...]) -> list[str]:
+        """As ``_merge``, with a heap of pairs and linked neighbours: its time grows with the length, not its square."""
+        parts, ranks, size = list(symbols), self.ranks, len(symbols)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        heap = [(ranks[pair], i) for i, pair in enumerate(zip(parts, parts[1:], strict=False)) if pair in ranks]
+        heapify(heap)
+        while heap:
+            rank, i = heappop(heap)
+            j = after[i]
+            # Pairs that a merge has changed since are left in the heap and skipped here.
+            if parts[i] is None or j == size or ranks.get((parts[i], parts[j])) != rank:
+                continue
+            parts[i], parts[j], after[i] = parts[i] + parts[j], None, after[j]
+            if after[i] < size:
+                before[after[i]] = i
+            for left in (before[i], i):
+                if left >= 0 and after[left] < size:
+                    pair = parts[left], parts[after[left]]
+                    if pair in ranks:
+                        heappush(heap, (ranks[pair], left))
+        return [part for part in parts if part is not None]
+
+    def _encode_word(self, word: str) -> bytes:
         letters = word.encode().decode("latin-1").translate(self.symbols)
         symbols = [*letters[:-1], letters[-1] + self.end]
         if self.inside.issuperset(zip(letters, letters[1:], strict=False)):
@@ -121,44 +149,62 @@ class ForcedBoundaryBpe:
             cuts = [i for i in range(1, len(letters)) if (letters[i - 1], letters[i]) not in self.inside]
             fragments = zip([0, *cuts], [*cuts, len(letters)], strict=True)
             tokens = [token for a, b in fragments for token in self.fragments[tuple(symbols[a:b])]]
-        return b"".join([self.packed[t] for t in tokens]), " ".join(tokens)
+        return b"".join([self.packed[t] for t in tokens])
 
-    def encode(self, text: str | None) -> tuple[bytes, str]:
-        """Ids as little-endian unsigned 32-bit integers, and the decoded text; null is the empty text."""
+    def encode(self, text: str | None) -> bytes:
+        """Ids as little-endian unsigned 32-bit integers; null is the empty text."""
         if len(self.encoded) > REMEMBERED_WORDS:
             self.encoded.clear()
             self.fragments.clear()
         found = []
         for i, part in enumerate(self.specials.split(text or "")):
             if i % 2:
-                found.append((self.packed[part], part))
+                found.append(self.packed[part])
             elif part:
                 found += map(self.encoded.__getitem__, self.words_of(part))
-        return b"".join([ids for ids, _ in found]), " ".join([tokens for _, tokens in found])
+        return b"".join(found)
 
     def decode(self, ids: bytes) -> str:
         """The text that ids stand for: their tokens, word ends included, separated by blanks."""
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+def _sent(spark: SparkSession, vocabulary: str):
+    """The content of a vocabulary file, which has a fixed size, sent to the executors once."""
+    with open(vocabulary, encoding="utf-8") as file:
+        return spark.sparkContext.broadcast(file.read())
+
+
 def bpe_encode(spark: SparkSession, text: Column, vocabulary: str) -> Column:
     """A struct ``ids, decoded`` for each text; ``vocabulary`` is the path of a vocabulary file.
 
-    The file has a fixed size and is sent to the executors once. ``ids`` holds
-    unsigned 32-bit integers, ``decoded`` the text that they decode to. A null text is empty.
+    ``ids`` holds unsigned 32-bit integers, ``decoded`` the text that they decode to. A null text is empty.
     """
-    with open(vocabulary, encoding="utf-8") as file:
-        content = spark.sparkContext.broadcast(file.read())
+    content = _sent(spark, vocabulary)
 
     @F.pandas_udf(ENCODED)
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = ForcedBoundaryBpe(content.value)
         for texts in batches:
-            yield pd.DataFrame([bpe.encode(t) for t in texts], columns=["ids", "decoded"])
+            ids = [bpe.encode(t) for t in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": [bpe.decode(i) for i in ids]})
 
     return encode(text)
 
 
+def bpe_decode(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
+    """The text of stored ids, as ``bpe_encode`` returns them; null stays null."""
+    content = _sent(spark, vocabulary)
+
+    @F.pandas_udf("string")
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        bpe = ForcedBoundaryBpe(content.value)
+        for stored in batches:
+            yield pd.Series([None if i is None else bpe.decode(i) for i in stored], dtype=object)
+
+    return decode(ids)
+
+
 def vocabulary_path(folder: str | None = None) -> str:
     """The vocabulary file in ``folder``, by default the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from equilens.llm.bpe import ForcedBoundaryBpe, encoded_documents, vocabulary_path
+from equilens.llm.bpe import ForcedBoundaryBpe, bpe_decode, encoded_documents, vocabulary_path
 from tests.llm.rows import ODD_TEXTS, sentence, table
 
 
@@ -32,13 +33,33 @@ def test_every_character_is_encoded_as_the_library_does():
     lines = [" ".join(f"a{chr(p)}b" for p in points[i : i + 64]) for i in range(0, len(points), 64)]
     different = []
     for line, encoding in zip(lines, library.encode_batch(lines, add_special_tokens=False), strict=True):
-        ids, decoded = bpe.encode(line)
-        assert bpe.decode(ids) == decoded
+        ids = bpe.encode(line)
         if np.frombuffer(ids, "<u4").tolist() != encoding.ids:
             different.append(line)
     assert different == []
 
 
+def test_very_long_words_take_time_in_proportion(spark):
+    rng = random.Random(8)
+    # Made-up words without any blank: one letter, a common syllable, and all letters in any order.
+    words = ["a" * 30_000, "the" * 20_000, "".join(rng.choices("etaoinshr", k=60_000)), "".join(rng.choices("etaoinshr", k=1_000_000))]
+    with open(vocabulary_path(), encoding="utf-8") as file:
+        bpe = ForcedBoundaryBpe(file.read())
+    library = Tokenizer.from_file(vocabulary_path())
+    start = time.perf_counter()
+    found = [bpe.encode(w) for w in words]
+    assert time.perf_counter() - start < 60
+    for word, ids in zip(words, found, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(word, add_special_tokens=False).ids
+
+
+def test_stored_ids_are_decoded(spark):
+    docs = table(spark, [(i, t) for i, t in enumerate(ODD_TEXTS)])
+    stored = encoded_documents(docs, vocabulary_path())
+    decoded = stored.select("decoded", bpe_decode(spark, stored["ids"], vocabulary_path()).alias("again")).collect()
+    assert [r.again for r in decoded] == [r.decoded for r in decoded]
+
+
 def test_cuts_fall_only_where_no_token_spans():
     with open(vocabulary_path(), encoding="utf-8") as file:
         bpe = ForcedBoundaryBpe(file.read())
