@@ -71,6 +71,26 @@ def canonical_form(url: Column) -> Column:
     return F.when(host != "", F.concat(host, path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise("")))
 
 
+def linked_address(host: Column, path: Column, link: Column) -> Column:
+    """The whole address that a page's link leads to; null for links that are no web address or stay on the page."""
+    outside = F.when(link.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), link).when(link.startswith("//"), F.concat(F.lit("http:"), link))
+    no_page = (link == "") | link.startswith("#") | link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:")
+    query = F.regexp_extract(link, r"(?s)^[^?#]*(\?[^#]*)", 1)
+    steps = F.regexp_extract(link, r"(?s)^([^?#]*)", 1)
+    folder = F.regexp_extract(path, "(?s)^(.*/)", 1)
+    steps = F.when(steps == "", path).when(steps.startswith("/"), steps).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), steps))
+    steps = F.when(steps.rlike(r"/\.\.?$"), F.concat(steps, F.lit("/"))).otherwise(steps)
+
+    def walk(at: Column, step: Column) -> Column:
+        up = F.slice(at, 1, F.greatest(F.size(at) - 1, F.lit(0)))
+        return F.when(step == ".", at).when(step == "..", up).otherwise(F.concat(at, F.array(step)))
+
+    # The first step is the empty text before the first slash.
+    walked = F.aggregate(F.slice(F.split(steps, "/"), 2, F.length(steps) + 1), F.array().cast("array<string>"), walk)
+    inside = F.concat(F.lit("http://"), host, F.when(steps != "", F.lit("/")).otherwise(""), F.array_join(walked, "/"), query)
+    return outside.when(~no_page & (host != ""), inside)
+
+
 def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     """The name and verdict of the longest rule that fits, as a struct; null if none does."""
     found = F.lit(None).cast("struct<rule: string, verdict: string>")
@@ -87,12 +107,15 @@ def judged_urls(
     url_col: str = "url",
     html_col: str = "html",
     otherwise: str = "allow",
+    redirects: DataFrame | None = None,
 ) -> DataFrame:
     """``page_id, host, path, rule, verdict`` of every row.
 
     Where no rule fits, the aliases decide: allowed if a rule allows any of
     them, else blocked if a rule blocks any, else ``otherwise``. A null URL or
     one without ``://`` has an empty host and path, no aliases, and the last verdict.
+    Aliases are equal canonical forms, canonical links and refreshes that the
+    pages declare, and the rows of ``redirects`` (``source, target``: whole addresses).
     """
     url = F.col(url_col)
     declared = [F.nullif(F.regexp_extract(html_col, pattern, 1), F.lit("")) for pattern in _CANONICAL]
@@ -103,9 +126,13 @@ def judged_urls(
         canonical_form(url).alias("form"),
         F.array_compact(F.array(*declared)).alias("declared"),
     ).withColumn("own", matching_rule(F.col("host"), F.col("path"), rules))
-    links = rows.where("form IS NOT NULL").select("form", F.explode("declared").alias("target"))
-    # A target that starts with a slash stays on the page's host.
-    target = F.when(F.col("target").startswith("/"), F.concat(F.lit("http://"), F.regexp_extract("form", r"^[^/?]*", 0), F.col("target"))).otherwise(F.col("target"))
+    links = rows.where("form IS NOT NULL").select("host", "path", "form", F.explode("declared").alias("link"))
+    links = links.select("form", linked_address(F.col("host"), F.col("path"), F.col("link")).alias("address"))
+    if redirects is not None:
+        links = links.union(redirects.select(canonical_form(F.col("source")), "target"))
+        # The source of a redirect may be no page, but rules decide on it too.
+        links = links.union(redirects.select(canonical_form(F.col("source")), "source"))
+    target = F.col("address")
     links = links.select("form", canonical_form(target).alias("target"), matching_rule(host_of(target), path_of(target), rules).alias("own"))
     roots = connected_components(links, "form", "target")
     # The verdicts of each address known under any name; max picks nothing, block or allow in this order.

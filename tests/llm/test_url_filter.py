@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import random
+from urllib.parse import urljoin
+
 import pytest
+from pyspark.sql import functions as F
 
-from equilens.llm.url_filter import Rule, canonical_form, host_of, judged_urls, path_of
+from equilens.llm.url_filter import Rule, canonical_form, host_of, judged_urls, linked_address, path_of
 from tests.llm.rows import table
 
 SCHEMA = "page_id long, url string, html string"
@@ -55,3 +59,39 @@ def test_aliases_take_the_decision_and_allow_comes_first(spark, known, expected)
 
 def test_empty_table(spark):
     assert verdicts(spark, []) == {}
+
+
+def test_links_lead_where_browsers_go(spark):
+    pages = ["http://h.com", "http://h.com/a", "http://h.com/a/b/", "http://h.com/a/b/c.html"]
+    links = ["//bad.net/x", "http://o.org/y?z", "/c", "d", "d/e/", "../f", "./g", "../../../i", "..", ".", "?q=1", "j?k=/l", "/m/../n", "o#p"]
+    rows = [(p, link) for p in pages for link in links]
+    frame = table(spark, rows, "page string, link string")
+    found = frame.select(linked_address(host_of(F.col("page")), path_of(F.col("page")), F.col("link"))).collect()
+    for (page, link), r in zip(rows, found, strict=True):
+        expected = urljoin(page, link).split("#")[0]
+        assert r[0].split("#")[0].removesuffix("/") == expected.removesuffix("/"), (page, link)
+    odd = table(spark, [("mailto:a@b.c",), ("#top",), ("",), ("javascript:void(0)",), (None,)], "link string")
+    assert {r[0] for r in odd.select(linked_address(F.lit("h.com"), F.lit("/a"), F.col("link"))).collect()} == {None}
+
+
+def test_verdicts_follow_all_chains_of_links_and_redirects(spark):
+    rng = random.Random(5)
+    rules = [Rule("block", "bad.net"), Rule("allow", "good.net")]
+    hosts = [f"h{i}.net" for i in range(60)] + ["bad.net", "x.bad.net", "good.net"]
+    rows = [(i, f"http://{h}/p", canonical(f"//{rng.choice(hosts)}/p") if rng.random() < 0.3 else None) for i, h in enumerate(hosts[:50])]
+    redirects = [tuple(rng.sample(hosts, 2)) for _ in range(16)]
+    links = [*redirects, *((hosts[i], html.split("//")[1].split("/")[0]) for i, _, html in rows if html)]
+    group = {h: {h} for h in hosts}
+    for a, b in links:
+        joined = group[a] | group[b]
+        group.update(dict.fromkeys(joined, joined))
+    linked = {h for link in links for h in link}
+
+    def verdict(host):
+        known = group[host] & linked
+        return "allow" if "good.net" in known else "block" if known & {"bad.net", "x.bad.net"} else "allow"
+
+    moved = table(spark, [(f"http://{a}/p", f"https://{b}/p#x") for a, b in redirects], "source string, target string")
+    found = verdicts(spark, rows, rules=rules, redirects=moved)
+    assert {i: v for i, (_, v) in found.items()} == {i: verdict(hosts[i]) for i in range(50)}
+    assert {"allow", "block"} == {v for _, v in found.values()}
