@@ -10,7 +10,9 @@ Two rules are supported over the rows of each group:
 
 Both need each row's position in value order. A plain window partitioned by
 group would sort a whole group in one task, and a cross-section can hold a
-large share of all rows. Instead, each group's values are split into
+large share of all rows. Instead, rows with equal values are first added up
+into one (partially before the shuffle, so that a value repeated in most rows
+is one row afterwards), and each group's distinct values are split into
 ``buckets`` value ranges from an approximate percentile sketch (one partial
 aggregation). Per-bucket counts and weight sums give every bucket its offset
 within the group, and the running sums are then computed inside each
@@ -62,9 +64,10 @@ def quantiles_by_group(
         _check_prob(q)
     names = list(weights)
     wcol = {n: f"_w{i}" for i, n in enumerate(names)}
-    base = df.where(F.col(value).isNotNull()).select(
+    rows = df.where(F.col(value).isNotNull()).select(
         *groups, F.col(value).alias("_v"), *[weights[n].cast("double").alias(wcol[n]) for n in names]
     )
+    base = rows.groupBy(*groups, "_v").agg(F.count("*").alias("_c"), *[F.sum(wcol[n]).alias(wcol[n]) for n in names])
 
     if buckets > 1:
         probs = [i / buckets for i in range(1, buckets)]
@@ -75,14 +78,15 @@ def quantiles_by_group(
     else:
         base = base.withColumn("_b", F.lit(0))
 
-    # Running sums inside each (group, bucket): the only sort of the rows.
+    # Running sums inside each (group, bucket): the only sort.
     inner = Window.partitionBy(*groups, "_b").orderBy("_v")
     run = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = base.select(
         *groups,
         "_b",
         "_v",
-        F.row_number().over(inner).alias("_r"),
+        "_c",
+        F.sum("_c").over(run).alias("_r"),
         *[F.col(wcol[n]) for n in names],
         *[F.coalesce(F.sum(wcol[n]).over(run), F.lit(0.0)).alias("_l" + wcol[n]) for n in names],
     )
@@ -113,7 +117,8 @@ def quantiles_by_group(
         *groups,
         "_v",
         "_n",
-        (F.col("_on") + F.col("_r") - 1).alias("_rank"),
+        (F.col("_on") + F.col("_r")).alias("_upto"),
+        (F.col("_on") + F.col("_r") - F.col("_c")).alias("_below"),
         *[F.col(wcol[n]) for n in names],
         *[(F.col("_o" + wcol[n]) + F.col("_l" + wcol[n])).alias("_c" + wcol[n]) for n in names],
         *[F.col("_t" + wcol[n]) for n in names],
@@ -124,13 +129,17 @@ def quantiles_by_group(
         w = wcol[wname]
         # A set whose total weight is 0 has no cut (masked below); try_divide keeps it NULL.
         share = F.try_divide(F.col("_c" + w), F.col("_t" + w))
-        aggs.append(F.min(F.when(F.col(w).isNotNull() & (share >= q), F.col("_v"))).alias(out))
+        member = F.col(w).isNotNull()
+        # A retried task may add up equal values in another order, which can leave the last share just under 1.
+        cut = F.min(F.when(member & (share >= q), F.col("_v")))
+        aggs.append(F.coalesce(cut, F.max(F.when(member, F.col("_v")))).alias(out))
         aggs.append(F.max("_t" + w).alias("_tot_" + out))
     for out, q in interpolated:
         h = (F.col("_n") - 1) * F.lit(q)
         lo = F.floor(h)
-        aggs.append(F.max(F.when(F.col("_rank") == lo, F.col("_v"))).alias("_lo_" + out))
-        aggs.append(F.max(F.when(F.col("_rank") == lo + 1, F.col("_v"))).alias("_hi_" + out))
+        for side, place in (("_lo_", lo), ("_hi_", lo + 1)):
+            here = (F.col("_below") <= place) & (place < F.col("_upto"))
+            aggs.append(F.max(F.when(here, F.col("_v"))).alias(side + out))
     result = ranked.groupBy(*groups).agg(*aggs)
 
     outs: list[Column] = []

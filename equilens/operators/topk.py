@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,25 @@ def top_row_per_group(df: DataFrame, groups: Sequence[str], value: str, tie_brea
     return picked.select(*[F.col(f"_r.{c}").alias(c) for c in columns])
 
 
+def top_rows_per_group(
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column], n: int, spread_by: str, parts: int = 64
+) -> DataFrame:
+    """The first ``n`` rows of each group in ``order``, which must not leave ties.
+
+    Spark cuts groups to n rows before the shuffle only up to a threshold
+    (``spark.sql.optimizer.windowGroupLimitThreshold``). Beyond it, each group
+    is first split into ``parts`` by the hash of ``spread_by`` and each part cut
+    to n rows, so no task sorts a whole group.
+    """
+    def first(rows: DataFrame, keys: list[str]) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
+
+    if n > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        df = first(df.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(parts))), [*groups, "_part"]).drop("_part")
+    return first(df, list(groups))
+
+
 def largest(df: DataFrame, value: str, k: int, tie_break: str) -> DataFrame:
     """The k rows with the largest ``value`` (NULLs excluded); ties to the smaller ``tie_break``.
 

@@ -14,12 +14,11 @@ Plan shape (no loop over dates on the driver). The universe is found
 before any window is expanded: a company's known cap stays its latest from
 its own month until its next known cap, so only that span is exploded
 (usually one month). The ranking is a per-target top-n, which Spark runs as
-a partial group limit before the shuffle. Only universe companies are then
-expanded into their window months, so the largest intermediate holds at
-most targets x n x 61 rows whatever the panel size, and it is joined to the
-panel on (company_id, month). Every pass after that is an aggregation. The
-factor history needs no such rows: its loadings are sliding windows over
-each company's own months.
+a partial group limit before the shuffle. The factor history and the training
+factors take loadings and signals from sliding windows over each company's own
+months, so a longer window adds no shuffled rows. Only the reports on single
+companies (loadings, diagnostics) expand universe companies into their window
+months: at most targets x n x 61 rows whatever the panel size.
 """
 
 from __future__ import annotations
@@ -37,6 +36,7 @@ from equilens.operators.regression import (
     guarded_slope,
     ols_aggregates,
 )
+from equilens.operators.topk import top_rows_per_group
 from equilens.operators.windows import entity_window, rolling_mean_complete
 from equilens.plans import market, merged, stagecache
 from equilens.sources.stages import write_stage
@@ -155,13 +155,9 @@ def largest_universe(sample: DataFrame, targets: DataFrame, years: float = YEARS
     ).withColumn("target_month", F.last_day(F.add_months("month_end", F.col("_k"))))
     live = exploded.where(F.date_diff("target_month", "month_end") < window_days(years))
     candidates = live.join(F.broadcast(targets), "target_month")
-    rank = F.row_number().over(
-        Window.partitionBy("target_month").orderBy(F.col("market_cap").desc(), F.col("company_id"))
-    )
-    return (
-        candidates.withColumn("_rank", rank)
-        .where(F.col("_rank") <= n)
-        .select("target_month", "company_id", F.col("market_cap").alias("ranking_cap"))
+    order = [F.col("market_cap").desc(), F.col("company_id")]
+    return top_rows_per_group(candidates, ["target_month"], order, n, "company_id").select(
+        "target_month", "company_id", F.col("market_cap").alias("ranking_cap")
     )
 
 
@@ -234,12 +230,40 @@ def attach_next_return(df: DataFrame, series: DataFrame, on: str) -> DataFrame:
     return df.join(F.broadcast(nxt), on, "left")
 
 
-def training_month_factors(window_rows: DataFrame, loadings: DataFrame, series: DataFrame) -> DataFrame:
-    """Pass 2 over each target's training months: the cross-sectional factor of every month."""
-    rows = window_rows.where(_training()).select("target_month", "company_id", "month_end", "ma_gap")
-    with_loading = rows.join(loadings.select("target_month", "company_id", "loading"), ["target_month", "company_id"], "left")
+def windowed_signals(sample: DataFrame, universe: DataFrame, years: float = YEARS) -> DataFrame:
+    """Per universe row: the company's loading, and its signals in the training months as one array.
+
+    Universe rows join the company's own months as extra rows, and one window
+    over these finds both, so each company-month is shuffled once however many
+    targets use it. An array holds at most one entry per month of the window.
+    """
+    oldest = math.ceil(years * DAYS_PER_YEAR) - 1
+    months = sample.select("company_id", "month_end", "ma_gap", "next_return", F.lit(False).alias("is_target"))
+    targets = universe.select("company_id", F.col("target_month").alias("month_end"), F.lit(True).alias("is_target"))
+    # The frame ends 45 days back: it leaves out the target month and the one before, as in trailing_loadings.
+    earlier = Window.partitionBy("company_id").orderBy(F.unix_date("month_end")).rangeBetween(-oldest, -45)
+    y, x = F.col("ma_gap"), F.col("next_return")
+    found = months.unionByName(targets, allowMissingColumns=True).select(
+        "company_id", F.col("month_end").alias("target_month"), "is_target",
+        F.regr_count(y, x).over(earlier).alias("_p1_n"),
+        F.regr_sxx(y, x).over(earlier).alias("_p1_sxx"),
+        F.regr_slope(y, x).over(earlier).alias("_p1_slope"),
+        F.collect_list(F.when(~F.col("is_target"), F.struct("month_end", "ma_gap"))).over(earlier).alias("signals"),
+    )
+    return found.where("is_target").select("target_month", "company_id", guarded_slope("_p1").alias("loading"), "signals")
+
+
+def training_month_factors(sample: DataFrame, universe: DataFrame, series: DataFrame, years: float = YEARS) -> DataFrame:
+    """Pass 2 over each target's training months: the cross-sectional factor of every month.
+
+    This is the product of the loadings (company by target) and the signals
+    (company by month), kept to the months of each window. Every task adds up
+    the products of its own companies, so only sums per target and month are
+    shuffled.
+    """
+    pairs = windowed_signals(sample, universe, years).select("target_month", "loading", F.inline("signals"))
     both = F.col("loading").isNotNull() & F.col("ma_gap").isNotNull()
-    agg = with_loading.groupBy("target_month", "month_end").agg(
+    agg = pairs.groupBy("target_month", "month_end").agg(
         *ols_aggregates(F.col("ma_gap"), F.col("loading"), "_p2"),
         F.count(F.when(both, True)).alias("companies"),
     )
@@ -333,11 +357,10 @@ def factor_on_date(
 
 def _training_factor_table(spark, data_dir) -> tuple[DataFrame, DataFrame]:
     sample, _, universe = _factor_inputs(spark, data_dir)
-    # The window rows feed two passes; writing them once cuts the lineage.
-    rows = write_stage(universe_window_rows(universe, sample), "universe_window_rows", data_dir)
-    loadings = company_loadings(rows)
-    targets = rows.select("target_month").distinct()
-    return targets, training_month_factors(rows, loadings, market.market_series(spark, data_dir))
+    # The universe feeds the factors and the list of targets; writing it once cuts the lineage.
+    universe = write_stage(universe, "largest_company_universe", data_dir)
+    targets = universe.select("target_month").distinct()
+    return targets, training_month_factors(sample, universe, market.market_series(spark, data_dir))
 
 
 def training_factors(spark: SparkSession, data_dir: str) -> DataFrame:

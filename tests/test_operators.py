@@ -24,7 +24,7 @@ from equilens.operators.quality import (
     split_duplicates,
 )
 from equilens.operators.quantiles import histogram_quantiles_by_group, quantiles_by_group
-from equilens.operators.topk import first_known, last_known, top_row_per_group
+from equilens.operators.topk import first_known, last_known, top_row_per_group, top_rows_per_group
 from equilens.operators.windows import entity_window, forward_fill, rolling_mean_complete, running_sum_resuming
 
 
@@ -238,3 +238,20 @@ def test_checked_continuity_fails_on_a_repeated_key(spark):
     assert report.count() == 1
     with pytest.raises(DuplicateKeyError):
         raise_if_repeated(checks, ["c", "m"], "table")
+
+
+def test_top_rows_beyond_the_group_limit_equal_a_full_sort(spark):
+    """A made-up group of 5,000 rows with many equal values, cut at more rows than Spark limits by itself."""
+    rows = spark.range(5000).select(F.expr("id % 7 = 0").alias("g"), "id", F.expr("id * 37 % 101").alias("v"))
+    got = top_rows_per_group(rows, ["g"], [F.col("v").desc(), F.col("id")], 1200, "id").collect()
+    for g in (True, False):
+        want = sorted((-(i * 37 % 101), i) for i in range(5000) if (i % 7 == 0) == g)[:1200]
+        assert sorted((-r.v, r.id) for r in got if r.g == g) == want
+
+
+def test_quantiles_of_mostly_equal_values(spark):
+    df = spark.range(3000).select(F.lit(1).alias("g"), F.expr("IF(id < 2900, 5.0, id)").alias("v"), F.lit(2.0).alias("w"))
+    out = quantiles_by_group(df, ["g"], "v", {"w": F.col("w")}, [("c", "w", 0.5), ("top", "w", 1.0)], [("i", 0.98)])
+    row = out.collect()[0]
+    assert (row.value_count, row.c, row.top) == (3000, 5.0, 2999.0)
+    assert row.i == pytest.approx(2999 * 0.98)

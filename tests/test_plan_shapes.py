@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from equilens.operators.quality import continuity_report, split_duplicates
+from equilens.operators.quantiles import quantiles_by_group
 from equilens.plans import evaluation, explore, forecast, fundamentals, merged, portfolios, securities
 
 
@@ -75,3 +77,23 @@ def test_stages_by_company_are_read_without_a_shuffle(spark, small_dir):
         "loadings": forecast.trailing_loadings(forecast.forecasting_sample_stage(spark, small_dir)),
     }
     assert [name for name, df in readers.items() if "Exchange" in plan_text(df)] == []
+
+
+def test_training_factors_shuffle_only_sums_of_the_windows(spark, small_dir):
+    # Months of a window are listed after the shuffle by company and added up before the next one.
+    sample = forecast.forecasting_sample_stage(spark, small_dir)
+    universe = forecast.largest_universe(sample, forecast.target_months(sample))
+    series = sample.select("month_end", "next_return").limit(1)
+    lines = plan_text(forecast.training_month_factors(sample, universe, series)).splitlines()
+    listed = next(i for i, line in enumerate(lines) if "Generate inline" in line)
+    shuffle = max(i for i, line in enumerate(lines[:listed]) if "Exchange hashpartitioning(target_month" in line)
+    assert "Aggregate" in lines[shuffle + 1] and "partial_regr" in lines[shuffle + 1]
+
+
+def test_equal_values_are_added_up_before_quantiles_are_shuffled(spark):
+    # Otherwise a month in which most companies share one value would be sorted by one task.
+    rows = spark.range(100).select(F.expr("id % 2").alias("g"), F.expr("id % 5").alias("v"))
+    lines = plan_text(quantiles_by_group(rows, ["g"], "v", {"one": F.lit(1.0)}, [("c", "one", 0.5)])).splitlines()
+    sources = [i for i, line in enumerate(lines) if "Range (" in line]
+    first_shuffles = [max(i for i, line in enumerate(lines[:s]) if "Exchange hashpartitioning" in line) for s in sources]
+    assert first_shuffles and all("HashAggregate(keys=[g#" in lines[i + 1] and ", _v#" in lines[i + 1] for i in first_shuffles)

@@ -88,7 +88,7 @@ def test_planted_factor_is_recovered(spark):
     factor = forecast.factor_by_target(loadings).collect()[0]
     assert factor.factor == pytest.approx(nxt[39]) and factor.loading_signal_correlation == pytest.approx(1.0)
     series = sample.select("month_end", "next_return").distinct()
-    training = forecast.training_month_factors(rows, loadings, series)
+    training = forecast.training_month_factors(sample, universe, series)
     fit = forecast.predictive_fits(training).collect()[0]
     assert fit.slope == pytest.approx(1.0) and fit.intercept == pytest.approx(0.0, abs=1e-12) and fit.months_used == 38
 
