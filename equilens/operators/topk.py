@@ -42,6 +42,29 @@ def top_rows_per_group(
     return first(df, list(groups))
 
 
+def place_in_group(
+    df: DataFrame, groups: Sequence[str], value: str, tie_breaks: Sequence[str], buckets: int = 32
+) -> DataFrame:
+    """Adds each row's ``place`` (from 1, smallest non-null ``value`` first) and its group's ``group_rows``.
+
+    Each group is split into value ranges that an approximate sketch finds, and
+    their row counts give every range its offset, so a very large group is
+    sorted by many tasks. The places are exact.
+    """
+    groups = list(groups)
+    edges = df.groupBy(*groups).agg(F.percentile_approx(value, [i / buckets for i in range(1, buckets)]).alias("_edges"))
+    rows = df.join(edges, groups).withColumn("_range", F.size(F.filter("_edges", lambda e: e < F.col(value)))).drop("_edges")
+    by_range = Window.partitionBy(*groups).orderBy("_range")
+    offsets = rows.groupBy(*groups, "_range").agg(F.count("*").alias("_n")).select(
+        *groups, "_range",
+        (F.sum("_n").over(by_range) - F.col("_n")).alias("_before"),
+        F.sum("_n").over(Window.partitionBy(*groups)).alias("group_rows"),
+    )
+    within = F.row_number().over(Window.partitionBy(*groups, "_range").orderBy(value, *tie_breaks))
+    placed = rows.withColumn("_within", within).join(offsets, [*groups, "_range"])
+    return placed.withColumn("place", F.col("_before") + F.col("_within")).drop("_range", "_within", "_before")
+
+
 def largest(df: DataFrame, value: str, k: int, tie_break: str) -> DataFrame:
     """The k rows with the largest ``value`` (NULLs excluded); ties to the smaller ``tie_break``.
 

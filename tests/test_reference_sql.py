@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from equilens.plans import fundamentals as fund
-from equilens.plans import evaluation, explore, forecast, market, merged, portfolios, returns, risk, samples, value
+from equilens.plans import earnings, evaluation, explore, factors, forecast, identifiers, market, merged, portfolios, returns
+from equilens.plans import risk, samples, trading, value
 from equilens.plans import securities as sec
 from tests.conftest import duck_for
 from tests.frames import assert_same_rows
@@ -78,6 +79,10 @@ CASES = [
      ["month_end"]),
     ("estimation_window_study", evaluation.estimation_window_study, evaluation.ESTIMATION_WINDOW_STUDY_SQL,
      ["window_years"]),
+    ("earnings_surprise_study", earnings.earnings_surprise_study, earnings.EARNINGS_SURPRISE_STUDY_SQL,
+     ["surprise_group", "event_month"]),
+    ("identifier_history", identifiers.identifier_history, identifiers.IDENTIFIER_HISTORY_SQL, ["company_id", "valid_from"]),
+    ("size_value_factors", factors.size_value_factors, factors.SIZE_VALUE_FACTORS_SQL, ["month_end"]),
     ("point_in_time_panel", value.point_in_time_panel, value.POINT_IN_TIME_PANEL_SQL, ["company_id", "month_end"]),
 ]
 
@@ -89,6 +94,7 @@ PORTFOLIO_CASES = [
     ("strategy_cumulative_wide", portfolios.strategy_cumulative_wide, portfolios.STRATEGY_CUMULATIVE_WIDE_SQL,
      ["month_end"]),
     ("value_strategy_returns", value.value_strategy_returns, value.VALUE_STRATEGY_RETURNS_SQL, ["month_end", "strategy"]),
+    ("strategy_trading_study", trading.strategy_trading_study, trading.STRATEGY_TRADING_STUDY_SQL, ["month_end", "strategy"]),
 ]
 
 
