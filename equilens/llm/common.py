@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,6 +70,36 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds
 
 
+def named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` reads it inside array functions."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def sums_before(numbers: Column, block: int = 512) -> Column:
+    """For each element of an integer array, the sum of those before it.
+
+    Appending to an array copies it, so sums are appended within short blocks
+    only, after the sums of the blocks before.
+    """
+    def append(acc: Column, n: Column) -> Column:
+        return F.struct((acc["sum"] + n).alias("sum"), F.concat(acc["all"], F.array(acc["sum"])).alias("all"))
+
+    def within(values: Column, start: Column) -> Column:
+        empty = F.struct(start.alias("sum"), F.array().cast("array<int>").alias("all"))
+        return F.aggregate(values, empty, append, lambda acc: acc["all"])
+
+    def joined(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda total, n: total + n))
+        return F.flatten(F.zip_with(blocks, within(totals, F.lit(0)), within))
+
+    def by_block(values: Column) -> Column:
+        count = F.ceil(F.size(values) / block).cast("int")
+        places = F.filter(F.sequence(F.lit(0), count), lambda i: i < count)
+        return named(F.transform(places, lambda i: F.slice(values, i * block + 1, F.lit(block))), joined)
+
+    return named(numbers, by_block)
+
+
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Label every node of an undirected graph with the smallest node it can reach: ``node, root``.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilens.llm.common import settled, written
+from equilens.llm.common import named, settled, sums_before, written
 from equilens.sources.tables import read_table
 
 ASSIGN = (
@@ -42,17 +42,18 @@ def matches(text: Column, pattern: str) -> Column:
     steps = F.zip_with(
         F.split(text, pattern, -1),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        lambda piece, found: F.struct(F.length(piece).alias("gap"), found.alias("found")),
+        lambda piece, found: F.struct(F.length(piece).alias("gap"), F.length(found).alias("size"), found.alias("found")),
     )
-    nothing = F.array().cast("array<struct<start: int, end: int, found: string>>")
 
-    def place(acc: Column, step: Column) -> Column:
-        start = acc["at"] + step["gap"]
-        end = start + F.coalesce(F.length(step["found"]), F.lit(0))
-        spans = F.array(F.struct(start.alias("start"), end.alias("end"), step["found"].alias("found")))
-        return F.struct(end.alias("at"), F.when(step["found"].isNull(), acc["all"]).otherwise(F.concat(acc["all"], spans)).alias("all"))
+    def place(step: Column, before: Column) -> Column:
+        start = before + step["gap"]
+        return F.struct(start.alias("start"), (start + step["size"]).alias("end"), step["found"].alias("found"))
 
-    return F.aggregate(steps, F.struct(F.lit(0).alias("at"), nothing.alias("all")), place, lambda acc: acc["all"])
+    def placed(steps: Column) -> Column:
+        return F.zip_with(steps, sums_before(F.transform(steps, lambda s: s["gap"] + s["size"])), place)
+
+    # What follows the last match has no match of its own.
+    return named(F.filter(steps, lambda s: s["found"].isNotNull()), placed)
 
 
 def _spans(found: Column, kind: str, value, keep) -> Column:
@@ -114,28 +115,25 @@ def ownership(rows: DataFrame) -> DataFrame:
 
 def parts(run: Column, sizes: list[int]) -> Column:
     """The run itself and every part of it between separators, if its length is one of ``sizes``: spans like ``run``."""
-    nothing = F.array().cast("array<struct<start: int, end: int>>")
-
-    def place(acc: Column, piece: Column) -> Column:
-        end = acc["at"] + F.length(piece)
-        edge = F.array(F.struct(acc["at"].alias("start"), end.alias("end")))
-        return F.struct((end + 1).alias("at"), F.concat(acc["all"], edge).alias("all"))
-
-    pieces = F.aggregate(F.split(run["value"], SEPARATOR, -1), F.struct(F.lit(0).alias("at"), nothing.alias("all")), place, lambda acc: acc["all"])
+    lengths = F.transform(F.split(run["value"], SEPARATOR, -1), F.length)
+    edges = named(lengths, lambda sizes: F.zip_with(
+        sums_before(F.transform(sizes, lambda n: n + 1)), sizes, lambda at, n: F.struct(at.alias("start"), (at + n).alias("end"))
+    ))
     known = F.array(*map(F.lit, sizes)).cast("array<int>")
 
     def span(start: Column, end: Column) -> Column:
         value = run["value"].substr(start + 1, end - start)
         return F.struct((run["start"] + start).alias("start"), run["kind"].alias("kind"), (run["start"] + end).alias("end"), value.alias("value"))
 
-    def from_piece(first: Column, i: Column) -> Column:
+    def from_piece(pieces: Column, first: Column, i: Column) -> Column:
         # Each piece adds a character at least, so no later one can end within the longest size.
         near = F.slice(pieces, i + 1, F.lit(max(sizes, default=0) + 1))
         fits = F.filter(near, lambda p: (p["end"] - first["start"] >= LEAST_PART) & F.array_contains(known, p["end"] - first["start"]))
         return F.transform(fits, lambda last: span(first["start"], last["end"]))
 
+    inner = named(edges, lambda pieces: F.flatten(F.transform(pieces, lambda first, i: from_piece(pieces, first, i))))
     whole = F.filter(F.array(span(F.lit(0), F.length(run["value"]))), lambda s: F.array_contains(known, s["end"] - s["start"]))
-    return F.array_distinct(F.concat(whole, F.flatten(F.transform(pieces, from_piece))))
+    return F.array_distinct(F.concat(whole, inner))
 
 
 def secret_spans(
