@@ -96,7 +96,8 @@ def near_pairs(fingerprints: DataFrame, column: str, max_bits: int = MAX_BITS) -
         fingerprints.select(F.col(column).alias("fp"), F.explode(grids).alias("grid"))
         .select("fp", "grid.mask", "grid.upto", F.col("grid.mask").bitwiseAND(_segment_counts(F.col("fp"))).alias("cell"))
     )
-    a, b = cells.alias("a"), cells.alias("b")
+    # Spark sizes the cells by the fingerprints before they are repeated for every grid, and would broadcast them.
+    a, b = cells.alias("a"), cells.hint("merge").alias("b")
     # A pair may share cells of several grids; it counts only in the first, whose axes are the lowest that agree.
     apart = _segment_counts(F.col("a.fp")).bitwiseXOR(_segment_counts(F.col("b.fp")))
     for shift in (4, 2, 1):
