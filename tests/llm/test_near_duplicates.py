@@ -7,6 +7,7 @@ import re
 from itertools import combinations
 
 import xxhash
+from pyspark.sql import functions as F
 
 from equilens.llm.common import connected_components
 from equilens.llm.near_duplicates import near_duplicate_groups, near_pairs, without_near_duplicates
@@ -72,6 +73,12 @@ def test_near_pairs_finds_every_pair_once(spark):
     assert sorted(map(tuple, near_pairs(frame, "fp").collect())) == expected
 
 
+def test_cells_of_near_pairs_are_never_broadcast(spark):
+    # Each fingerprint has 70 cells, so few fingerprints can still be too many cells for one machine.
+    prints = spark.range(100).select(F.xxhash64("id").alias("fp"))
+    assert "Broadcast" not in near_pairs(prints, "fp")._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 201), (201, 200), (None, 3)]
     nodes = {n for a, b in links if a is not None and a != b for n in (a, b)}
