@@ -45,19 +45,18 @@ def merge_panels(securities: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     # Spark keeps the stages' partitioning through the union only if the key is a column made here on both sides.
     key = [F.col(c).alias(c) for c in KEY]
-    left = securities.select(*key, *SECURITY_SIDE).withColumn("_side", F.lit(1))
-    right = accounts.select(
-        *key, *[F.col(src).alias(dst) for src, dst in zip(ACCOUNTS_SOURCE, ACCOUNTS_SIDE)]
-    ).withColumn("_side", F.lit(0))
+    # A struct that is NULL takes no room, so the sort holds each row with the columns of its own side only.
+    left = securities.select(*key, F.lit(1).alias("_side"), F.struct(*SECURITY_SIDE).alias("_security"))
+    renamed = [F.col(src).alias(dst) for src, dst in zip(ACCOUNTS_SOURCE, ACCOUNTS_SIDE)]
+    right = accounts.select(*key, F.lit(0).alias("_side"), F.struct(*renamed).alias("_accounts"))
     both = left.unionByName(right, allowMissingColumns=True)
     w = Window.partitionBy("company_id").orderBy("month_end", "_side")
     matched = (F.lead("month_end").over(w) == F.col("month_end")) & (F.lead("_side").over(w) == 1)
     masked = both.withColumn("_keep", (F.col("_side") == 1) | F.coalesce(matched, F.lit(False)))
-    masked = masked.withColumns({c: F.when(F.col("_keep"), F.col(c)) for c in ACCOUNTS_SIDE})
     grow = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = masked.withColumns(
-        {c: F.last(F.col(c), ignorenulls=True).over(grow) for c in SECURITY_SIDE + ACCOUNTS_SIDE}
-    )
+    values = {c: F.col(f"_security.{c}") for c in SECURITY_SIDE}
+    values |= {c: F.when(F.col("_keep"), F.col(f"_accounts.{c}")) for c in ACCOUNTS_SIDE}
+    filled = masked.select(*KEY, "_side", *[F.last(v, ignorenulls=True).over(grow).alias(c) for c, v in values.items()])
     return filled.where(F.col("_side") == 1).select(*MERGED_COLUMNS)
 
 

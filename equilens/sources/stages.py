@@ -33,6 +33,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _PUBLISHED = "published"
 
+#: Spark's setting for the number of files that a task may write at once, instead of one after another in sorted order.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def _checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -151,9 +154,16 @@ def write_stage(
     folder = f"{stage}/{uuid.uuid4().hex}"
     if cluster_by:
         build = Build(folder, int(spark.conf.get("spark.sql.shuffle.partitions")), tuple(cluster_by))
-        # One task for each bucket writes one file; rows that already lie so are not shuffled again.
-        writer = df.repartition(build.buckets, cluster_by[0]).write.format("parquet").option("path", folder)
-        writer.bucketBy(build.buckets, cluster_by[0]).sortBy(*cluster_by).saveAsTable(build.table)
+        # One task for each bucket writes one file; rows that already lie so are neither shuffled nor sorted again.
+        rows = df.repartition(build.buckets, cluster_by[0]).sortWithinPartitions(*cluster_by)
+        writer = rows.write.format("parquet").option("path", folder).bucketBy(build.buckets, cluster_by[0])
+        # Without an open file for its bucket, each task would first sort all rows by bucket.
+        before = spark.conf.get(_OPEN_FILES)
+        spark.conf.set(_OPEN_FILES, "1")
+        try:
+            writer.saveAsTable(build.table)
+        finally:
+            spark.conf.set(_OPEN_FILES, before)
     else:
         build = Build(folder)
         df.write.partitionBy(*partition_by).parquet(folder)

@@ -79,6 +79,18 @@ def test_stages_by_company_are_read_without_a_shuffle(spark, small_dir):
     assert [name for name, df in readers.items() if "Exchange" in plan_text(df)] == []
 
 
+def test_merge_sorts_once_and_without_the_columns_of_the_other_side(spark, small_dir):
+    # Sorting full rows of both panels spills to disk as soon as they outgrow the memory.
+    features = securities.security_features_stage(spark, small_dir)
+    accounts = fundamentals.fundamentals_features_stage(spark, small_dir)
+    rows = merged.merge_panels(features, accounts).sortWithinPartitions(*merged.KEY)
+    lines = plan_text(rows).splitlines()
+    sorts = [i for i, line in enumerate(lines) if "Sort [" in line]
+    assert len(sorts) == 1
+    union = next(line for line in lines[sorts[0] :] if "Project [" in line)
+    assert "struct(" in union and "null AS _accounts" in union
+
+
 def test_training_factors_shuffle_only_sums_of_the_windows(spark, small_dir):
     # Months of a window are listed after the shuffle by company and added up before the next one.
     sample = forecast.forecasting_sample_stage(spark, small_dir)
