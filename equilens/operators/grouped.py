@@ -20,8 +20,9 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,6 +146,50 @@ def apply_per_group(
     return _spread(df, keys).groupBy(*keys).applyInPandas(run, schema=schema_t)
 
 
+#: Place of a row in its group, from 1.
+_PLACE = "_place_in_group"
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that lie group by group, cut anew so that no group is divided."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        starts = np.flatnonzero(batch.column(_PLACE).to_numpy() == 1)
+        if len(starts):
+            last = int(starts[-1])
+            if held or last:
+                yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held, batch = [], batch.slice(last)
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _same_length(result: pd.Series, rows: int, column: str) -> pd.Series:
+    if len(result) != rows:
+        raise ValueError(f"function changed the length of column {column}")
+    return result
+
+
+def _transform_numbers(columns: Sequence[str], func: Callable[[pd.Series], pd.Series]):
+    """mapInArrow body for rows sorted by group: ``func`` once per group and column, without a frame for each group."""
+
+    def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches):
+            starts = np.flatnonzero(table.column(_PLACE).to_numpy() == 1)
+            spans = list(zip(starts.tolist(), [*starts[1:].tolist(), len(table)], strict=True))
+            for c in columns:
+                at = table.schema.get_field_index(c)
+                values = table.column(at).to_numpy()
+                results = [_same_length(func(pd.Series(values[a:b], name=c)), b - a, c) for a, b in spans]
+                joined = np.concatenate([np.asarray(r, dtype=np.float64) for r in results])
+                field = table.schema.field(at)
+                table = table.set_column(at, field, pa.array(joined, field.type, from_pandas=True))
+            yield from table.drop_columns([_PLACE]).to_batches()
+
+    return transform
+
+
 def transform_per_group(
     df: DataFrame,
     groups: Sequence[str],
@@ -156,18 +201,21 @@ def transform_per_group(
 
     ``func`` must return a series of the same length. The rows are sorted
     inside the group before the call, whatever order Spark delivers them in.
+    If all ``columns`` are doubles, many small groups share one Arrow batch.
     """
     keys = list(groups)
     _ship_by_value(func)
     schema = df.schema
+    if all(schema[c].dataType == T.DoubleType() for c in columns):
+        by_order = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+        placed = _spread(df, keys).withColumn(_PLACE, F.row_number().over(by_order))
+        return placed.mapInArrow(_transform_numbers(columns, func), schema=schema)
     names = [f.name for f in schema.fields]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(list(order), kind="mergesort").reset_index(drop=True)
         for c in columns:
-            result = func(pdf[c])
-            if len(result) != len(pdf):
-                raise ValueError(f"function changed the length of column {c}")
+            result = _same_length(func(pdf[c]), len(pdf), c)
             pdf[c] = pd.Series(result).reset_index(drop=True)
         return pdf[names]
 

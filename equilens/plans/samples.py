@@ -55,13 +55,11 @@ def grouped_user_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ytd_differences(values: pd.Series) -> pd.Series:
     """User series function: year-to-date amounts to quarterly ones (all-NULL stays NULL)."""
-    if values.isna().all():
-        return values.astype("float64")
-    z = values.fillna(0.0).to_numpy(dtype=np.float64)
-    out = np.empty_like(z)
-    out[0] = z[0]
-    out[1:] = z[1:] - z[:-1]
-    return pd.Series(out)
+    z = values.to_numpy(dtype=np.float64)
+    missing = np.isnan(z)
+    if missing.all():
+        return pd.Series(z)
+    return pd.Series(np.diff(np.where(missing, 0.0, z), prepend=0.0))
 
 
 def grouped_series_transform(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from equilens.operators.grouped import apply_per_group
+from equilens.operators.grouped import apply_per_group, transform_per_group
 from equilens.plans import fundamentals as fund
 from equilens.plans import samples
 from equilens.plans import securities as sec
@@ -53,6 +53,28 @@ def test_user_function_agrees_with_native_top_row(spark, odd_dir):
     assert_same_rows(user, native, ["g1"])
 
 
+def test_small_groups_share_batches_in_series_transforms(spark):
+    # A pandas frame for each group would cost more than the function itself.
+    rows = [(g, None if t == 3 else t, float(10 * (g or 0) + t)) for g in (None, 1, 2, 3) for t in range(g or 5, -1, -1)]
+    frame = spark.createDataFrame(rows, "g long, t long, v double")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "2")
+    try:
+        sums = transform_per_group(frame, ["g"], ["t"], ["v"], lambda v: v.cumsum().where(v != 11))
+        found = sums.collect()
+    finally:
+        spark.conf.set(size, before)
+    expected = []
+    for g in (None, 1, 2, 3):
+        total = 0.0
+        for _, t, v in sorted((r for r in rows if r[0] == g), key=lambda r: (r[1] is None, r[1] or 0)):
+            total += v
+            expected.append((g, t, None if v == 11 else total))
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
+    assert "FlatMapGroupsInPandas" not in sums._jdf.queryExecution().executedPlan().toString()
+
+
 def test_series_transform_agrees_with_native_flows(spark, small_dir):
     user = samples.grouped_series_transform(spark, small_dir)
     kept = fund.most_complete_records(fund.typed_account_quarters(spark, small_dir)).where(F.col("fiscal_year").isNotNull())
