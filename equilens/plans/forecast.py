@@ -16,9 +16,9 @@ its own month until its next known cap, so only that span is exploded
 (usually one month). The ranking is a per-target top-n, which Spark runs as
 a partial group limit before the shuffle. The factor history and the training
 factors take loadings and signals from sliding windows over each company's own
-months, so a longer window adds no shuffled rows. Only the reports on single
-companies (loadings, diagnostics) expand universe companies into their window
-months: at most targets x n x 61 rows whatever the panel size.
+months, so a longer window adds no shuffled rows; so do the loadings of all
+targets. Only the diagnostics of single targets expand universe companies into
+their window months: at most targets x n x 61 rows whatever the panel size.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from equilens.functions.columns import month_index
@@ -230,24 +230,51 @@ def attach_next_return(df: DataFrame, series: DataFrame, on: str) -> DataFrame:
     return df.join(F.broadcast(nxt), on, "left")
 
 
-def windowed_signals(sample: DataFrame, universe: DataFrame, years: float = YEARS) -> DataFrame:
-    """Per universe row: the company's loading, and its signals in the training months as one array.
-
-    Universe rows join the company's own months as extra rows, and one window
-    over these finds both, so each company-month is shuffled once however many
-    targets use it. An array holds at most one entry per month of the window.
-    """
-    oldest = math.ceil(years * DAYS_PER_YEAR) - 1
+def _months_and_targets(sample: DataFrame, universe: DataFrame) -> DataFrame:
+    """Universe rows as extra rows among each company's own months, so that one window serves all targets."""
     months = sample.select("company_id", "month_end", "ma_gap", "next_return", F.lit(False).alias("is_target"))
     targets = universe.select("company_id", F.col("target_month").alias("month_end"), F.lit(True).alias("is_target"))
-    # The frame ends 45 days back: it leaves out the target month and the one before, as in trailing_loadings.
-    earlier = Window.partitionBy("company_id").orderBy(F.unix_date("month_end")).rangeBetween(-oldest, -45)
+    return months.unionByName(targets, allowMissingColumns=True)
+
+
+def _training_window(years: float) -> WindowSpec:
+    """A company's training months; ends 45 days back, without the target month and the one before, as in trailing_loadings."""
+    oldest = math.ceil(years * DAYS_PER_YEAR) - 1
+    return Window.partitionBy("company_id").orderBy(F.unix_date("month_end")).rangeBetween(-oldest, -45)
+
+
+def _loading_sums(earlier: WindowSpec) -> list[Column]:
     y, x = F.col("ma_gap"), F.col("next_return")
-    found = months.unionByName(targets, allowMissingColumns=True).select(
-        "company_id", F.col("month_end").alias("target_month"), "is_target",
+    return [
         F.regr_count(y, x).over(earlier).alias("_p1_n"),
         F.regr_sxx(y, x).over(earlier).alias("_p1_sxx"),
         F.regr_slope(y, x).over(earlier).alias("_p1_slope"),
+    ]
+
+
+def universe_loadings(sample: DataFrame, universe: DataFrame, years: float = YEARS) -> DataFrame:
+    """Pass 1 per universe row: the company's loading and the number of its training rows.
+
+    Each company-month is shuffled once at most, however many targets use it.
+    """
+    found = _months_and_targets(sample, universe).select(
+        "company_id", F.col("month_end").alias("target_month"), "is_target", *_loading_sums(_training_window(years))
+    )
+    return found.where("is_target").select(
+        "target_month", "company_id", guarded_slope("_p1").alias("loading"), F.col("_p1_n").cast("long").alias("training_rows")
+    )
+
+
+def windowed_signals(sample: DataFrame, universe: DataFrame, years: float = YEARS) -> DataFrame:
+    """Per universe row: the company's loading, and its signals in the training months as one array.
+
+    Each company-month is shuffled once, however many targets use it. An array
+    holds at most one entry per month of the window.
+    """
+    earlier = _training_window(years)
+    found = _months_and_targets(sample, universe).select(
+        "company_id", F.col("month_end").alias("target_month"), "is_target",
+        *_loading_sums(earlier),
         F.collect_list(F.when(~F.col("is_target"), F.struct("month_end", "ma_gap"))).over(earlier).alias("signals"),
     )
     return found.where("is_target").select("target_month", "company_id", guarded_slope("_p1").alias("loading"), "signals")
@@ -302,9 +329,7 @@ def largest_company_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 def factor_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass 1 loadings of every universe company for every target month."""
     sample, _, universe = _factor_inputs(spark, data_dir)
-    return company_loadings(universe_window_rows(universe, sample)).select(
-        "target_month", "company_id", "loading", "training_rows"
-    )
+    return universe_loadings(sample, universe)
 
 
 def factor_table(spark: SparkSession, data_dir: str, years: float = YEARS) -> DataFrame:

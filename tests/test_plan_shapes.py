@@ -109,3 +109,11 @@ def test_equal_values_are_added_up_before_quantiles_are_shuffled(spark):
     sources = [i for i, line in enumerate(lines) if "Range (" in line]
     first_shuffles = [max(i for i, line in enumerate(lines[:s]) if "Exchange hashpartitioning" in line) for s in sources]
     assert first_shuffles and all("HashAggregate(keys=[g#" in lines[i + 1] and ", _v#" in lines[i + 1] for i in first_shuffles)
+
+
+def test_loadings_of_all_targets_expand_no_windows(spark):
+    # Expanded, each target would shuffle up to 61 rows for each of its companies.
+    month = F.expr("last_day(add_months(DATE '1980-01-31', CAST(id AS INT)))")
+    sample = spark.range(9).select(F.lit(1).alias("company_id"), month.alias("month_end"), F.rand().alias("ma_gap"), F.rand().alias("next_return"))
+    plan = plan_text(forecast.universe_loadings(sample, sample.select("company_id", F.col("month_end").alias("target_month"))))
+    assert "Generate" not in plan and "Join" not in plan and plan.count("Exchange") == 1

@@ -61,4 +61,8 @@ def test_sliding_loadings_equal_those_of_the_expanded_windows(spark, years):
     slid = {(r.company_id, r.target_month): r.loading for r in forecast.trailing_loadings(sample, years).collect()}
     want = {(r.company_id, r.target_month): r.loading for r in expanded.collect()}
     assert len(want) == 210 and sum(v is not None for v in want.values()) > 200
-    assert slid == {k: v if v is None else pytest.approx(v, rel=1e-9, abs=1e-12) for k, v in want.items()}
+    close = {k: v if v is None else pytest.approx(v, rel=1e-9, abs=1e-12) for k, v in want.items()}
+    assert slid == close
+    found = forecast.universe_loadings(sample, universe, years).collect()
+    assert {(r.company_id, r.target_month): r.loading for r in found} == close
+    assert {tuple(r)[:2]: r.training_rows for r in found} == {tuple(r)[:2]: r.training_rows for r in expanded.collect()}
