@@ -115,25 +115,30 @@ def type_account_quarters(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- record selection
 
-def _nulls_last(c: str) -> list[Column]:
-    return [F.col(c).isNull(), F.col(c)]
-
-
 def ranked_records(typed: DataFrame) -> DataFrame:
-    """Rows with a company and period end; of those with equal ones, the least ``record_order`` is kept."""
+    """Rows with a company and period end; of those with equal ones, the least ``record_order`` is kept.
+
+    ``record_order`` holds every value of its record once, so the least one is also the kept record.
+    """
     rows = typed.where(F.col("company_id").isNotNull() & F.col("month_end").isNotNull()).withColumn(
         "missing_count", nulls_in_row(NON_KEY_COLUMNS)
     )
     order_parts: list[Column] = [F.col("missing_count"), F.col("security_id"), F.col("filer_id")]
-    for c in NON_KEY_COLUMNS:
-        order_parts.extend(_nulls_last(c))
+    for _, c in IDENTIFIERS:
+        if c not in ("security_id", "filer_id"):
+            order_parts.extend([F.col(c).isNull().alias(f"no_{c}"), F.col(c)])
+    # NaN sorts after all numbers, and typed measures are never NaN, so it stands for NULL.
+    order_parts.extend(F.coalesce(c, F.lit(float("nan"))).alias(c) for _, c in MEASURES)
     return rows.withColumn("record_order", F.struct(*order_parts))
 
 
 def kept_record_aggregate(typed: DataFrame) -> DataFrame:
     """(company_id, month_end, _r) where _r is the kept record as a struct; also runs as a streaming aggregation."""
-    value = F.struct(*[F.col(c) for c in NON_KEY_COLUMNS + ["missing_count"]])
-    return ranked_records(typed).groupBy(*KEY).agg(F.min_by(value, "record_order").alias("_r"))
+    least = ranked_records(typed).groupBy(*KEY).agg(F.min("record_order").alias("_o"))
+    measures = {name for _, name in MEASURES}
+    values = {c: F.col(f"_o.{c}") for c in NON_KEY_COLUMNS + ["missing_count"]}
+    value = F.struct(*[(F.when(~F.isnan(v), v) if c in measures else v).alias(c) for c, v in values.items()])
+    return least.select(*KEY, value.alias("_r"))
 
 
 def unpack_kept(kept: DataFrame) -> DataFrame:
@@ -220,8 +225,10 @@ def fundamentals_column_differences(spark: SparkSession, data_dir: str) -> DataF
 
 def checked_fundamentals_panel(typed: DataFrame, data_dir: str) -> DataFrame:
     """Build, write and check the fundamentals panel of typed records; return it read back."""
-    kept = panel_from_kept(most_complete_records(typed))
-    panel = write_stage(kept, "fundamentals_panel", data_dir, cluster_by=KEY)
+    # Laid out by company as the stage will be, the records are shuffled once for the flows and the stage.
+    kept = most_complete_records(typed)
+    kept = kept.repartition(int(kept.sparkSession.conf.get("spark.sql.shuffle.partitions")), "company_id")
+    panel = write_stage(panel_from_kept(kept), "fundamentals_panel", data_dir, cluster_by=KEY)
     report, checks = checked_continuity(panel, "company_id", "month_end", 3, "fundamentals_panel_checks")
     write_stage(report, "fundamentals_panel_gaps", data_dir)
     gapped = raise_if_repeated(checks, KEY, "fundamentals panel")

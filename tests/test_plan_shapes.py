@@ -117,3 +117,9 @@ def test_loadings_of_all_targets_expand_no_windows(spark):
     sample = spark.range(9).select(F.lit(1).alias("company_id"), month.alias("month_end"), F.rand().alias("ma_gap"), F.rand().alias("next_return"))
     plan = plan_text(forecast.universe_loadings(sample, sample.select("company_id", F.col("month_end").alias("target_month"))))
     assert "Generate" not in plan and "Join" not in plan and plan.count("Exchange") == 1
+
+
+def test_competing_records_are_shuffled_with_each_value_once(spark, small_dir):
+    kept = fundamentals.most_complete_records(fundamentals.typed_account_quarters(spark, small_dir))
+    shuffled = plan_text(kept).split("Exchange hashpartitioning")[1]
+    assert "partial_min(record_order" in shuffled and "min_by" not in shuffled
