@@ -100,3 +100,9 @@ def test_fractions_are_no_whole_numbers(spark):
     texts = ["5", "5.0", " -7.000 ", "1e3", "1.5e1", "5.0000001", "1.5", "1e-3", ".5", "x", None]
     frame = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r[0] for r in frame.select(whole_from_text("t")).collect()] == [5, 5, -7, 1000, 15] + [None] * 6
+
+
+@pytest.mark.parametrize("cluster_by", [[], ["k"]])
+def test_stages_are_packed_with_zstandard(spark, cluster_by):
+    stage = write_stage(spark.range(10).withColumnRenamed("id", "k"), "packed", cluster_by=cluster_by)
+    assert stage.inputFiles() and all(f.endswith(".zstd.parquet") for f in stage.inputFiles())
