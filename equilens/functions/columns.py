@@ -40,16 +40,21 @@ def decimal_from_text(c: Column | str) -> Column:
     """Read text as a decimal number; letter codes, type suffixes, hexadecimal, empty text and non-finite values give NULL."""
     text = _col(c).cast("string")
     decimal = text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
-    return finite(F.when(decimal, text).try_cast("double"))
+    # Most cells are short numbers, which cannot overflow and are read at once.
+    short = text.rlike(r"^-?\d{1,15}(\.\d{1,15})?$")
+    return F.when(short, text.try_cast("double")).otherwise(finite(F.when(decimal, text).try_cast("double")))
 
 
 def whole_from_text(c: Column | str) -> Column:
     """Read text as a whole number, also when written like 1.0; fractions and other text give NULL."""
-    text = F.when(decimal_from_text(c).isNotNull(), F.trim(_col(c).cast("string")))
+    given = _col(c).cast("string")
+    text = F.when(decimal_from_text(c).isNotNull(), F.trim(given))
     number = text.try_cast("decimal(38,6)")
     # The cast rounds, so a written-out fraction is judged by its digits.
     whole = F.when(text.rlike("[eE]"), number == F.floor(number)).otherwise(text.rlike(r"^[+-]?\d*\.?0*$"))
-    return F.when(whole, number).try_cast("long")
+    # Most cells are plain digits and need none of this.
+    digits = given.rlike(r"^[+-]?\d{1,18}$")
+    return F.when(digits, given.try_cast("long")).otherwise(F.when(whole, number).try_cast("long"))
 
 
 def safe_divide(num: Column, den: Column) -> Column:

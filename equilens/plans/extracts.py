@@ -44,8 +44,9 @@ def untyped_cells(text: DataFrame, cells: Cells, keys: list[str]) -> DataFrame:
         for c, read in cells.items()
         if c in text.columns
     ]
-    found = F.explode(F.filter(F.array(*bad), lambda cell: cell.isNotNull()))
-    return text.select(*keys, found.alias("cell")).select(*keys, "cell.*")
+    # Spark compiles this, but would interpret the checks of every cell inside an array filter.
+    cells_of_row = text.select(*keys, F.explode(F.array(*bad)).alias("cell"))
+    return cells_of_row.where(F.col("cell").isNotNull()).select(*keys, "cell.*")
 
 
 def panels_from_extracts(spark: SparkSession, security_path: str, account_path: str) -> tuple[DataFrame, DataFrame]:

@@ -29,8 +29,13 @@ class Quotes:
     def __init__(self, sep: str):
         self.closing = re.compile(r'(?:[^"]|"")*+"')
         self.opening = re.compile(f'(?:^|{re.escape(sep)})"')
+        # A line of whole cells without doubled or stray quotes, which leaves no cell open.
+        one = f'(?:"[^"]*+"|[^"{re.escape(sep)}]*+)'
+        self.plain = re.compile(f"{one}(?:{re.escape(sep)}{one})*+\r?")
 
     def ends_open(self, line: str, is_open: bool) -> bool:
+        if not is_open and self.plain.fullmatch(line):
+            return False
         at = 0
         while True:
             if is_open:
@@ -52,7 +57,10 @@ def _split_ends(sep: str):
             for split, lines in batch.groupby(SPLIT, sort=False):
                 closed, opened, breaks = found.get(split, (False, True, False))
                 for line in lines["quoted"].dropna():
-                    closed, opened = quotes.ends_open(line, closed), quotes.ends_open(line, opened)
+                    # Both mostly agree after the first line, and then stay equal.
+                    same = closed == opened
+                    closed = quotes.ends_open(line, closed)
+                    opened = closed if same else quotes.ends_open(line, opened)
                     breaks = breaks or closed
                 found[split] = closed, opened, breaks
         yield pd.DataFrame([(*split, *state) for split, state in found.items()], columns=[*SPLIT, "if_closed", "if_open", "breaks"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -63,3 +64,14 @@ def test_empty_file(spark, tmp_path):
     (tmp_path / "t.txt").write_text("a\tb\n")
     assert read_delimited(spark, str(tmp_path)).columns == ["a", "b"]
     assert read_delimited(spark, str(tmp_path)).count() == 0
+
+
+def test_plain_lines_leave_no_cell_open():
+    # Most lines are plain and need one match instead of two for each cell.
+    quotes, slow = Quotes("\t"), Quotes("\t")
+    slow.plain = re.compile("(?!)")
+    assert quotes.plain.fullmatch('"a"\tb\t""\t"c d"') and not quotes.plain.fullmatch('"a"\t"b')
+    rng = random.Random(7)
+    for _ in range(500):
+        for line in "\t".join(cell(rng, True) for _ in range(3)).split("\n"):
+            assert quotes.ends_open(line, False) == slow.ends_open(line, False)

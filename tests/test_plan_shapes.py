@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from equilens.operators.quality import continuity_report, split_duplicates
 from equilens.operators.quantiles import quantiles_by_group
-from equilens.plans import evaluation, explore, forecast, fundamentals, merged, portfolios, securities
+from equilens.plans import evaluation, explore, extracts, forecast, fundamentals, merged, portfolios, securities
 
 
 def plan_text(df) -> str:
@@ -123,3 +123,11 @@ def test_competing_records_are_shuffled_with_each_value_once(spark, small_dir):
     kept = fundamentals.most_complete_records(fundamentals.typed_account_quarters(spark, small_dir))
     shuffled = plan_text(kept).split("Exchange hashpartitioning")[1]
     assert "partial_min(record_order" in shuffled and "min_by" not in shuffled
+
+
+def test_bad_cells_are_found_by_compiled_code(spark):
+    # Spark interprets the arguments of array functions that take a function.
+    text = spark.createDataFrame([("1", "x")], "permno string, prc string")
+    cells = extracts.untyped_cells(text, extracts.SECURITY_CELLS, ["permno"])
+    assert "lambdafunction" not in plan_text(cells)
+    assert [tuple(r) for r in cells.collect()] == [("1", "prc", "x")]
