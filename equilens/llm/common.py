@@ -104,8 +104,10 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Label every node of an undirected graph with the smallest node it can reach: ``node, root``.
 
     Alternates the large-star and small-star steps (Kiveris et al., 2014),
-    which shorten every path to one step in few rounds. A node with very many
-    links is never gathered: each step is a partial minimum and a join.
+    which shorten every path to one step in few rounds. The links of a node are
+    never held at once: each step is a partial minimum and a merge join. A
+    broadcast would keep the table of minima in the memory of Spark's driver,
+    two of them for every round.
     Links with a null end and links from a node to itself are ignored; nodes
     without other links are not returned.
     """
@@ -117,13 +119,13 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         both = stars.union(stars.select(F.col("near").alias("node"), F.col("node").alias("near")))
         lows = both.groupBy("node").agg(F.min("near").alias("low"))
         large = (
-            both.join(lows, "node")
+            both.join(lows.hint("merge"), "node")
             .where(F.col("near") > F.col("node"))
             .select(F.col("near").alias("node"), F.least("node", "low").alias("near"))
             .distinct()
         )
         lows = large.groupBy("node").agg(F.min("near").alias("low"))
-        moved = large.join(lows, "node").where(F.col("near") != F.col("low")).select(
+        moved = large.join(lows.hint("merge"), "node").where(F.col("near") != F.col("low")).select(
             F.col("near").alias("node"), F.col("low").alias("near")
         )
         stars = settled(moved.union(lows.select("node", F.col("low").alias("near"))).distinct())

@@ -14,6 +14,9 @@ bits. Pairs within a given number of bits are found in three steps:
 3. Candidates are verified on the fingerprints themselves.
 
 Equal fingerprints are merged first, so copies never meet in the join.
+
+Tables with a row for each fingerprint are joined by merge joins. Spark would
+broadcast them while they are small, and hold each in its driver's memory.
 """
 
 from __future__ import annotations
@@ -123,7 +126,8 @@ def _fingerprinted(docs: DataFrame, id_col: str, text_col: str, words_per_shingl
 def _with_roots(prints: DataFrame, max_bits: int) -> DataFrame:
     """``prints``, one row per fingerprint ``fp``, with a common ``root`` for those that are linked."""
     roots = connected_components(near_pairs(prints.select("fp"), "fp", max_bits), "a", "b")
-    return prints.join(roots, prints["fp"] == roots["node"], "left").withColumn("root", F.coalesce("root", "fp")).drop("node")
+    joined = prints.join(roots.hint("merge"), prints["fp"] == roots["node"], "left")
+    return joined.withColumn("root", F.coalesce("root", "fp")).drop("node")
 
 
 def near_duplicate_groups(
@@ -145,8 +149,8 @@ def near_duplicate_groups(
     rows = _fingerprinted(docs, id_col, text_col, words_per_shingle)
     classes = _with_roots(rows.groupBy("fp").agg(F.min("doc_id").alias("first")), max_bits)
     smallest = classes.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = classes.join(smallest, "root").select("fp", "component_id")
-    return rows.join(groups, "fp").select(
+    groups = classes.join(smallest.hint("merge"), "root").select("fp", "component_id")
+    return rows.join(groups.hint("merge"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
@@ -168,8 +172,8 @@ def without_near_duplicates(
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
     classes = _with_roots(rows.groupBy("fp").agg(first), max_bits)
     stays = classes.groupBy("root").agg(F.min("first").alias("stays"))
-    stays = classes.join(stays, "root").select("fp", F.col("stays.row").alias("stays"))
-    extra = rows.join(stays, "fp").where("row != stays").select(F.col("row").alias("_near_row"))
+    stays = classes.join(stays.hint("merge"), "root").select("fp", F.col("stays.row").alias("stays"))
+    extra = rows.join(stays.hint("merge"), "fp").where("row != stays").select(F.col("row").alias("_near_row"))
     numbered = docs.withColumn("_near_row", F.monotonically_increasing_id())
     return numbered.join(extra, "_near_row", "left_anti").select(docs.columns)
 

@@ -79,6 +79,22 @@ def test_cells_of_near_pairs_are_never_broadcast(spark):
     assert "Broadcast" not in near_pairs(prints, "fp")._jdf.queryExecution().executedPlan().toString()
 
 
+def test_groups_and_components_are_found_without_any_broadcast(spark):
+    # A broadcast table is held in the driver's memory; with this limit, Spark refuses every one.
+    docs = spark.range(60).select(F.col("id").alias("doc_id"), F.concat(F.lit("text number "), F.col("id") % 20).alias("text"))
+    chain = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    limit = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1b")
+    try:
+        roots = connected_components(chain, "a", "b").collect()
+        groups = near_duplicate_groups(docs).collect()
+    finally:
+        spark.conf.set(limit, before)
+    assert sorted(map(tuple, roots)) == [(n, 0) for n in range(41)]
+    assert sorted((r.doc_id, r.component_id) for r in groups) == [(n, n % 20) for n in range(60)]
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 201), (201, 200), (None, 3)]
     nodes = {n for a, b in links if a is not None and a != b for n in (a, b)}
